@@ -281,8 +281,8 @@ def load_daily_sales_partition(lines: DataFrame, target: str, day=DEFAULT_DAY) -
     (out.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("day").parquet(target))
     spark = lines.sparkSession
-    return (spark.read.parquet(target).filter(F.col("day") == F.lit(d))
-            .select(F.col("day").cast("date"), "supplier_id", "lines", "units", "amount"))
+    return (spark.read.schema(out.schema).parquet(target).filter(F.col("day") == F.lit(d))
+            .select(*out.columns))
 
 
 def splice_history(lines: DataFrame, cutover="2025-01-01") -> DataFrame:
