@@ -23,3 +23,19 @@ def distinct_rows(df: DataFrame) -> DataFrame:
     and maxima do not need it.
     """
     return df.dropDuplicates()
+
+
+# Fixed schemas of tables read as file streams (no inference on arriving files).
+SEARCH_EVENTS_SCHEMA = (
+    "day date, ts timestamp_ntz, event_kind int, word string, app_id int, search_type int, "
+    "device_id string, request_id string, root_request_id string, result_count int, position int, "
+    "product_id bigint, order_id bigint, customer_id bigint, quantity bigint, unit_price decimal(18,2), "
+    "paid_amount decimal(18,2), cash_paid decimal(18,2)")
+VISITS_SCHEMA = (
+    "day date, hour int, ts timestamp_ntz, device_id string, customer_id bigint, source int, "
+    "traffic_platform int, division_id int, shop_type int, category_path string, supplier_id string, "
+    "product_id bigint, page_type string, is_new boolean")
+
+
+def table_path(data_dir: str, name: str) -> str:
+    return f"{data_dir.rstrip('/')}/{name}.parquet"
