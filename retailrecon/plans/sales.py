@@ -288,12 +288,15 @@ def load_daily_sales_partition(lines: DataFrame, target: str, day=DEFAULT_DAY) -
 def splice_history(lines: DataFrame, cutover="2025-01-01") -> DataFrame:
     """Daily supplier amounts: paid rows before the cutover, shipped rows from it."""
     c = as_date(cutover)
-    old = lines.filter(sales_of("paid") & (F.col("day") < F.lit(c))).withColumn("source", F.lit("paid"))
-    new = lines.filter(sales_of("shipped") & (F.col("day") >= F.lit(c))).withColumn("source", F.lit("shipped"))
-    rows = distinct_rows(old.unionByName(new))
-    return (rows.groupBy("day", "supplier_id", "source")
+    old = lines.filter(sales_of("paid") & (F.col("day") < F.lit(c)))
+    new = lines.filter(sales_of("shipped") & (F.col("day") >= F.lit(c)))
+    # Stages differ between the two sides, so deduplicating the union equals
+    # deduplicating each side.
+    rows = distinct_rows(old.unionByName(new)).withColumn(
+        "_from", F.when(F.col("stage") == "paid", F.lit("paid")).otherwise(F.lit("shipped")))
+    return (rows.groupBy("day", "supplier_id", "_from")
             .agg(money(F.sum("sale_amount")).alias("amount"))
-            .select("day", "supplier_id", "amount", "source"))
+            .select("day", "supplier_id", "amount", F.col("_from").alias("source")))
 
 
 # ------------------------------------------------------------------------------- jobs
@@ -340,3 +343,157 @@ def load_daily_sales_partition_job(spark, data_dir, day=DEFAULT_DAY):
 
 def splice_history_job(spark, data_dir, cutover="2025-01-01"):
     return splice_history(_lines(spark, data_dir), cutover)
+
+
+# --------------------------------------------------------------------- cross-check SQL
+# DuckDB statements over the tables registered as views under their own names;
+# tests compare each report with them.
+
+from ..functions.sqltext import (DIVISION_BUCKET_SQL, PLATFORM_BUCKET_SQL, sql_compare_days, sql_date,
+                                 sql_ratio)
+
+
+def _sql_days(day):
+    return {k: v for k, v in comparison_days(day).items()}
+
+
+def sales_overview_sql(stage="paid", day=DEFAULT_DAY) -> str:
+    days = _sql_days(day)
+    in_days = ", ".join(sql_date(d) for d in days.values())
+    cols = ["CAST(sum(sale_amount) AS DOUBLE) AS amount",
+            "CAST(count(DISTINCT order_id) AS DOUBLE) AS orders",
+            "CAST(count(DISTINCT parcel_id) AS DOUBLE) AS parcels",
+            "CAST(count(DISTINCT customer_id) AS DOUBLE) AS customers",
+            f"{sql_ratio('sum(sale_amount)', 'count(DISTINCT order_id)', 2)} AS amount_per_order",
+            f"{sql_ratio('sum(sale_amount)', 'count(DISTINCT customer_id)', 2)} AS amount_per_customer"]
+    metrics = ["amount", "orders", "parcels", "customers", "amount_per_order", "amount_per_customer"]
+    if stage in ("paid", "shipped"):
+        cols += ["CAST(sum(cash_paid) AS DOUBLE) AS cash_paid", "CAST(sum(net_sales) AS DOUBLE) AS net_sales"]
+        metrics += ["cash_paid", "net_sales"]
+    if stage == "shipped":
+        cols += ["CAST(sum(gross_profit) AS DOUBLE) AS gross_profit",
+                 f"{sql_ratio('sum(gross_profit)', 'sum(net_sales)', 4)} AS margin"]
+        metrics += ["gross_profit", "margin"]
+    per_day = (f"SELECT day, {', '.join(cols)} "
+               f"FROM (SELECT DISTINCT * FROM order_lines WHERE stage = '{stage}' AND NOT is_return "
+               f"AND day IN ({in_days})) GROUP BY day")
+    return sql_compare_days(per_day, [], metrics, days)
+
+
+def sales_by_division_sql(stage="paid", day=DEFAULT_DAY) -> str:
+    days = _sql_days(day)
+    in_days = ", ".join(sql_date(d) for d in days.values())
+    per_day = (f"SELECT {DIVISION_BUCKET_SQL} AS member, day, CAST(sum(sale_amount) AS DOUBLE) AS amount, "
+               f"CAST(count(DISTINCT order_id) AS DOUBLE) AS orders, "
+               f"CAST(count(DISTINCT customer_id) AS DOUBLE) AS customers, "
+               f"{sql_ratio('sum(sale_amount)', 'count(DISTINCT order_id)', 2)} AS amount_per_order "
+               f"FROM (SELECT DISTINCT * FROM order_lines WHERE stage = '{stage}' AND NOT is_return "
+               f"AND day IN ({in_days})) GROUP BY 1, 2")
+    return sql_compare_days(per_day, ["member"], ["amount", "orders", "customers", "amount_per_order"], days)
+
+
+def sales_by_platform_sql(stage="paid", day=DEFAULT_DAY) -> str:
+    days = _sql_days(day)
+    in_days = ", ".join(sql_date(d) for d in days.values())
+    per_day = (f"SELECT {PLATFORM_BUCKET_SQL} AS member, day, CAST(sum(sale_amount) AS DOUBLE) AS amount, "
+               f"CAST(count(DISTINCT order_id) AS DOUBLE) AS orders "
+               f"FROM (SELECT DISTINCT * FROM order_lines WHERE stage = '{stage}' AND NOT is_return "
+               f"AND day IN ({in_days})) GROUP BY 1, 2")
+    return sql_compare_days(per_day, ["member"], ["amount", "orders"], days)
+
+
+def sales_trend_sql(stage="paid", day=DEFAULT_DAY) -> str:
+    end = as_date(day)
+    start = end - dt.timedelta(days=6)
+    return (f"SELECT CAST(s.d AS DATE) AS day, coalesce(a.amount, 0) AS amount, coalesce(a.orders, 0) AS orders "
+            f"FROM range({sql_date(start)}, {sql_date(end + dt.timedelta(days=1))}, INTERVAL 1 DAY) AS s(d) "
+            f"LEFT JOIN (SELECT day, sum(sale_amount) AS amount, count(DISTINCT order_id) AS orders "
+            f"FROM (SELECT DISTINCT * FROM order_lines WHERE stage = '{stage}' AND NOT is_return) GROUP BY day) a "
+            f"ON a.day = CAST(s.d AS DATE)")
+
+
+def cancel_rate_sql(day=DEFAULT_DAY) -> str:
+    end = as_date(day)
+    start = end - dt.timedelta(days=6)
+    return (f"SELECT day, member, cancelled, paid, {sql_ratio('cancelled', 'paid', 2, 100)} AS rate FROM ("
+            f"SELECT day, {DIVISION_BUCKET_SQL} AS member, "
+            f"count(DISTINCT CASE WHEN stage = 'cancelled' THEN order_id END) AS cancelled, "
+            f"count(DISTINCT CASE WHEN stage = 'paid' AND NOT is_return THEN order_id END) AS paid "
+            f"FROM order_lines WHERE day BETWEEN {sql_date(start)} AND {sql_date(end)} GROUP BY 1, 2) "
+            f"WHERE cancelled > 0 AND paid > 0")
+
+
+def order_frequency_stats_sql(month="2025-06") -> str:
+    start, end = month_bounds(month)
+    return (f"SELECT count(*) AS customers, max(n) AS max_orders, min(n) AS min_orders, "
+            f"{sql_ratio('sum(n)', 'count(*)', 2)} AS mean_orders, "
+            f"list_sort(list(n))[CAST(count(*) // 2 AS BIGINT) + 1] AS median_orders "
+            f"FROM (SELECT customer_id, count(DISTINCT order_id) AS n FROM order_lines "
+            f"WHERE stage = 'paid' AND NOT is_return AND product_type IS DISTINCT FROM 98 "
+            f"AND day BETWEEN {sql_date(start)} AND {sql_date(end)} GROUP BY customer_id) HAVING count(*) > 0")
+
+
+def distinct_buyers_rollup_sql(start="2025-06-01", end="2025-06-30") -> str:
+    base = (f"SELECT DISTINCT * FROM order_lines WHERE stage = 'paid' AND NOT is_return "
+            f"AND day BETWEEN {sql_date(start)} AND {sql_date(end)}")
+    return (f"SELECT {DIVISION_BUCKET_SQL} AS member, count(DISTINCT customer_id) AS buyers, "
+            f"sum(sale_amount) AS amount FROM ({base}) GROUP BY 1 "
+            f"UNION ALL SELECT 'all', count(DISTINCT customer_id), sum(sale_amount) FROM ({base}) "
+            f"HAVING count(*) > 0")
+
+
+def expand_filter_grid_sql(day=DEFAULT_DAY) -> str:
+    grid = []
+    for stage in ("created", "paid", "shipped"):
+        for group, buckets in (("all", ["all", *OWN_PLATFORM_BUCKETS, "outside"]),
+                               ("own", ["all", *OWN_PLATFORM_BUCKETS]), ("outside", ["all"])):
+            grid += [f"('{stage}', '{group}', '{b}')" for b in buckets]
+    return (f"WITH g(stage, source_group, platform_bucket) AS (VALUES {', '.join(grid)}), "
+            f"f AS (SELECT *, {PLATFORM_BUCKET_SQL} AS bucket FROM (SELECT DISTINCT * FROM order_lines "
+            f"WHERE NOT is_return AND day = {sql_date(day)})) "
+            f"SELECT g.stage, g.source_group, g.platform_bucket, coalesce(sum(f.sale_amount), 0) AS amount "
+            f"FROM g LEFT JOIN f ON f.stage = g.stage "
+            f"AND (g.source_group = 'all' OR (g.source_group = 'own' AND f.source = 1) "
+            f"OR (g.source_group = 'outside' AND f.source IN (2, 3, 4))) "
+            f"AND (g.platform_bucket = 'all' OR g.platform_bucket = f.bucket) GROUP BY 1, 2, 3")
+
+
+def scan_suspicious_metrics_sql(start="2025-01-01", end="2025-12-31") -> str:
+    members = ", ".join(f"('{m}')" for m in DIVISION_MEMBERS)
+    return (f"WITH d AS (SELECT CAST(r AS DATE) AS day FROM range({sql_date(start)}, "
+            f"{sql_date(as_date(end) + dt.timedelta(days=1))}, INTERVAL 1 DAY) t(r)), "
+            f"b(member) AS (VALUES {members}), "
+            f"a AS (SELECT day, {DIVISION_BUCKET_SQL} AS member, sum(sale_amount) AS amount, "
+            f"count(DISTINCT order_id) AS orders FROM (SELECT DISTINCT * FROM order_lines WHERE stage = 'paid' "
+            f"AND NOT is_return) GROUP BY 1, 2) "
+            f"SELECT d.day, b.member, CASE WHEN a.orders IS NULL OR a.amount IS NULL THEN 'missing' "
+            f"ELSE 'zero' END AS flag FROM d, b LEFT JOIN a ON a.day = d.day AND a.member = b.member "
+            f"WHERE a.orders IS NULL OR a.amount IS NULL OR a.amount = 0 OR a.orders = 0")
+
+
+def daily_supplier_sales_sql(day=DEFAULT_DAY) -> str:
+    return (f"SELECT day, supplier_id, count(*) AS lines, sum(quantity) AS units, sum(sale_amount) AS amount "
+            f"FROM (SELECT DISTINCT * FROM order_lines WHERE stage = 'paid' AND NOT is_return "
+            f"AND day = {sql_date(day)}) GROUP BY day, supplier_id")
+
+
+def splice_history_sql(cutover="2025-01-01") -> str:
+    c = sql_date(cutover)
+    return (f"SELECT day, supplier_id, sum(sale_amount) AS amount, part AS source FROM ("
+            f"SELECT *, 'paid' AS part FROM (SELECT DISTINCT * FROM order_lines WHERE stage = 'paid' "
+            f"AND NOT is_return AND day < {c}) "
+            f"UNION ALL SELECT *, 'shipped' FROM (SELECT DISTINCT * FROM order_lines WHERE stage = 'shipped' "
+            f"AND NOT is_return AND day >= {c})) GROUP BY day, supplier_id, part")
+
+
+SALES_OVERVIEW_SQL = sales_overview_sql()
+SALES_BY_DIVISION_SQL = sales_by_division_sql()
+SALES_BY_PLATFORM_SQL = sales_by_platform_sql()
+SALES_TREND_SQL = sales_trend_sql()
+CANCEL_RATE_SQL = cancel_rate_sql()
+ORDER_FREQUENCY_STATS_SQL = order_frequency_stats_sql()
+DISTINCT_BUYERS_ROLLUP_SQL = distinct_buyers_rollup_sql()
+EXPAND_FILTER_GRID_SQL = expand_filter_grid_sql()
+SCAN_SUSPICIOUS_METRICS_SQL = scan_suspicious_metrics_sql()
+DAILY_SUPPLIER_SALES_SQL = daily_supplier_sales_sql()
+SPLICE_HISTORY_SQL = splice_history_sql()
