@@ -237,3 +237,77 @@ def supplier_operations_job(spark, data_dir, month="2025-06"):
 def supplier_traffic_funnel_job(spark, data_dir, day=DEFAULT_DAY, span="month"):
     return supplier_traffic_funnel(read_table(spark, data_dir, "visits"),
                                    read_table(spark, data_dir, "order_lines"), day, span)
+
+
+# --------------------------------------------------------------------- cross-check SQL
+
+from ..functions.sqltext import sql_date, sql_ratio
+
+
+def _facts_sql(day, span) -> str:
+    start, end = span_bounds(day, span)
+    return (f"SELECT DISTINCT * FROM order_lines WHERE stage = 'paid' AND NOT is_return "
+            f"AND day BETWEEN {sql_date(start)} AND {sql_date(end)} AND division_id IS DISTINCT FROM 6 "
+            f"AND supplier_id IS NOT NULL")
+
+
+def supplier_trade_overview_sql(day=DEFAULT_DAY, span: str = "month") -> str:
+    start, end = span_bounds(day, span)
+    aggs = ("sum(list_amount) AS list_amount, sum(sale_amount) AS sale_amount, "
+            "count(DISTINCT customer_id) AS buyers, count(DISTINCT order_id) AS orders, sum(quantity) AS units, "
+            "count(DISTINCT CASE WHEN canc THEN order_id END) AS cancelled")
+    return (
+        f"WITH f AS ({_facts_sql(day, span)}), "
+        f"t AS (SELECT supplier_id, sum(sale_amount) AS tot FROM f GROUP BY 1), "
+        f"x AS (SELECT DISTINCT order_id FROM order_lines WHERE stage = 'cancelled' "
+        f"AND day BETWEEN {sql_date(start)} AND {sql_date(end)}), "
+        f"k AS (SELECT f.*, CASE WHEN source = 1 THEN 'own' ELSE 'outside' END AS ch, "
+        f"CAST(source AS VARCHAR) AS sub, x.order_id IS NOT NULL AS canc FROM f LEFT JOIN x USING (order_id) "
+        f"WHERE source IN (1, 2, 3, 4)), "
+        f"g AS (SELECT supplier_id, 'all' AS channel, 'all' AS sub_channel, {aggs} FROM k GROUP BY 1 "
+        f"UNION ALL SELECT supplier_id, ch, 'all', {aggs} FROM k GROUP BY 1, 2 "
+        f"UNION ALL SELECT supplier_id, ch, sub, {aggs} FROM k GROUP BY 1, 2, 3) "
+        f"SELECT g.supplier_id, channel, sub_channel, list_amount, sale_amount, buyers, orders, units, cancelled, "
+        f"{sql_ratio('sale_amount', 't.tot', 4)} AS share, {sql_ratio('sale_amount', 'buyers', 2)} AS amount_per_buyer, "
+        f"{sql_ratio('cancelled', 'orders', 4)} AS cancel_rate FROM g JOIN t USING (supplier_id)")
+
+
+def supplier_trade_by_channel_sql(day=DEFAULT_DAY, span: str = "month") -> str:
+    return (f"WITH f AS ({_facts_sql(day, span)}), t AS (SELECT supplier_id, sum(sale_amount) AS tot FROM f GROUP BY 1), "
+            f"g AS (SELECT supplier_id, source, sum(sale_amount) AS sale_amount, count(DISTINCT customer_id) AS buyers, "
+            f"count(DISTINCT order_id) AS orders, sum(quantity) AS units FROM f GROUP BY 1, 2) "
+            f"SELECT g.supplier_id, source, sale_amount, buyers, orders, units, "
+            f"{sql_ratio('sale_amount', 't.tot', 4)} AS share FROM g JOIN t USING (supplier_id)")
+
+
+def supplier_product_ranking_sql(month: str = "2025-06") -> str:
+    start, end = month_bounds(month)
+    return (f"SELECT supplier_id, product_id, list_amount, units, CAST(row_number() OVER (PARTITION BY supplier_id "
+            f"ORDER BY list_amount DESC, units DESC, product_id) AS INTEGER) AS rank FROM ("
+            f"SELECT supplier_id, product_id, sum(list_amount) AS list_amount, sum(quantity) AS units FROM "
+            f"(SELECT DISTINCT * FROM order_lines WHERE stage = 'shipped' AND NOT is_return "
+            f"AND day BETWEEN {sql_date(start)} AND {sql_date(end)} AND supplier_id IS NOT NULL "
+            f"AND product_id IN (SELECT product_id FROM products WHERE isbn IS NOT NULL)) GROUP BY 1, 2)")
+
+
+def supplier_stockout_ranking_sql(month: str = "2025-06") -> str:
+    start, end = month_bounds(month)
+    rng = f"day BETWEEN {sql_date(start)} AND {sql_date(end)}"
+    saleable = ("CASE WHEN storage_area IN ('2', '3', '003', '004') AND business_unit = '4' THEN physical_quantity "
+                "WHEN storage_area IS NULL AND business_unit IN ('2', '3', '5') THEN coalesce(good_quantity, 0) "
+                "ELSE 0 END")
+    return (f"WITH s AS (SELECT warehouse_id, product_id, sum({saleable}) AS saleable FROM stock WHERE {rng} "
+            f"GROUP BY 1, 2 HAVING sum({saleable}) <= 0), "
+            f"o AS (SELECT supplier_id, warehouse_id, product_id, sum(quantity) AS units, "
+            f"sum(list_amount) AS list_amount FROM (SELECT DISTINCT * FROM order_lines WHERE stage = 'shipped' "
+            f"AND {rng}) GROUP BY 1, 2, 3) "
+            f"SELECT o.supplier_id, o.warehouse_id, o.product_id, s.saleable, o.list_amount, o.units, "
+            f"CAST(row_number() OVER (PARTITION BY o.supplier_id, o.warehouse_id ORDER BY o.list_amount DESC, "
+            f"o.units DESC, o.product_id) AS INTEGER) AS rank FROM o JOIN s ON s.warehouse_id = o.warehouse_id "
+            f"AND s.product_id = o.product_id")
+
+
+SUPPLIER_TRADE_OVERVIEW_SQL = supplier_trade_overview_sql()
+SUPPLIER_TRADE_BY_CHANNEL_SQL = supplier_trade_by_channel_sql()
+SUPPLIER_PRODUCT_RANKING_SQL = supplier_product_ranking_sql()
+SUPPLIER_STOCKOUT_RANKING_SQL = supplier_stockout_ranking_sql()

@@ -186,3 +186,111 @@ def intraday_category_report_job(spark, data_dir, day=DEFAULT_DAY, hour=15):
 def intraday_division_report_job(spark, data_dir, day=DEFAULT_DAY, hour=15):
     return intraday_division_report(read_table(spark, data_dir, "order_lines"),
                                     read_table(spark, data_dir, "visits"), day, hour)
+
+
+# --------------------------------------------------------------------- cross-check SQL
+
+from ..functions.sqltext import DIVISION_BUCKET_SQL, sql_compare_days, sql_date, sql_ratio
+
+
+def user_overview_sql(day=DEFAULT_DAY, hour: int | None = None) -> str:
+    days = comparison_days(day)
+    in_days = ", ".join(sql_date(d) for d in days.values())
+    hv = f" AND hour <= {hour}" if hour is not None else ""
+    hl = f" AND l.hour <= {hour}" if hour is not None else ""
+    stages = ("created", "paid", "shipped")
+    buyer_cols = []
+    for s in stages:
+        buyer_cols.append(f"count(DISTINCT CASE WHEN l.stage = '{s}' THEN l.customer_id END) AS buyers_{s}")
+        buyer_cols.append(f"count(DISTINCT CASE WHEN l.stage = '{s}' AND f.first_day = l.day "
+                          f"THEN l.customer_id END) AS new_buyers_{s}")
+    for s in ("created", "paid"):
+        buyer_cols.append(f"count(DISTINCT CASE WHEN l.stage = '{s}' THEN l.order_id END) AS orders_{s}")
+    metrics = ["uv", "new_uv", "new_share"] + [f"buyers_{s}" for s in stages] + [f"new_buyers_{s}" for s in stages]
+    out_cols = ["coalesce(v.uv, 0) AS uv", "coalesce(v.new_uv, 0) AS new_uv",
+                f"{sql_ratio('coalesce(v.new_uv, 0)', 'coalesce(v.uv, 0)', 2, 100)} AS new_share"]
+    out_cols += [f"coalesce(b.buyers_{s}, 0) AS buyers_{s}" for s in stages]
+    out_cols += [f"coalesce(b.new_buyers_{s}, 0) AS new_buyers_{s}" for s in stages]
+    if hour is None:
+        for s in ("created", "paid"):
+            out_cols.append(f"{sql_ratio(f'coalesce(b.orders_{s}, 0)', f'coalesce(b.buyers_{s}, 0)', 2)} "
+                            f"AS orders_per_buyer_{s}")
+            metrics.append(f"orders_per_buyer_{s}")
+    per_day = (
+        f"SELECT d.day, {', '.join(out_cols)} FROM (SELECT unnest([{in_days}]) AS day) d "
+        f"LEFT JOIN (SELECT day, count(DISTINCT device_id) AS uv, "
+        f"count(DISTINCT CASE WHEN is_new THEN device_id END) AS new_uv FROM visits "
+        f"WHERE day IN ({in_days}){hv} GROUP BY day) v ON v.day = d.day "
+        f"LEFT JOIN (SELECT l.day, {', '.join(buyer_cols)} FROM order_lines l JOIN "
+        f"(SELECT stage, customer_id, min(day) AS first_day FROM order_lines WHERE NOT is_return "
+        f"AND stage IN ('created', 'paid', 'shipped') GROUP BY 1, 2) f "
+        f"ON f.stage = l.stage AND f.customer_id = l.customer_id "
+        f"WHERE NOT l.is_return AND l.stage IN ('created', 'paid', 'shipped') AND l.day IN ({in_days}){hl} "
+        f"GROUP BY l.day) b ON b.day = d.day")
+    return sql_compare_days(per_day, [], metrics, days)
+
+
+def new_visitor_share_sql(day=DEFAULT_DAY) -> str:
+    days = comparison_days(day)
+    in_days = ", ".join(sql_date(d) for d in days.values())
+    per = (f"SELECT traffic_platform, day, count(DISTINCT device_id) AS uv, "
+           f"count(DISTINCT CASE WHEN is_new THEN device_id END) AS new_uv FROM visits WHERE day IN ({in_days}) "
+           f"GROUP BY 1, 2")
+    share = f"{sql_ratio('new_uv', 'uv', 2, 100)}"
+    joins = " ".join(f"LEFT JOIN s AS {r} ON {r}.traffic_platform = c.traffic_platform "
+                     f"AND {r}.day = {sql_date(days[r])}" for r in ("prev", "week", "year"))
+    from ..functions.sqltext import sql_pct
+    pcts = ", ".join(f"{sql_pct('c.share', f'{r}.share')} AS {r}_pct" for r in ("prev", "week", "year"))
+    return (f"WITH s AS (SELECT *, {share} AS share FROM ({per})) "
+            f"SELECT c.traffic_platform, c.uv, c.new_uv, c.share, {pcts} FROM s AS c {joins} "
+            f"WHERE c.day = {sql_date(days['cur'])}")
+
+
+def _intraday_sql(member_sql: str, day, hour: int) -> str:
+    d = as_date(day)
+    days = {"cur": d, "year": same_day_last_year(d)}
+    in_days = ", ".join(sql_date(x) for x in days.values())
+    lines = (f"SELECT *, {member_sql} AS member FROM order_lines WHERE day IN ({in_days}) AND hour < {hour} "
+             f"AND NOT is_return AND stage IN ('created', 'paid', 'cancelled')")
+    per_day = (
+        f"WITH l AS ({lines}), "
+        f"c AS (SELECT day, member, count(DISTINCT CASE WHEN stage = 'paid' THEN parcel_id END) AS parcels, "
+        f"count(DISTINCT CASE WHEN stage = 'paid' THEN customer_id END) AS buyers FROM l GROUP BY 1, 2), "
+        f"o AS (SELECT day, member, count(*) FILTER (WHERE c) AS co, count(*) FILTER (WHERE p) AS po, "
+        f"count(*) FILTER (WHERE x) AS xo, count(*) FILTER (WHERE p AND x) AS pxo FROM ("
+        f"SELECT day, member, order_id, bool_or(stage = 'created') AS c, bool_or(stage = 'paid') AS p, "
+        f"bool_or(stage = 'cancelled') AS x FROM l GROUP BY 1, 2, 3) GROUP BY 1, 2), "
+        f"am AS (SELECT day, member, sum(unit_price * quantity) AS created_amount FROM "
+        f"(SELECT DISTINCT * FROM l WHERE stage = 'created') GROUP BY 1, 2), "
+        f"v AS (SELECT day, {member_sql} AS member, count(DISTINCT device_id) AS uv FROM visits "
+        f"WHERE day IN ({in_days}) AND hour < {hour} GROUP BY 1, 2), "
+        f"k AS (SELECT day, member FROM c UNION SELECT day, member FROM o UNION SELECT day, member FROM am "
+        f"UNION SELECT day, member FROM v) "
+        f"SELECT k.member, k.day, coalesce(v.uv, 0) AS uv, coalesce(am.created_amount, 0) AS created_amount, "
+        f"coalesce(c.parcels, 0) AS parcels, coalesce(c.buyers, 0) AS buyers, "
+        f"{sql_ratio('coalesce(o.xo, 0)', 'coalesce(o.co, 0)', 2, 100)} AS created_cancel_rate, "
+        f"{sql_ratio('coalesce(o.pxo, 0)', 'coalesce(o.po, 0)', 2, 100)} AS paid_cancel_rate "
+        f"FROM k LEFT JOIN c USING (day, member) LEFT JOIN o USING (day, member) "
+        f"LEFT JOIN am USING (day, member) LEFT JOIN v USING (day, member)")
+    metrics = ["uv", "created_amount", "parcels", "buyers", "created_cancel_rate", "paid_cancel_rate"]
+    inner = per_day.split("SELECT k.member", 1)
+    ctes = inner[0].rstrip().removesuffix(",")
+    body = "SELECT k.member" + inner[1]
+    compare = sql_compare_days(body, ["member"], metrics, days, bases=("year",))
+    # Put the helper CTEs in front of the comparison's own WITH list.
+    return ctes + ", " + compare.removeprefix("WITH ")
+
+
+def intraday_category_report_sql(day=DEFAULT_DAY, hour: int = 15) -> str:
+    return _intraday_sql("coalesce(split_part(category_path, '.', 1), 'other')", day, hour)
+
+
+def intraday_division_report_sql(day=DEFAULT_DAY, hour: int = 15) -> str:
+    return _intraday_sql(DIVISION_BUCKET_SQL, day, hour)
+
+
+USER_OVERVIEW_SQL = user_overview_sql()
+USER_OVERVIEW_INTRADAY_SQL = user_overview_sql(hour=14)
+NEW_VISITOR_SHARE_SQL = new_visitor_share_sql()
+INTRADAY_CATEGORY_REPORT_SQL = intraday_category_report_sql()
+INTRADAY_DIVISION_REPORT_SQL = intraday_division_report_sql()
