@@ -224,3 +224,93 @@ def audience_combine_job(spark, data_dir, day=DEFAULT_DAY):
 def audience_members_job(spark, data_dir, day=DEFAULT_DAY):
     lines = _lines(spark, data_dir)
     return audience_members(audience_combine(lines, day), lines)
+
+
+# --------------------------------------------------------------------- cross-check SQL
+
+from ..functions.sqltext import sql_date
+
+
+def customer_lifecycle_sql(day=DEFAULT_DAY) -> str:
+    d = as_date(day)
+    lo = add_months(d, -24)
+    w = f"stage = 'paid' AND NOT is_return AND day > {sql_date(lo)} AND day <= {sql_date(d)}"
+    return (f"SELECT customer_id, orders, last_day, CASE WHEN orders = 0 THEN 'prospect' "
+            f"WHEN orders = 1 THEN 'growing' WHEN {sql_date(d)} - last_day <= 90 THEN 'mature' "
+            f"WHEN {sql_date(d)} - last_day <= 180 THEN 'dormant' ELSE 'churned' END AS stage FROM ("
+            f"SELECT c.customer_id, count(DISTINCT w.order_id) AS orders, max(w.day) AS last_day FROM "
+            f"(SELECT DISTINCT customer_id FROM order_lines) c LEFT JOIN (SELECT * FROM order_lines WHERE {w}) w "
+            f"USING (customer_id) GROUP BY 1)")
+
+
+def net_purchases_sql(day=DEFAULT_DAY) -> str:
+    d = sql_date(day)
+    return (f"SELECT customer_id, product_id, sum(quantity) AS net_units, max(day) AS last_day FROM ("
+            f"SELECT DISTINCT * FROM (SELECT * FROM order_lines WHERE stage = 'created' AND day <= {d} "
+            f"AND starts_with(category_path, '01.') AND parcel_id NOT IN (SELECT parcel_id FROM order_lines "
+            f"WHERE stage = 'cancelled' AND day <= {d} AND parcel_id IS NOT NULL) "
+            f"UNION ALL SELECT * FROM order_lines WHERE stage = 'shipped' AND is_return AND day <= {d} "
+            f"AND starts_with(category_path, '01.'))) GROUP BY 1, 2 HAVING sum(quantity) > 0")
+
+
+def customer_reading_profile_sql(day=DEFAULT_DAY) -> str:
+    return (
+        f"WITH np AS ({net_purchases_sql(day)}), "
+        f"r AS (SELECT np.*, p.category_path, p.word_count FROM np LEFT JOIN products p USING (product_id)), "
+        f"t AS (SELECT customer_id, sum(net_units) AS units, count(*) AS titles, "
+        f"CAST(floor(sum(net_units * coalesce(word_count, CASE WHEN starts_with(category_path, '01.04.') "
+        f"THEN 50000 ELSE 150000 END)) / 10000) AS BIGINT) AS words_10k, "
+        f"list(product_id ORDER BY last_day DESC, product_id DESC) AS all_recent FROM r GROUP BY 1), "
+        f"c AS (SELECT customer_id, cat, row_number() OVER (PARTITION BY customer_id ORDER BY u DESC, cat) AS k "
+        f"FROM (SELECT customer_id, substr(category_path, 1, 5) || '.00.00.00.00' AS cat, sum(net_units) AS u "
+        f"FROM r WHERE category_path IS NOT NULL GROUP BY 1, 2)) "
+        f"SELECT t.customer_id, t.units, t.titles, all_recent[1:200] AS recent, "
+        f"max(CASE WHEN k = 1 THEN cat END) AS cat1, max(CASE WHEN k = 2 THEN cat END) AS cat2, "
+        f"max(CASE WHEN k = 3 THEN cat END) AS cat3, t.words_10k FROM t LEFT JOIN c USING (customer_id) "
+        f"GROUP BY t.customer_id, t.units, t.titles, all_recent, t.words_10k")
+
+
+PIVOT_TOP_CATEGORIES_SQL = (
+    "SELECT customer_id, max(CASE WHEN k = 1 THEN cat END) AS first, max(CASE WHEN k = 2 THEN cat END) AS second, "
+    "max(CASE WHEN k = 3 THEN cat END) AS third FROM (SELECT customer_id, cat, row_number() OVER "
+    "(PARTITION BY customer_id ORDER BY u DESC, cat) AS k FROM (SELECT customer_id, "
+    "substr(category_path, 1, 5) || '.00.00.00.00' AS cat, sum(quantity) AS u FROM (SELECT DISTINCT * FROM "
+    "order_lines WHERE stage = 'created' AND category_path IS NOT NULL) GROUP BY 1, 2)) GROUP BY customer_id")
+
+SET_DIFFERENCE_BUYERS_SQL = (
+    "(SELECT customer_id, 'created_only' AS side FROM order_lines WHERE stage = 'created' "
+    "EXCEPT SELECT customer_id, 'created_only' FROM order_lines WHERE stage = 'paid') UNION ALL "
+    "(SELECT customer_id, 'paid_only' FROM order_lines WHERE stage = 'paid' "
+    "EXCEPT SELECT customer_id, 'paid_only' FROM order_lines WHERE stage = 'created')")
+
+
+def audience_condition_sql(day=DEFAULT_DAY) -> str:
+    d = as_date(day)
+    return (f"SELECT customer_id, count(DISTINCT order_id) AS orders FROM order_lines WHERE stage = 'paid' "
+            f"AND NOT is_return AND day BETWEEN {sql_date(d - dt.timedelta(days=89))} AND {sql_date(d)} "
+            f"AND starts_with(category_path, '01.') GROUP BY 1 HAVING count(DISTINCT order_id) >= 2")
+
+
+def audience_combine_sql(day=DEFAULT_DAY) -> str:
+    d = as_date(day)
+    rng = f"day BETWEEN {sql_date(d - dt.timedelta(days=29))} AND {sql_date(d)}"
+    return (f"WITH a AS (SELECT DISTINCT customer_id FROM order_lines WHERE stage = 'created' AND {rng}), "
+            f"b AS (SELECT DISTINCT customer_id FROM order_lines WHERE stage = 'paid' AND NOT is_return AND {rng}), "
+            f"c AS ({audience_condition_sql(d)}), "
+            f"u AS (SELECT customer_id FROM a EXCEPT SELECT customer_id FROM b) "
+            f"SELECT customer_id, 'unpaid' AS reason FROM u UNION ALL "
+            f"SELECT customer_id, 'books' FROM c WHERE customer_id NOT IN (SELECT customer_id FROM u)")
+
+
+def audience_members_sql(day=DEFAULT_DAY) -> str:
+    return (f"WITH m AS ({audience_combine_sql(day)}) SELECT m.customer_id, "
+            f"(SELECT max(day) FROM order_lines o WHERE o.customer_id = m.customer_id) AS last_day, "
+            f"(SELECT count(*) FROM m) AS size FROM m")
+
+
+CUSTOMER_LIFECYCLE_SQL = customer_lifecycle_sql()
+NET_PURCHASES_SQL = net_purchases_sql()
+CUSTOMER_READING_PROFILE_SQL = customer_reading_profile_sql()
+AUDIENCE_CONDITION_SQL = audience_condition_sql()
+AUDIENCE_COMBINE_SQL = audience_combine_sql()
+AUDIENCE_MEMBERS_SQL = audience_members_sql()
