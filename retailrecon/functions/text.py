@@ -16,6 +16,7 @@ from pyspark import cloudpickle
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.functions import pandas_udf
+from pyspark.sql.types import StringType
 
 # Ship this module's UDF code by value, so Python workers need not import the
 # package (executors only get what the task carries).
@@ -29,7 +30,7 @@ def _normalize_one(word):
     return norm or None
 
 
-@pandas_udf("string")
+@pandas_udf(StringType())
 def _normalize_batch(words: pd.Series) -> pd.Series:
     return words.map(_normalize_one)
 
@@ -107,7 +108,7 @@ def _repair_one(text):
         return text
 
 
-@pandas_udf("string")
+@pandas_udf(StringType())
 def _repair_batch(texts: pd.Series) -> pd.Series:
     return texts.map(_repair_one)
 

@@ -52,7 +52,7 @@ def search_word_kpis(events: DataFrame) -> DataFrame:
     no_click = (keys.join(clicked, ["request_id", "day", "word"], "left_anti")
                 .groupBy("day", "word").agg(F.count("*").alias("no_click")))
     c = clicks.groupBy("day", "word").agg(
-        F.countDistinct("device_id", "ts", "product_id").alias("clicks"),
+        F.countDistinct(F.struct("device_id", "ts", "product_id")).alias("clicks"),
         F.countDistinct("device_id").alias("click_uv"))
     o = orders.groupBy("day", "word").agg(
         F.countDistinct("order_id").alias("orders"), F.countDistinct("device_id").alias("buyers"),
@@ -239,3 +239,128 @@ def search_word_cloud_job(spark, data_dir, day=DEFAULT_DAY, hour=20):
 
 def search_trend_job(spark, data_dir, day=DEFAULT_DAY):
     return search_trend(read_table(spark, data_dir, "search_snapshots"), day)
+
+
+# --------------------------------------------------------------------- cross-check SQL
+# Statements over the search log call ``nfkc_word(word)``, the word
+# normalisation, which the checking connection must provide as a function
+# (DuckDB has no NFKC); the snapshot statements are plain SQL.
+
+from ..functions.sqltext import sql_compare_days, sql_date, sql_ratio
+
+_NORM = "(SELECT *, nfkc_word(word) AS nw FROM search_events WHERE event_kind IN ({kinds}))"
+
+
+def search_word_kpis_sql() -> str:
+    s = _NORM.format(kinds=SEARCH)
+    f = _NORM.format(kinds=", ".join(str(k) for k in (*CLICKS, ORDER)))
+    return (
+        f"WITH s AS (SELECT day, nw AS word, request_id, device_id, result_count FROM {s} "
+        f"WHERE nw IS NOT NULL AND request_id = root_request_id), "
+        f"k AS (SELECT DISTINCT request_id, day, word FROM s), "
+        f"f AS (SELECT e.*, e.nw AS w FROM {f} e WHERE EXISTS (SELECT 1 FROM k WHERE k.request_id = e.request_id "
+        f"AND k.day = e.day AND k.word = e.nw)), "
+        f"a AS (SELECT day, word, count(DISTINCT request_id) AS searches, count(DISTINCT device_id) AS uv, "
+        f"count(DISTINCT CASE WHEN result_count = 0 THEN request_id END) AS zero_result FROM s GROUP BY 1, 2), "
+        f"c AS (SELECT day, w AS word, count(DISTINCT {{'d': device_id, 't': ts, 'p': product_id}}) AS clicks, "
+        f"count(DISTINCT device_id) AS click_uv FROM f WHERE event_kind IN (4201, 4031) GROUP BY 1, 2), "
+        f"o AS (SELECT day, w AS word, count(DISTINCT order_id) AS orders, count(DISTINCT device_id) AS buyers, "
+        f"sum(quantity) AS units, sum(paid_amount) AS amount FROM f WHERE event_kind = 4400 AND order_id >= 0 "
+        f"GROUP BY 1, 2), "
+        f"n AS (SELECT day, word, count(*) AS no_click FROM k WHERE NOT EXISTS (SELECT 1 FROM f "
+        f"WHERE f.event_kind IN (4201, 4031) AND f.request_id = k.request_id AND f.day = k.day AND f.w = k.word) "
+        f"GROUP BY 1, 2) "
+        f"SELECT a.day, a.word, searches, uv, coalesce(clicks, 0) AS clicks, coalesce(click_uv, 0) AS click_uv, "
+        f"coalesce(orders, 0) AS orders, coalesce(buyers, 0) AS buyers, coalesce(units, 0) AS units, "
+        f"coalesce(amount, 0) AS amount, zero_result, coalesce(no_click, 0) AS no_click, "
+        f"{sql_ratio('coalesce(click_uv, 0)', 'uv', 4)} AS click_rate, "
+        f"{sql_ratio('coalesce(buyers, 0)', 'uv', 4)} AS buyer_rate, "
+        f"{sql_ratio('zero_result', 'searches', 4)} AS zero_rate, "
+        f"{sql_ratio('coalesce(amount, 0)', 'searches', 2)} * 1000 AS rpm "
+        f"FROM a LEFT JOIN c USING (day, word) LEFT JOIN o USING (day, word) LEFT JOIN n USING (day, word)")
+
+
+def search_depth_sql() -> str:
+    rows = _NORM.format(kinds=", ".join(str(k) for k in (EXPOSURE, *CLICKS)))
+    return (
+        f"SELECT day, word, CAST(round_even(avg(e), 0) AS BIGINT) + 1 AS mean_exposed, "
+        f"list_sort(list(e) FILTER (WHERE e IS NOT NULL))[count(e) // 2 + 1] + 1 AS median_exposed, "
+        f"CAST(round_even(avg(c), 0) AS BIGINT) + 1 AS mean_clicked, "
+        f"list_sort(list(c) FILTER (WHERE c IS NOT NULL))[count(c) // 2 + 1] + 1 AS median_clicked FROM ("
+        f"SELECT day, nw AS word, request_id, max(position) FILTER (WHERE event_kind = {EXPOSURE}) AS e, "
+        f"max(position) FILTER (WHERE event_kind <> {EXPOSURE}) AS c FROM {rows} "
+        f"WHERE nw IS NOT NULL AND request_id IS NOT NULL GROUP BY 1, 2, 3) GROUP BY 1, 2")
+
+
+def search_kpi_daily_sql(day=DEFAULT_DAY) -> str:
+    d = sql_date(day)
+    s = _NORM.format(kinds=SEARCH)
+    return (
+        f"WITH s AS (SELECT * FROM {s} WHERE day = {d} AND nw IS NOT NULL), "
+        f"r AS (SELECT request_id, arg_min({{'a': app_id, 't': search_type, 'w': nw}}, {{'ts': ts, 'd': device_id}}) "
+        f"AS m FROM s WHERE request_id IS NOT NULL GROUP BY 1), "
+        f"a AS (SELECT app_id, search_type, nw AS word, count(*) AS searches, count(DISTINCT device_id) AS uv "
+        f"FROM s GROUP BY 1, 2, 3), "
+        f"f AS (SELECT r.m.a AS app_id, r.m.t AS search_type, r.m.w AS word, "
+        f"count(*) FILTER (WHERE e.event_kind IN (4201, 4031)) AS clicks, "
+        f"count(DISTINCT e.customer_id) FILTER (WHERE e.event_kind = 4400 AND e.order_id >= 0) AS buyers, "
+        f"sum(e.paid_amount) FILTER (WHERE e.event_kind = 4400 AND e.order_id >= 0) AS amount "
+        f"FROM search_events e JOIN r USING (request_id) WHERE e.day = {d} "
+        f"AND e.event_kind IN (4201, 4031, 4400) GROUP BY 1, 2, 3) "
+        f"SELECT {d} AS day, a.app_id, a.search_type, a.word, searches, uv, coalesce(clicks, 0) AS clicks, "
+        f"coalesce(buyers, 0) AS buyers, coalesce(amount, 0) AS amount FROM a LEFT JOIN f "
+        f"ON f.app_id = a.app_id AND f.search_type = a.search_type AND f.word = a.word")
+
+
+def search_board_sql(day=DEFAULT_DAY, hour: int = 20) -> str:
+    days = comparison_days(day)
+    in_days = ", ".join(sql_date(d) for d in days.values())
+    per_day = (f"SELECT word, day, {', '.join(f'CAST({m} AS DOUBLE) AS {m}' for m in MEASURES)}, "
+               f"{sql_ratio('click_uv', 'search_uv', 4)} AS click_rate, "
+               f"{sql_ratio('buyers', 'search_uv', 4)} AS buyer_rate, "
+               f"{sql_ratio('amount', 'search_uv', 2)} AS uv_value, "
+               f"{sql_ratio('amount', 'search_pv', 2, 1000)} AS rpm FROM search_snapshots "
+               f"WHERE hour = {hour} AND search_pv >= {min(hour, 10)} AND main_product_id IS NOT NULL "
+               f"AND day IN ({in_days})")
+    metrics = [*MEASURES, "click_rate", "buyer_rate", "uv_value", "rpm"]
+    inner = sql_compare_days(per_day, ["word"], metrics, days)
+    rate = "metric IN ('click_rate', 'buyer_rate')"
+    return (f"SELECT word, metric, value, " + ", ".join(
+        f"CASE WHEN {rate} THEN NULL ELSE {c} END AS {c}" for c in ("prev_pct", "week_pct", "year_pct"))
+        + f" FROM ({inner})")
+
+
+def search_surges_sql(day=DEFAULT_DAY, hour: int = 20) -> str:
+    d = as_date(day)
+    return (f"SELECT word, pv_today, pv_yesterday, r AS ratio FROM (SELECT t.word, t.search_pv AS pv_today, "
+            f"y.search_pv AS pv_yesterday, {sql_ratio('t.search_pv', 'y.search_pv', 2)} AS r "
+            f"FROM search_snapshots t JOIN search_snapshots y ON y.word = t.word AND y.hour = t.hour "
+            f"AND y.day = {sql_date(d - dt.timedelta(days=1))} WHERE t.day = {sql_date(d)} AND t.hour = {hour} "
+            f"AND y.search_pv > 0) WHERE r >= 1.5")
+
+
+def search_word_cloud_sql(day=DEFAULT_DAY, hour: int = 20) -> str:
+    return (f"SELECT CAST(row_number() OVER (ORDER BY search_pv DESC, word) AS INTEGER) AS rank, word, search_pv "
+            f"FROM search_snapshots WHERE day = {sql_date(day)} AND hour = {hour} "
+            f"AND search_pv >= {min(hour, 10)} AND main_product_id IS NOT NULL "
+            f"ORDER BY search_pv DESC, word LIMIT 50")
+
+
+def search_trend_sql(day=DEFAULT_DAY) -> str:
+    end = as_date(day)
+    start = end - dt.timedelta(days=7)
+    return (f"SELECT day, hour, sum(search_pv) AS search_pv, sum(search_uv) AS search_uv, sum(click_pv) AS click_pv, "
+            f"sum(click_uv) AS click_uv, sum(buyers) AS buyers, sum(amount) AS amount, "
+            f"{sql_ratio('sum(click_uv)', 'sum(search_uv)', 4)} AS click_rate, "
+            f"{sql_ratio('sum(buyers)', 'sum(search_uv)', 4)} AS buyer_rate FROM search_snapshots s "
+            f"WHERE day BETWEEN {sql_date(start)} AND {sql_date(end)} "
+            f"AND hour = (SELECT max(hour) FROM search_snapshots x WHERE x.day = s.day) GROUP BY day, hour")
+
+
+SEARCH_WORD_KPIS_SQL = search_word_kpis_sql()
+SEARCH_DEPTH_SQL = search_depth_sql()
+SEARCH_KPI_DAILY_SQL = search_kpi_daily_sql()
+SEARCH_BOARD_SQL = search_board_sql()
+SEARCH_SURGES_SQL = search_surges_sql()
+SEARCH_WORD_CLOUD_SQL = search_word_cloud_sql()
+SEARCH_TREND_SQL = search_trend_sql()
