@@ -122,3 +122,55 @@ def current_category_names_job(spark, data_dir):
 
 def category_descendants_job(spark, data_dir):
     return category_descendants(read_table(spark, data_dir, "categories"))
+
+
+# --------------------------------------------------------------------- cross-check SQL
+
+import datetime as _dt
+
+from ..functions.sqltext import sql_date
+
+
+def category_bestsellers_sql(month: str = "2025-06") -> str:
+    start, end = month_bounds(month)
+    return (f"SELECT category, CAST(k AS INTEGER) AS rank, product_id, units FROM (SELECT category, product_id, units, "
+            f"row_number() OVER (PARTITION BY category ORDER BY units DESC, product_id) AS k FROM ("
+            f"SELECT substr(category_path, 1, 8) || '.00.00.00' AS category, product_id, sum(quantity) AS units "
+            f"FROM (SELECT DISTINCT * FROM order_lines WHERE stage = 'paid' AND NOT is_return "
+            f"AND day BETWEEN {sql_date(start)} AND {sql_date(end)} AND category_path IS NOT NULL) GROUP BY 1, 2)) "
+            f"WHERE k <= 30")
+
+
+def new_arrivals_sql(day="2025-12-31") -> str:
+    return (f"SELECT category, CAST(k AS INTEGER) AS rank, product_id, first_stock_date FROM ("
+            f"SELECT substr(category_path, 1, 5) || '.00.00.00.00' AS category, product_id, first_stock_date, sellable, "
+            f"row_number() OVER (PARTITION BY substr(category_path, 1, 5) ORDER BY first_stock_date, product_id) AS k "
+            f"FROM products WHERE first_stock_date <= {sql_date(day)} AND category_path IS NOT NULL) "
+            f"WHERE k <= 500 AND sellable IS DISTINCT FROM false")
+
+
+def paginate_products_sql(page: int = 3, size: int = 50) -> str:
+    lo, hi = (page - 1) * size + 1, page * size
+    return (f"SELECT position, product_id, list_price, total FROM (SELECT row_number() OVER (ORDER BY list_price DESC "
+            f"NULLS LAST, product_id) AS position, product_id, list_price, count(*) OVER () AS total FROM products) "
+            f"WHERE position BETWEEN {lo} AND {hi}")
+
+
+CURRENT_CATEGORY_NAMES_SQL = (
+    "SELECT category_id, category_path, level, name, version_count FROM (SELECT *, count(*) OVER "
+    "(PARTITION BY category_id) AS version_count, row_number() OVER (PARTITION BY category_id ORDER BY "
+    "changed_at DESC NULLS LAST, name DESC, category_path DESC, level DESC) AS k FROM categories) WHERE k = 1")
+
+CATEGORY_DESCENDANTS_SQL = (
+    "WITH RECURSIVE n AS (SELECT DISTINCT category_path AS p, "
+    "len(list_filter(string_split(category_path, '.'), lambda x: x <> '00')) AS lvl FROM categories), "
+    "e AS (SELECT c.p AS child, par.p AS parent FROM n c JOIN n par ON par.lvl = c.lvl - 1 AND par.p = "
+    "array_to_string(list_transform(generate_series(1, 6), lambda i: CASE WHEN i = c.lvl THEN '00' "
+    "ELSE string_split(c.p, '.')[i] END), '.')), "
+    "t(ancestor, descendant, depth) AS (SELECT parent, child, 1 FROM e UNION ALL "
+    "SELECT e.parent, t.descendant, t.depth + 1 FROM t JOIN e ON e.child = t.ancestor) "
+    "SELECT ancestor, descendant, CAST(depth AS INTEGER) AS depth FROM t")
+
+CATEGORY_BESTSELLERS_SQL = category_bestsellers_sql()
+NEW_ARRIVALS_SQL = new_arrivals_sql()
+PAGINATE_PRODUCTS_SQL = paginate_products_sql()
