@@ -79,7 +79,7 @@ def launch_scene(col: Column | str = "launch_json") -> Column:
     """Integer ``scene`` of the launch JSON; null when malformed, quoted or absent."""
     c = F.col(col) if isinstance(col, str) else col
     parsed = F.from_json(c, "scene long", {"mode": "PERMISSIVE"})
-    return parsed["scene"].cast("int")
+    return parsed["scene"].try_cast("int")
 
 
 def parse_metric_value(col: Column | str) -> Column:

@@ -193,3 +193,91 @@ def attribute_shipped_orders_job(spark, data_dir):
 def channel_funnel_job(spark, data_dir):
     return channel_funnel(read_table(spark, data_dir, "mini_visits"), read_table(spark, data_dir, "channels"),
                           read_table(spark, data_dir, "order_lines"), read_table(spark, data_dir, "order_touches"))
+
+
+# --------------------------------------------------------------------- cross-check SQL
+
+_CH = ", ".join(CHANNELS)
+
+TRACKING_ID_SQL = (
+    "(CASE WHEN trim(lower(CASE WHEN instr(url, 'ch=') > 1 THEN split_part(substr(url, instr(url, 'ch=') + 3), '|', 1) "
+    "WHEN instr(url, 'unionid=') > 1 THEN split_part(substr(url, instr(url, 'unionid=') + 8), '&', 1) END)) <> '' "
+    "THEN lower(CASE WHEN instr(url, 'ch=') > 1 THEN split_part(substr(url, instr(url, 'ch=') + 3), '|', 1) "
+    "WHEN instr(url, 'unionid=') > 1 THEN split_part(substr(url, instr(url, 'unionid=') + 8), '&', 1) END) END)")
+
+PARSE_TRACKING_IDS_SQL = (
+    f"SELECT visit_id, tid AS tracking_id, CASE WHEN split_part(tid, '-', 1) = 'p' "
+    f"THEN regexp_replace(split_part(tid, '-', 2), '[m ]+$', '') END AS affiliate_id, "
+    f"CASE WHEN json_valid(launch_json) AND json_type(launch_json, '$.scene') IN ('BIGINT', 'UBIGINT') "
+    f"THEN TRY_CAST(json_extract(launch_json, '$.scene') AS INTEGER) END AS scene "
+    f"FROM (SELECT *, {TRACKING_ID_SQL} AS tid FROM mini_visits)")
+
+_VISITS_CTE = (
+    f"r AS (SELECT lower(match_key) AS key, priority, {_CH} FROM channels), "
+    f"v AS (SELECT visit_id, day, ts, visitor_id, url, {TRACKING_ID_SQL} AS tid FROM mini_visits), "
+    f"cand AS (SELECT v.visit_id, 1 AS cls, 0 AS neg_len, r.priority, {', '.join('r.' + c for c in CHANNELS)} "
+    f"FROM v JOIN r ON r.key = v.tid "
+    f"UNION ALL SELECT p.visit_id, 2, -length(r.key), r.priority, {', '.join('r.' + c for c in CHANNELS)} FROM "
+    f"(SELECT visit_id, array_to_string(string_split(tid, '-')[1:k], '-') AS prefix FROM "
+    f"(SELECT visit_id, tid, unnest(generate_series(2, len(string_split(tid, '-')) - 1)) AS k FROM v "
+    f"WHERE len(string_split(tid, '-')) > 2)) p JOIN r ON r.key = p.prefix "
+    f"UNION ALL SELECT v.visit_id, 3, -length(r.key), r.priority, {', '.join('r.' + c for c in CHANNELS)} "
+    f"FROM v JOIN r ON length(r.key) > 0 AND starts_with(lower(v.url), r.key) "
+    f"UNION ALL SELECT visit_id, 9, 0, 0, 'organic', NULL, NULL, NULL, NULL FROM v), "
+    f"best AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY visit_id ORDER BY cls, neg_len, priority, "
+    f"{', '.join(c + ' NULLS FIRST' for c in CHANNELS)}) AS k FROM cand) WHERE k = 1), "
+    f"firsts AS (SELECT arg_min(visit_id, {{'ts': ts, 'id': visit_id}}) AS visit_id FROM v "
+    f"WHERE trim(visitor_id) <> '' GROUP BY visitor_id, day), "
+    f"av AS (SELECT v.visit_id, v.day, v.visitor_id, v.tid AS tracking_id, {', '.join('b.' + c for c in CHANNELS)}, "
+    f"v.visit_id IN (SELECT visit_id FROM firsts) AS is_first FROM v JOIN best b USING (visit_id))")
+
+ATTRIBUTE_VISITS_SQL = (f"WITH {_VISITS_CTE} SELECT visit_id, day, tracking_id, {_CH}, is_first FROM av")
+
+
+def _touch_sql(facts: str, key: str, window: str, cols: str) -> str:
+    order = ", ".join(f"t.{c} DESC NULLS LAST" for c in CHANNELS)
+    return (f"SELECT {cols}, coalesce(t.channel1, 'organic') AS channel1, "
+            f"{', '.join('t.' + c for c in CHANNELS[1:])} FROM ({facts}) f LEFT JOIN (SELECT * FROM ("
+            f"SELECT f2.{key} AS fk, {', '.join('f2.' + c for c in cols_of(cols))}, o.ts, "
+            f"{', '.join('o.' + c for c in CHANNELS)}, row_number() OVER (PARTITION BY "
+            f"{', '.join('f2.' + c for c in cols_of(cols))} ORDER BY o.ts DESC, "
+            f"{', '.join('o.' + c + ' DESC NULLS LAST' for c in CHANNELS)}) AS k "
+            f"FROM ({facts}) f2 JOIN order_touches o ON o.{key} = f2.{key} AND {window}) WHERE k = 1) t "
+            f"ON {' AND '.join(f't.{c} IS NOT DISTINCT FROM f.{c}' for c in cols_of(cols))}")
+
+
+def cols_of(cols: str) -> list[str]:
+    return [c.strip().split(".")[-1] for c in cols.split(",")]
+
+
+_MINI = "SELECT DISTINCT * FROM order_lines WHERE source = 1 AND platform BETWEEN 3 AND 9"
+
+ATTRIBUTE_CREATED_ORDERS_SQL = _touch_sql(
+    f"SELECT line_id, min(day) AS day, min(order_id) AS order_id, min(customer_id) AS customer_id, "
+    f"sum(sale_amount) AS sale_amount FROM ({_MINI} AND stage = 'created') GROUP BY line_id",
+    "line_id", "o.day = f2.day", "f.line_id, f.day, f.order_id, f.customer_id, f.sale_amount")
+
+_PAID_FACTS = (f"SELECT line_id, min(day) AS day, min(order_id) AS order_id, min(customer_id) AS customer_id, "
+               f"sum(cash_paid) AS cash_paid FROM ({_MINI} AND stage = 'paid' AND NOT is_return) GROUP BY line_id")
+
+ATTRIBUTE_PAID_ORDERS_SQL = _touch_sql(
+    _PAID_FACTS, "line_id", "o.day BETWEEN f2.day - INTERVAL 2 MONTH AND f2.day",
+    "f.line_id, f.day, f.order_id, f.customer_id, f.cash_paid")
+
+ATTRIBUTE_SHIPPED_ORDERS_SQL = _touch_sql(
+    f"SELECT parcel_id, is_return, division_id, day, sum(net_sales) AS net_sales, sum(quantity) AS quantity "
+    f"FROM ({_MINI} AND stage = 'shipped') GROUP BY 1, 2, 3, 4",
+    "parcel_id", "o.day BETWEEN f2.day - INTERVAL 12 MONTH AND f2.day",
+    "f.parcel_id, f.is_return, f.division_id, f.day, f.net_sales, f.quantity")
+
+CHANNEL_FUNNEL_SQL = (
+    f"WITH {_VISITS_CTE}, ap AS ({ATTRIBUTE_PAID_ORDERS_SQL}), "
+    f"tr AS (SELECT day, channel1, count(DISTINCT visitor_id) AS uv, "
+    f"count(DISTINCT visitor_id) FILTER (WHERE is_first) AS first_uv FROM av WHERE trim(visitor_id) <> '' "
+    f"GROUP BY 1, 2), "
+    f"py AS (SELECT day, channel1, count(DISTINCT customer_id) AS buyers, sum(cash_paid) AS cash_paid FROM ap "
+    f"GROUP BY 1, 2) "
+    f"SELECT day, channel1, coalesce(uv, 0) AS uv, coalesce(first_uv, 0) AS first_uv, coalesce(buyers, 0) AS buyers, "
+    f"coalesce(cash_paid, 0) AS cash_paid, CASE WHEN coalesce(uv, 0) = 0 THEN NULL ELSE "
+    f"CAST((2 * coalesce(buyers, 0) * 10000 + uv) // (2 * uv) AS DOUBLE) / 10000 END AS conversion "
+    f"FROM tr FULL JOIN py USING (day, channel1)")
