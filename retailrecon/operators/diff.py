@@ -16,18 +16,22 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType
 
 
+def _c(name: str):
+    return F.col(f"`{name}`")
+
+
 def _keyed_join(expected: DataFrame, actual: DataFrame, keys: list[str], how: str) -> DataFrame:
-    e = expected.select(*[F.col(k).alias(f"_ek_{k}") for k in keys],
-                        *[F.col(c).alias(f"_e_{c}") for c in expected.columns if c not in keys],
+    e = expected.select(*[_c(k).alias(f"_ek_{k}") for k in keys],
+                        *[_c(c).alias(f"_e_{c}") for c in expected.columns if c not in keys],
                         F.lit(True).alias("_e_present"))
-    a = actual.select(*[F.col(k).alias(f"_ak_{k}") for k in keys],
-                      *[F.col(c).alias(f"_a_{c}") for c in actual.columns if c not in keys],
+    a = actual.select(*[_c(k).alias(f"_ak_{k}") for k in keys],
+                      *[_c(c).alias(f"_a_{c}") for c in actual.columns if c not in keys],
                       F.lit(True).alias("_a_present"))
     cond = reduce(lambda x, y: x & y, [F.col(f"_ek_{k}").eqNullSafe(F.col(f"_ak_{k}")) for k in keys])
     j = e.join(a, cond, how)
-    return j.select(*[F.coalesce(F.col(f"_ek_{k}"), F.col(f"_ak_{k}")).alias(k) if how == "full"
-                      else F.col(f"_ek_{k}").alias(k) for k in keys],
-                    *[c for c in j.columns if not c.startswith("_ek_") and not c.startswith("_ak_")])
+    return j.select(*[F.coalesce(_c(f"_ek_{k}"), _c(f"_ak_{k}")).alias(k) if how == "full"
+                      else _c(f"_ek_{k}").alias(k) for k in keys],
+                    *[_c(c) for c in j.columns if not c.startswith("_ek_") and not c.startswith("_ak_")])
 
 
 def diff_exact(expected: DataFrame, actual: DataFrame, keys: list[str], fields: list[str]) -> DataFrame:

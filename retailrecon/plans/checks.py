@@ -188,3 +188,67 @@ def reconcile_summary_job(spark, data_dir):
 
 def check_log_job(spark, data_dir):
     return check_log(read_table(spark, data_dir, "order_lines"), work_path(spark, "check_log"))
+
+
+# --------------------------------------------------------------------- cross-check SQL
+
+from ..functions.sqltext import sql_date  # noqa
+
+CREATED_VS_PAID_LINES_SQL = (
+    "WITH e AS (SELECT line_id, sum(quantity) AS quantity, sum(sale_amount) AS sale_amount FROM "
+    "(SELECT DISTINCT * FROM order_lines WHERE stage = 'created') GROUP BY 1), "
+    "a AS (SELECT line_id, sum(quantity) AS quantity, sum(sale_amount) AS sale_amount FROM "
+    "(SELECT DISTINCT * FROM order_lines WHERE stage = 'paid' AND NOT is_return) GROUP BY 1) "
+    "SELECT e.line_id, NULL::VARCHAR AS field, 'missing_in_actual' AS status, NULL::VARCHAR AS expected, "
+    "NULL::VARCHAR AS actual FROM e WHERE e.line_id NOT IN (SELECT line_id FROM a WHERE line_id IS NOT NULL) "
+    "UNION ALL SELECT e.line_id, 'quantity', 'mismatch', CAST(e.quantity AS VARCHAR), CAST(a.quantity AS VARCHAR) "
+    "FROM e JOIN a ON a.line_id IS NOT DISTINCT FROM e.line_id WHERE e.quantity IS DISTINCT FROM a.quantity "
+    "UNION ALL SELECT e.line_id, 'sale_amount', 'mismatch', CAST(e.sale_amount AS VARCHAR), "
+    "CAST(a.sale_amount AS VARCHAR) FROM e JOIN a ON a.line_id IS NOT DISTINCT FROM e.line_id "
+    "WHERE e.sale_amount IS DISTINCT FROM a.sale_amount")
+
+CREATED_VS_PAID_TOLERANT_SQL = (
+    "WITH e AS (SELECT day, supplier_id, sum(sale_amount) AS v FROM (SELECT DISTINCT * FROM order_lines "
+    "WHERE stage = 'created') GROUP BY 1, 2), a AS (SELECT day, supplier_id, sum(sale_amount) AS v FROM "
+    "(SELECT DISTINCT * FROM order_lines WHERE stage = 'paid' AND NOT is_return) GROUP BY 1, 2), "
+    "j AS (SELECT coalesce(e.day, a.day) AS day, CASE WHEN e.day IS NULL THEN a.supplier_id ELSE e.supplier_id END "
+    "AS supplier_id, e.day IS NOT NULL AS he, a.day IS NOT NULL AS ha, e.v AS ev, a.v AS av FROM e FULL JOIN a "
+    "ON a.day = e.day AND a.supplier_id IS NOT DISTINCT FROM e.supplier_id) "
+    "SELECT day, supplier_id, s AS status, ev AS expected, av AS actual FROM (SELECT *, CASE "
+    "WHEN NOT ha THEN 'missing_in_actual' WHEN NOT he THEN 'missing_in_expected' "
+    "WHEN ev IS NULL AND av IS NULL THEN NULL WHEN ev IS NULL OR av IS NULL THEN 'type_mismatch' "
+    "WHEN abs(ev - av) > 0.5 THEN 'mismatch' END AS s FROM j) WHERE s IS NOT NULL")
+
+_TOP10 = ("SELECT category_path, product_id, CAST(row_number() OVER (PARTITION BY category_path ORDER BY u DESC, "
+          "product_id) AS INTEGER) AS position FROM (SELECT category_path, product_id, sum(quantity) AS u FROM "
+          "(SELECT DISTINCT * FROM order_lines WHERE stage = '{stage}' AND NOT is_return AND category_path IS NOT NULL) "
+          "GROUP BY 1, 2) QUALIFY position <= 10")
+
+DIFF_RANKED_LISTS_SQL = (
+    f"WITH e AS ({_TOP10.format(stage='created')}), a AS ({_TOP10.format(stage='paid')}), "
+    "ne AS (SELECT category_path, count(*) AS n FROM e GROUP BY 1), na AS (SELECT category_path, count(*) AS n "
+    "FROM a GROUP BY 1), s AS (SELECT coalesce(ne.category_path, na.category_path) AS category_path, ne.n AS en, "
+    "na.n AS an FROM ne FULL JOIN na USING (category_path)) "
+    "SELECT category_path, CASE WHEN en IS NULL OR an IS NULL THEN 'missing_list' ELSE 'length' END AS status, "
+    "NULL::INTEGER AS position, en AS expected, an AS actual FROM s WHERE en IS NULL OR an IS NULL OR en <> an "
+    "UNION ALL SELECT e.category_path, 'mismatch', e.position, e.product_id, a.product_id FROM e JOIN a "
+    "USING (category_path, position) JOIN s USING (category_path) WHERE s.en = s.an "
+    "AND e.product_id IS DISTINCT FROM a.product_id")
+
+RECONCILE_SNAPSHOT_COUNTS_SQL = (
+    "WITH s AS (SELECT day, hour, nfkc_word(word) AS word, search_pv FROM search_snapshots), "
+    "h AS (SELECT CAST(ts AS DATE) AS day, hour(ts) AS h, nfkc_word(word) AS word, count(*) AS n FROM search_events "
+    "WHERE event_kind = 4311 GROUP BY 1, 2, 3), "
+    "x AS (SELECT s.day, s.hour, s.word, s.search_pv, (SELECT sum(n) FROM h WHERE h.day = s.day AND h.word = s.word "
+    "AND h.h <= s.hour) AS expected FROM s WHERE s.word IS NOT NULL) "
+    "SELECT day, hour, word, CASE WHEN expected IS NULL THEN 'missing_in_expected' ELSE 'mismatch' END AS status, "
+    "CAST(expected AS BIGINT) AS expected, search_pv AS actual FROM x "
+    "WHERE expected IS NULL OR expected <> search_pv")
+
+RECONCILE_ENRICHMENT_SQL = (
+    "WITH l AS (SELECT DISTINCT line_id, product_id, supplier_id AS line_supplier FROM order_lines) "
+    "SELECT l.line_id, l.product_id, l.line_supplier, p.supplier_id AS master_supplier, 'mismatch' AS status, "
+    "NULL::BIGINT AS missing_product FROM l JOIN products p USING (product_id) "
+    "WHERE l.line_supplier IS DISTINCT FROM p.supplier_id "
+    "UNION ALL SELECT NULL, NULL, NULL, NULL, 'missing_product', count(*) FROM l "
+    "WHERE l.product_id IS NULL OR l.product_id NOT IN (SELECT product_id FROM products)")
