@@ -9,23 +9,24 @@ from .sinks import write_partitions
 
 STAGES = ["created", "paid", "shipped", "cancelled"]
 
-# Validity rules in the order they are checked; a row's reason is the first
-# rule it breaks.
-RULES = [
-    ("unknown_stage", ~F.coalesce(F.col("stage").isin(STAGES), F.lit(False))),
-    ("missing_day", F.col("day").isNull()),
-    ("missing_line_id", F.col("line_id").isNull() | (F.trim(F.col("line_id")) == "")),
-    ("missing_order_id", F.col("order_id").isNull()),
-    ("missing_quantity", F.col("quantity").isNull()),
-    ("zero_quantity", F.col("quantity") == 0),
-    ("sign_mismatch", ~F.coalesce((F.col("quantity") < 0) == F.col("is_return"), F.lit(False))),
-    ("return_not_shipped", F.coalesce(F.col("is_return"), F.lit(False)) & (F.col("stage") != "shipped")),
-]
+def rules():
+    """Validity rules in the order they are checked; a row's reason is the first
+    rule it breaks."""
+    return [
+        ("unknown_stage", ~F.coalesce(F.col("stage").isin(STAGES), F.lit(False))),
+        ("missing_day", F.col("day").isNull()),
+        ("missing_line_id", F.col("line_id").isNull() | (F.trim(F.col("line_id")) == "")),
+        ("missing_order_id", F.col("order_id").isNull()),
+        ("missing_quantity", F.col("quantity").isNull()),
+        ("zero_quantity", F.col("quantity") == 0),
+        ("sign_mismatch", ~F.coalesce((F.col("quantity") < 0) == F.col("is_return"), F.lit(False))),
+        ("return_not_shipped", F.coalesce(F.col("is_return"), F.lit(False)) & (F.col("stage") != "shipped")),
+    ]
 
 
 def invalid_reason():
     expr = None
-    for name, broken in RULES:
+    for name, broken in rules():
         expr = F.when(broken, F.lit(name)) if expr is None else expr.when(broken, F.lit(name))
     return expr
 
