@@ -192,7 +192,7 @@ def check_log_job(spark, data_dir):
 
 # --------------------------------------------------------------------- cross-check SQL
 
-from ..functions.sqltext import sql_date  # noqa
+
 
 CREATED_VS_PAID_LINES_SQL = (
     "WITH e AS (SELECT line_id, sum(quantity) AS quantity, sum(sale_amount) AS sale_amount FROM "

@@ -11,9 +11,12 @@ from pyspark.sql import SparkSession
 # Settings that matter for every job: AQE re-plans joins and coalesces shuffle
 # partitions at run time and splits skewed join partitions; timestamps are
 # naive UTC in the tables, the session zone is pinned so date functions agree.
+# A small minimum coalesced partition lets small loads still spread their
+# partitioned writes over all cores (large loads are far above it anyway).
 DEFAULT_CONF = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "16k",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.execution.arrow.pyspark.enabled": "true",

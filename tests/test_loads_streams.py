@@ -14,7 +14,6 @@ from retailrecon.tables import SEARCH_EVENTS_SCHEMA, VISITS_SCHEMA, read_table
 from tests.conftest import data_dirs
 from tests.helpers import assert_same_rows
 
-import pytest
 
 # Streams write many small day partitions; one table folder is enough for them.
 STREAM_DIR = data_dirs()[-1]
