@@ -252,3 +252,39 @@ RECONCILE_ENRICHMENT_SQL = (
     "WHERE l.line_supplier IS DISTINCT FROM p.supplier_id "
     "UNION ALL SELECT NULL, NULL, NULL, NULL, 'missing_product', count(*) FROM l "
     "WHERE l.product_id IS NULL OR l.product_id NOT IN (SELECT product_id FROM products)")
+
+
+# ------------------------------------------------------------- repeated keys and nesting
+
+def created_vs_paid_candidates(lines: DataFrame) -> DataFrame:
+    """Created lines whose (product, quantity, amount) equals none of the paid sale rows
+    with the same line id (a line may have several paid rows)."""
+    from ..operators.diff import diff_any_candidate
+    cols = ["line_id", "product_id", "quantity", "sale_amount"]
+    expected = lines.filter(stage_is("created")).select(*cols).distinct()
+    actual = lines.filter(sales_of("paid")).select(*cols)
+    return diff_any_candidate(expected, actual, ["line_id"], cols[1:])
+
+
+def customer_stage_summary(lines: DataFrame, stage: str) -> DataFrame:
+    rows = distinct_rows(lines.filter(stage_is(stage) & not_return()))
+    return rows.groupBy("customer_id").agg(F.struct(
+        F.struct(F.countDistinct("order_id").alias("orders"), F.countDistinct("parcel_id").alias("parcels"))
+        .alias("counts"),
+        F.struct(money(F.sum("sale_amount")).alias("sale"), money(F.sum("list_amount")).alias("list"))
+        .alias("amounts")).alias("summary"))
+
+
+def created_vs_paid_summaries(lines: DataFrame, tolerance: float = 0.5) -> DataFrame:
+    """Nested per-customer summaries of created against paid sales, leaf by leaf."""
+    from ..operators.diff import diff_nested
+    return diff_nested(customer_stage_summary(lines, "created"), customer_stage_summary(lines, "paid"),
+                       ["customer_id"], tolerance)
+
+
+def diff_any_candidate_job(spark, data_dir):
+    return created_vs_paid_candidates(read_table(spark, data_dir, "order_lines"))
+
+
+def diff_nested_job(spark, data_dir):
+    return created_vs_paid_summaries(read_table(spark, data_dir, "order_lines"))

@@ -314,3 +314,21 @@ CUSTOMER_READING_PROFILE_SQL = customer_reading_profile_sql()
 AUDIENCE_CONDITION_SQL = audience_condition_sql()
 AUDIENCE_COMBINE_SQL = audience_combine_sql()
 AUDIENCE_MEMBERS_SQL = audience_members_sql()
+
+
+def risky_device_customers(lines: DataFrame) -> DataFrame:
+    """Customers who used a device that appears on a line flagged as risky, with the
+    number of such devices.
+
+    Both sides are reduced to distinct (device, customer) pairs and distinct
+    flagged devices before the join, so a hot device costs one row, not its lines.
+    """
+    pairs = (lines.filter(F.col("device_id").isNotNull())
+             .select("device_id", "customer_id").distinct())
+    flagged = lines.filter(F.coalesce(F.col("is_risky"), F.lit(False))).select("device_id").distinct()
+    return (pairs.join(flagged, "device_id", "left_semi")
+            .groupBy("customer_id").agg(F.count("*").alias("risky_devices")))
+
+
+def risky_device_customers_job(spark, data_dir):
+    return risky_device_customers(_lines(spark, data_dir))

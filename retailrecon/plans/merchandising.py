@@ -174,3 +174,24 @@ CATEGORY_DESCENDANTS_SQL = (
 CATEGORY_BESTSELLERS_SQL = category_bestsellers_sql()
 NEW_ARRIVALS_SQL = new_arrivals_sql()
 PAGINATE_PRODUCTS_SQL = paginate_products_sql()
+
+
+def pinned_new_arrivals(lines: DataFrame, products: DataFrame, day="2025-12-31", month: str = "2025-12",
+                        pins: int = 10, n: int = 500) -> DataFrame:
+    """New-arrival lists per level-2 category with the month's ``pins`` bestsellers of
+    the category pinned on top (deduplicated, cut to ``n``)."""
+    base = new_arrivals(products, day, n).filter(F.col("product_id").isNotNull()) \
+        .select("category", F.col("rank").alias("position"), "product_id")
+    start, end = month_bounds(month)
+    rows = distinct_rows(lines.filter(sales_of("paid") & day_between("day", start, end)
+                                      & F.col("category_path").isNotNull()))
+    units = (rows.withColumn("category", category_ancestor("category_path", 2))
+             .groupBy("category", "product_id").agg(F.sum("quantity").alias("units")))
+    w = Window.partitionBy("category").orderBy(F.desc("units"), "product_id")
+    top = (units.withColumn("position", F.row_number().over(w)).filter(F.col("position") <= pins)
+           .select("category", "position", "product_id"))
+    return merge_pinned_lists(base, top, n)
+
+
+def merge_pinned_lists_job(spark, data_dir):
+    return pinned_new_arrivals(read_table(spark, data_dir, "order_lines"), read_table(spark, data_dir, "products"))

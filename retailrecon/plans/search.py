@@ -364,3 +364,51 @@ SEARCH_BOARD_SQL = search_board_sql()
 SEARCH_SURGES_SQL = search_surges_sql()
 SEARCH_WORD_CLOUD_SQL = search_word_cloud_sql()
 SEARCH_TREND_SQL = search_trend_sql()
+
+
+# ------------------------------------------------------------- placement product report
+
+def reco_product_kpis(events: DataFrame, start=None, end=None) -> DataFrame:
+    """Exposure, click, order and depth metrics per placement (app, search type) and
+    product over the exposure log.
+
+    Clicks are deduplicated on (device, time, product).  Click rates are in
+    percent of exposures; ``order_rate`` is order lines per hundred clicks;
+    ``mean_device_depth`` is the rounded mean (halves to even) of each device's
+    deepest exposed position in the placement.
+    """
+    rows = events.filter(F.col("event_kind").isin(EXPOSURE, *CLICKS, ORDER) & F.col("product_id").isNotNull())
+    if start is not None:
+        rows = rows.filter(day_between("day", start, end))
+    exposed = F.col("event_kind") == EXPOSURE
+    clicked = F.col("event_kind").isin(*CLICKS)
+    ordered = (F.col("event_kind") == ORDER) & (F.col("order_id") >= 0)
+    keys = ["app_id", "search_type", "product_id"]
+    per = rows.groupBy(*keys).agg(
+        F.count_if(exposed).alias("exposure_pv"),
+        F.countDistinct(F.when(exposed, F.col("device_id"))).alias("exposure_uv"),
+        F.countDistinct(F.when(clicked, F.struct("device_id", "ts"))).alias("click_pv"),
+        F.countDistinct(F.when(clicked, F.col("device_id"))).alias("click_uv"),
+        F.count_if(ordered).alias("order_lines"),
+        F.countDistinct(F.when(ordered, F.col("order_id"))).alias("orders"),
+        F.sum(F.when(ordered, F.col("paid_amount"))).alias("amount"),
+        F.countDistinct(F.when(ordered, F.col("customer_id"))).alias("buyers"),
+        F.max(F.when(exposed, F.col("position"))).alias("max_exposed_position"),
+        F.max(F.when(clicked, F.col("position"))).alias("max_clicked_position"))
+    device_depth = (rows.filter(exposed & F.col("device_id").isNotNull())
+                    .groupBy(*keys, "device_id").agg(F.max("position").alias("d"))
+                    .groupBy(*keys).agg(F.bround(F.try_divide(F.sum("d").cast("decimal(24,6)"),
+                                                              F.count("d").cast("decimal(24,6)")), 0)
+                                        .cast("bigint").alias("mean_device_depth")))
+    return (per.join(device_depth, keys, "left")
+            .select(*keys, "exposure_pv", "exposure_uv", "click_pv", "click_uv",
+                    safe_ratio("click_pv", "exposure_pv", 2, scale=100).alias("click_rate_pv"),
+                    safe_ratio("click_uv", "exposure_uv", 2, scale=100).alias("click_rate_uv"),
+                    "order_lines", "orders", money(F.coalesce("amount", F.lit(0))).alias("amount"), "buyers",
+                    safe_ratio("order_lines", "click_pv", 2, scale=100).alias("order_rate"),
+                    safe_ratio("click_pv", "click_uv", 2).alias("clicks_per_user"),
+                    "max_exposed_position", "max_clicked_position", "mean_device_depth"))
+
+
+def reco_product_kpis_job(spark, data_dir):
+    return reco_product_kpis(read_table(spark, data_dir, "search_events"))
