@@ -93,7 +93,7 @@ def parse_metric_value(col: Column | str) -> Column:
     missing = c.isNull() | (c == "") | low.isin("--", "-", "null", "none", "nan", "+nan", "-nan",
                                                    "inf", "+inf", "-inf", "infinity", "+infinity", "-infinity")
     body = F.regexp_replace(c, "%$", "")
-    number = F.try_cast(body, "decimal(38,10)")
+    number = body.try_cast("decimal(38,10)")
     return F.struct(
         F.when(missing, F.lit(None)).otherwise(F.round(number, 2)).cast("decimal(38,2)").alias("number"),
         F.when(~missing & number.isNull(), c).alias("text"))

@@ -52,7 +52,7 @@ def scan_console_dump(spark: SparkSession, path: str, schema: StructType) -> Dat
     rows = lines.filter(F.col("value").rlike(r"^\s*\|")).select(cells.alias("c"))
     first = F.col("c")[0]
     rows = rows.filter(~first.eqNullSafe(F.lit(names[0])))
-    return rows.select(*[F.try_cast(F.col("c")[i], f.dataType).alias(f.name)
+    return rows.select(*[F.col("c")[i].try_cast(f.dataType).alias(f.name)
                          if f.dataType.simpleString() != "string" else F.col("c")[i].alias(f.name)
                          for i, f in enumerate(schema.fields)])
 
