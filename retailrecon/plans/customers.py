@@ -70,7 +70,9 @@ def customer_reading_profile(purchases: DataFrame, products: DataFrame, recent_n
     """Units, titles, most recent products, top three level-2 categories and words read
     (in units of 10,000, truncated) per customer."""
     prod = products.select("product_id", "category_path", "word_count")
-    rows = purchases.join(prod, "product_id", "left")
+    # Three aggregations read these rows; checkpointing them (to the session's
+    # checkpoint folder) computes the purchases once and cuts the lineage.
+    rows = purchases.join(prod, "product_id", "left").checkpoint()
     words = F.coalesce(F.col("word_count"),
                        F.when(F.col("category_path").startswith(CHILDREN_PREFIX), F.lit(CHILDREN_WORDS))
                        .otherwise(F.lit(DEFAULT_WORDS)))

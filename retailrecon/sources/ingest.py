@@ -33,7 +33,8 @@ def invalid_reason():
 
 def ingest_order_lines(raw: DataFrame, target: str, quarantine: str) -> DataFrame:
     """Write valid, deduplicated lines to ``target`` (partitioned by stage and day) and
-    invalid ones, with their reason, to ``quarantine``; return the lines written.
+    invalid ones, with their reason, to ``quarantine`` (partitioned by day); return the
+    lines written.
 
     Late-loaded rows go to the partition of their own ``day``.  Only the
     (stage, day) partitions present in the input are replaced, each as a whole,
@@ -44,13 +45,19 @@ def ingest_order_lines(raw: DataFrame, target: str, quarantine: str) -> DataFram
     valid = tagged.filter(F.col("_reason").isNull()).drop("_reason").dropDuplicates()
     bad = tagged.filter(F.col("_reason").isNotNull()).withColumnRenamed("_reason", "reason")
     write_partitions(valid.select(*columns), target, ["stage", "day"])
-    write_partitions(bad.withColumn("stage", F.coalesce("stage", F.lit("unknown")))
-                     .withColumn("day", F.coalesce("day", F.lit("1970-01-01").cast("date"))),
-                     quarantine, ["stage", "day"])
-    spark = raw.sparkSession
-    read = raw.select("stage", "day").distinct()
-    return (spark.read.schema(raw.schema).parquet(target)
-            .join(read, ["stage", "day"], "left_semi").select(*columns))
+    write_partitions(bad.withColumn("day", F.coalesce("day", F.lit("1970-01-01").cast("date"))),
+                     quarantine, ["day"])
+    # The rows just written, recomputed lazily from the input: reading the
+    # table back would list every partition folder of the target.
+    return valid.select(*columns)
+
+
+def read_clean_lines(spark, target: str, schema) -> DataFrame:
+    """The clean line table written by :func:`ingest_order_lines`, marked as free of
+    duplicates so that reports skip their deduplication shuffle; filters on stage
+    and day prune partition folders."""
+    from ..tables import mark_deduplicated
+    return mark_deduplicated(spark.read.schema(schema).parquet(target))
 
 
 def ingest_order_lines_job(spark, data_dir):

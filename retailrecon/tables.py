@@ -15,13 +15,31 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir.rstrip('/')}/{name}.parquet")
 
 
+# Column metadata key marking a table whose exact duplicate rows were removed
+# when it was loaded (the clean order-line table); it survives filters and
+# projections that keep the column.
+DEDUPLICATED = "retailrecon.deduplicated"
+
+
+def mark_deduplicated(df: DataFrame, column: str = "line_id") -> DataFrame:
+    """Tag ``df`` as free of exact duplicate rows."""
+    return df.withMetadata(column, {**df.schema[column].metadata, DEDUPLICATED: True})
+
+
+def is_deduplicated(df: DataFrame) -> bool:
+    return any(f.metadata.get(DEDUPLICATED) for f in df.schema.fields)
+
+
 def distinct_rows(df: DataFrame) -> DataFrame:
     """Drop exact duplicate rows (replayed loads) so that sums count each row once.
 
     Apply it after row filters on the partition columns, so that only the slice
     a report reads is shuffled.  Reports made only of distinct counts, minima
-    and maxima do not need it.
+    and maxima do not need it, and rows of the clean line table (already
+    deduplicated when loaded) pass through without a shuffle.
     """
+    if is_deduplicated(df):
+        return df
     return df.dropDuplicates()
 
 

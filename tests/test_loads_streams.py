@@ -113,3 +113,16 @@ def test_enriched_views_stream(spark, scratch):
     out = stream_enrich_views(spark, src, VISITS_SCHEMA, products, f"{scratch}/t", f"{scratch}/ck")
     assert_same_rows(out.collect(), enrich_views(visits, products).collect())
     assert out.count() == visits.count()
+
+
+def test_reports_on_the_clean_table_skip_deduplication(spark, data_dir, scratch):
+    from retailrecon.plans import sales
+    from retailrecon.sources.ingest import read_clean_lines
+    raw = read_table(spark, data_dir, "order_lines")
+    ingest_order_lines(raw, f"{scratch}/t", f"{scratch}/q")
+    clean = read_clean_lines(spark, f"{scratch}/t", raw.schema)
+    report = sales.sales_by_division(clean, "paid", "2025-04-07")
+    from_raw = sales.sales_by_division(raw, "paid", "2025-04-07")
+    assert "Deduplicate" not in report._jdf.queryExecution().analyzed().toString()
+    assert "Deduplicate" in from_raw._jdf.queryExecution().analyzed().toString()
+    assert_same_rows(report.collect(), from_raw.collect())
