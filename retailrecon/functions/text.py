@@ -35,13 +35,18 @@ def _normalize_batch(words: pd.Series) -> pd.Series:
     return words.map(_normalize_one)
 
 
+# Marked non-deterministic only so that the optimizer does not copy the call
+# into a filter pushed below it, which would run the Python code twice per row.
+_normalize_once = _normalize_batch.asNondeterministic()
+
+
 def normalize_word(col: Column | str = "word") -> Column:
     """NFKC-normalised, trimmed, lower-cased search word; null when empty.
 
     Full-width letters and spaces fold to their ASCII forms, so ``'Ｋａｓａ　'``
     and ``'kasa'`` are the same word.
     """
-    return _normalize_batch(F.col(col) if isinstance(col, str) else col)
+    return _normalize_once(F.col(col) if isinstance(col, str) else col)
 
 
 # Markers that introduce a tracking id in a mini-app URL: the text after the
@@ -113,6 +118,9 @@ def _repair_batch(texts: pd.Series) -> pd.Series:
     return texts.map(_repair_one)
 
 
+_repair_once = _repair_batch.asNondeterministic()
+
+
 def repair_encoding(col: Column | str) -> Column:
     """Re-read text that was decoded as Latin-1 but was GBK; other text is kept."""
-    return _repair_batch(F.col(col) if isinstance(col, str) else col)
+    return _repair_once(F.col(col) if isinstance(col, str) else col)
