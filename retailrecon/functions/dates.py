@@ -134,3 +134,40 @@ def day_in(col: str, days) -> Column:
 def day_between(col: str, start, end) -> Column:
     """Inclusive literal range on a date column (pushed down to the scan)."""
     return F.col(col).between(F.lit(as_date(start)), F.lit(as_date(end)))
+
+
+# ------------------------------------------------------------------ column versions
+
+def period_start_col(col: str, grain: str) -> Column:
+    """First day of the day, Monday week, month, quarter or year of a date column."""
+    c = F.col(col)
+    if grain == "day":
+        return c
+    if grain == "week":
+        return F.date_trunc("week", c).cast("date")
+    return F.trunc(c, {"month": "month", "quarter": "quarter", "year": "year"}[grain])
+
+
+def period_label(col: str, grain: str) -> Column:
+    """Period keys: 2021-05-27, 2021-w21 (ISO week-year), 2021-05, 2021-q2, 2021."""
+    c = F.col(col)
+    if grain == "day":
+        return F.date_format(c, "yyyy-MM-dd")
+    if grain == "week":
+        return F.format_string("%d-w%02d", F.expr(f"extract(YEAROFWEEK FROM {col})"), F.weekofyear(c))
+    if grain == "month":
+        return F.date_format(c, "yyyy-MM")
+    if grain == "quarter":
+        return F.format_string("%d-q%d", F.year(c), F.quarter(c))
+    return F.year(c).cast("string")
+
+
+def event_time(col: str, unit: str = "s") -> Column:
+    """Epoch seconds or milliseconds (number or text) to a timestamp."""
+    n = F.col(col).cast("string").try_cast("long")
+    return F.timestamp_millis(n) if unit == "ms" else F.timestamp_seconds(n)
+
+
+def last_complete_hour(ts: str = "ts") -> Column:
+    """The hour before the one a timestamp falls in (an hour is complete once it ends)."""
+    return F.hour(F.col(ts) - F.expr("INTERVAL 1 HOUR"))

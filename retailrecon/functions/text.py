@@ -124,3 +124,22 @@ _repair_once = _repair_batch.asNondeterministic()
 def repair_encoding(col: Column | str) -> Column:
     """Re-read text that was decoded as Latin-1 but was GBK; other text is kept."""
     return _repair_once(F.col(col) if isinstance(col, str) else col)
+
+
+def fill_placeholders(col: Column | str, placeholders=("--", "-", "null", "NULL", ""), to=None) -> Column:
+    """Placeholder text to null (or to ``to``), after trimming."""
+    c = F.trim(F.col(col) if isinstance(col, str) else col)
+    return F.when(c.isNull() | c.isin(list(placeholders)), F.lit(to)).otherwise(c)
+
+
+def composite_key(cols, sep: str = "/") -> Column:
+    """Pack several levels into one key; missing levels are skipped."""
+    return F.concat_ws(sep, *[F.col(c) for c in cols])
+
+
+def extract_records(col: Column | str, pattern: str, names: list[str]) -> Column:
+    """All matches of a pattern with len(names) groups, as an array of structs."""
+    c = F.col(col) if isinstance(col, str) else col
+    parts = [F.regexp_extract_all(c, F.lit(pattern), i + 1) for i in range(len(names))]
+    zipped = F.arrays_zip(*parts)
+    return F.transform(zipped, lambda z: F.struct(*[z[str(i)].alias(n) for i, n in enumerate(names)]))
