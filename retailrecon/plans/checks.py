@@ -288,3 +288,23 @@ def diff_any_candidate_job(spark, data_dir):
 
 def diff_nested_job(spark, data_dir):
     return created_vs_paid_summaries(read_table(spark, data_dir, "order_lines"))
+
+
+# ------------------------------------------------------------ published report checks
+
+def reconcile_report(recomputed: DataFrame, published: DataFrame, keys: list[str], value: str = "value",
+                     tolerance: float = 0.5, renames: dict | None = None) -> DataFrame:
+    """Compare a recomputed report with its published copy.
+
+    The published side is aligned first: columns renamed, displayed text such as
+    '12.5%' or '--' parsed into numbers (placeholders become null), and both
+    values rounded to 2 decimals; then the two-sided tolerant comparison runs.
+    """
+    from ..functions.text import parse_metric_value
+    from ..operators.diff import diff_tolerant
+    pub = published
+    for old, new in (renames or {}).items():
+        pub = pub.withColumnRenamed(old, new)
+    pub = pub.select(*keys, parse_metric_value(F.col(value).cast("string"))["number"].alias(value))
+    rec = recomputed.select(*keys, F.round(F.col(value).cast("decimal(38,6)"), 2).cast("decimal(38,2)").alias(value))
+    return diff_tolerant(rec, pub, keys, value, tolerance)

@@ -497,3 +497,45 @@ EXPAND_FILTER_GRID_SQL = expand_filter_grid_sql()
 SCAN_SUSPICIOUS_METRICS_SQL = scan_suspicious_metrics_sql()
 DAILY_SUPPLIER_SALES_SQL = daily_supplier_sales_sql()
 SPLICE_HISTORY_SQL = splice_history_sql()
+
+
+# ------------------------------------------------------------------------ drill-down
+
+def sales_drill(lines: DataFrame, stage: str = "paid", day=DEFAULT_DAY, view: str = "division",
+                grain: str = "day") -> DataFrame:
+    """One sales metric set seen as a trend or broken down by division bucket, platform
+    bucket or new against returning customers, with changes for the period grain.
+
+    view 'trend' gives amount and orders per bucket of the trend range (hours, 7
+    days, 7 weeks, months or quarters of the year); the other views compare the
+    current period of ``grain`` with its bases per member.
+    """
+    from .periods import compare_periods, trend
+    from ..functions.dates import comparison_periods
+    rows = lines.filter(sales_of(stage))
+    measures = {"amount": F.sum("sale_amount"), "orders": F.countDistinct("order_id"),
+                "customers": F.countDistinct("customer_id")}
+    if view == "trend":
+        out = trend(distinct_rows(rows), measures, day, grain)
+        return out.select("bucket", money("amount").alias("amount"), "orders", "customers")
+    per = comparison_periods(day, grain)
+    lo = min(s for s, _ in per.values())
+    hi = max(e for _, e in per.values())
+    rows = distinct_rows(rows.filter(day_between("day", lo, hi)))
+    if view == "division":
+        rows = rows.withColumn("member", division_bucket("division_id"))
+    elif view == "platform":
+        rows = rows.withColumn("member", platform_bucket())
+    elif view == "new_returning":
+        first = (lines.filter(sales_of(stage) & (F.col("day") <= F.lit(hi)))
+                 .groupBy("customer_id").agg(F.min("day").alias("_first")))
+        rows = rows.join(first, "customer_id", "left").withColumn(
+            "member", F.when(F.col("_first") == F.col("day"), F.lit("new")).otherwise(F.lit("returning")))
+    else:
+        raise ValueError(f"unknown view {view!r}")
+    derived = {"amount_per_order": ratio_decimal("amount", "orders", 2)}
+    return compare_periods(rows, measures, per, keys=["member"], derived=derived)
+
+
+def sales_drill_job(spark, data_dir, stage="paid", day=DEFAULT_DAY, view="division", grain="month"):
+    return sales_drill(_lines(spark, data_dir), stage, day, view, grain)

@@ -110,3 +110,27 @@ def test_text_helpers(spark):
     lbl = spark.createDataFrame([(D(2021, 5, 27),), (D(2021, 1, 2),)], "day date").select(
         dates.period_label("day", "week").alias("w"), dates.period_label("day", "quarter").alias("q")).collect()
     assert [(r.w, r.q) for r in lbl] == [("2021-w21", "2021-q2"), ("2020-w53", "2021-q1")]
+
+
+def test_sales_drill_views(spark, data_dir):
+    from retailrecon.plans import sales
+    from retailrecon.tables import read_table
+    lines = read_table(spark, data_dir, "order_lines")
+    div = sales.sales_drill(lines, "paid", "2025-04-07", "division", "day")
+    direct = {(r.member, r.metric): r.value for r in sales.sales_by_division(lines, "paid", "2025-04-07").collect()}
+    for r in div.collect():
+        if (r.member, r.metric) in direct:
+            assert r.value == direct[(r.member, r.metric)]
+    nr = {r.member for r in sales.sales_drill(lines, "paid", "2025-04-30", "new_returning", "month").collect()}
+    assert nr <= {"new", "returning"} and nr
+    tr = sales.sales_drill(lines, "paid", "2025-04-07", "trend", "week").collect()
+    assert 0 < len(tr) <= 7
+
+
+def test_reconcile_report_aligns_published_text(spark):
+    from retailrecon.plans.checks import reconcile_report
+    # Made-up recomputed and published rows.
+    rec = spark.createDataFrame([("a", 12.5), ("b", 3.0), ("c", None)], "k string, value double")
+    pub = spark.createDataFrame([("a", "12.5%"), ("b", "4"), ("c", "--")], "k string, shown string")
+    got = {(r.k, r.status) for r in reconcile_report(rec, pub, ["k"], renames={"shown": "value"}).collect()}
+    assert got == {("b", "mismatch")}
