@@ -281,3 +281,25 @@ CHANNEL_FUNNEL_SQL = (
     f"coalesce(cash_paid, 0) AS cash_paid, CASE WHEN coalesce(uv, 0) = 0 THEN NULL ELSE "
     f"CAST((2 * coalesce(buyers, 0) * 10000 + uv) // (2 * uv) AS DOUBLE) / 10000 END AS conversion "
     f"FROM tr FULL JOIN py USING (day, channel1)")
+
+
+# ------------------------------------------------------------------- tracking ids
+
+def channel_of_tracking_id(df: DataFrame, channels: DataFrame, keys: list[str], tid: str = "tracking_id",
+                           prefix: str = "") -> DataFrame:
+    """``df`` (one row per ``keys``) with the channel levels of its tracking id, named
+    ``prefix + channelN``: the rule equal to the id, else the rule equal to its longest
+    dash-token prefix of two tokens or more; lowest priority among equals.  Rows whose id
+    matches no rule keep null levels."""
+    # The rule table has a fixed size, so broadcasting it is bounded.
+    rules = F.broadcast(channels.select(F.lower("match_key").alias("key"), "priority", *CHANNELS))
+    ids = df.select(*keys, F.lower(tid).alias("_tid")).filter(F.col("_tid").isNotNull())
+    exact = ids.join(rules, F.col("_tid") == F.col("key")).select(*keys, F.lit(0).alias("neg_len"), "priority",
+                                                                   *CHANNELS)
+    prefixed = (ids.select(*keys, F.explode(_token_prefixes("_tid")).alias("prefix"))
+                .join(rules, F.col("prefix") == F.col("key"))
+                .select(*keys, (-F.length("key")).alias("neg_len"), "priority", *CHANNELS))
+    best = (exact.unionByName(prefixed).groupBy(*keys)
+            .agg(F.min(F.struct("neg_len", "priority", *CHANNELS)).alias("_c")))
+    return (df.join(best, keys, "left")
+            .select(*df.columns, *[F.col(f"_c.{c}").alias(prefix + c) for c in CHANNELS]))

@@ -37,3 +37,44 @@ def unify_page_views(visits: DataFrame, mini_visits: DataFrame, touches: DataFra
 def unify_page_views_job(spark, data_dir):
     return unify_page_views(read_table(spark, data_dir, "visits"), read_table(spark, data_dir, "mini_visits"),
                             read_table(spark, data_dir, "order_touches"), read_table(spark, data_dir, "order_lines"))
+
+
+def campaign_followup_views(views: DataFrame, sends: DataFrame, reach_type: int = 2) -> DataFrame:
+    """Page views made the day after a campaign reached a customer, one row per send.
+
+    ``views``: day, customer_id, product_id, supplier_id (as from
+    :func:`unify_page_views`).  ``sends``: day, customer_id, task_id, shop_id,
+    supplier_id, product_id, reach_type.  Each send of ``reach_type`` is matched on
+    customer to the views of the next day: all of them, those of the sent product
+    and those of the sent supplier.  Sends whose customer viewed nothing that day
+    are left out.  Views are counted per customer first, so a customer with many
+    sends and many views never pairs them row by row.
+    """
+    known = views.filter(F.col("customer_id").isNotNull() & (F.col("customer_id") > 0))
+    total = known.groupBy("customer_id", F.col("day").alias("view_day")).agg(F.count("*").alias("views"))
+    by_product = (known.groupBy("customer_id", F.col("day").alias("view_day"), "product_id")
+                  .agg(F.count("*").alias("product_views")))
+    by_supplier = (known.groupBy("customer_id", F.col("day").alias("view_day"), "supplier_id")
+                   .agg(F.count("*").alias("supplier_views")))
+    s = (sends.filter(F.col("reach_type") == reach_type)
+         .select(F.col("day").alias("send_day"), F.date_add("day", 1).alias("view_day"), "customer_id", "task_id",
+                 "shop_id", "supplier_id", "product_id").distinct())
+    keys = ["customer_id", "view_day"]
+    return (s.join(total, keys)
+            .join(by_product, [*keys, "product_id"], "left")
+            .join(by_supplier, [*keys, "supplier_id"], "left")
+            .select("send_day", "view_day", "customer_id", "task_id", "shop_id", "supplier_id", "product_id",
+                    "views", F.coalesce("product_views", F.lit(0)).alias("product_views"),
+                    F.coalesce("supplier_views", F.lit(0)).alias("supplier_views")))
+
+
+def wishlist_detail(wishes: DataFrame, products: DataFrame) -> DataFrame:
+    """Wish-list entries per day, customer, product and shop, with the product's brand,
+    category and supplier.  Rows are counted before the catalogue join, which is one
+    to one on the product id."""
+    counts = (wishes.filter(F.col("customer_id").isNotNull())
+              .groupBy("day", "customer_id", "product_id", "shop_id").agg(F.count("*").alias("wishes")))
+    attrs = products.select("product_id", "brand", "category_path", "supplier_id")
+    return (counts.join(attrs, "product_id", "left")
+            .select("day", "customer_id", "product_id", "shop_id", "brand", "category_path", "supplier_id",
+                    "wishes"))

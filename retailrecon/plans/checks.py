@@ -13,6 +13,7 @@ import uuid
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ..functions.dates import day_between
 from ..functions.numbers import money
 from ..operators.diff import diff_exact, diff_ranked_lists, diff_tolerant, ranked_lists
 from ..session import work_path
@@ -308,3 +309,76 @@ def reconcile_report(recomputed: DataFrame, published: DataFrame, keys: list[str
     pub = pub.select(*keys, parse_metric_value(F.col(value).cast("string"))["number"].alias(value))
     rec = recomputed.select(*keys, F.round(F.col(value).cast("decimal(38,6)"), 2).cast("decimal(38,2)").alias(value))
     return diff_tolerant(rec, pub, keys, value, tolerance)
+
+
+# ------------------------------------------------------------- source order system
+
+# Marketplace labels.  The warehouse keeps a source code (2, 3, 4 are the outside
+# marketplaces); the source order system marks marketplace orders with order type
+# 21 and names the marketplace at the start of the order's source text.
+MARKETPLACE_BY_SOURCE = [(2, "tmall"), (3, "douyin"), (4, "pinduoduo")]
+MARKETPLACE_BY_PREFIX = [("TM", "tmall"), ("抖音", "douyin"), ("拼", "pinduoduo")]
+MARKETPLACE_ORDER_TYPE = 21
+OWN_LABEL = "own"
+REPLICA_KEYS = ["order_id", "parcel_id", "product_id", "customer_id"]
+REPLICA_FIELDS = ["label", "ordered_units", "shipped_units", "price"]
+CANCELLED_STATUS = -100
+
+
+def _label_by_source():
+    expr = F.lit(OWN_LABEL)
+    for code, label in reversed(MARKETPLACE_BY_SOURCE):
+        expr = F.when(F.col("source") == code, F.lit(label)).otherwise(expr)
+    return expr
+
+
+def _label_by_order():
+    expr = F.lit(OWN_LABEL)
+    for prefix, label in reversed(MARKETPLACE_BY_PREFIX):
+        expr = F.when((F.col("order_type") == MARKETPLACE_ORDER_TYPE) & F.col("order_source").startswith(prefix),
+                      F.lit(label)).otherwise(expr)
+    return expr
+
+
+def warehouse_line_facts(lines: DataFrame, stage: str, start, end) -> DataFrame:
+    """Per order, parcel, product and customer with a ``stage`` row in [start, end]: the
+    marketplace label, units, units shipped in the window from parcels never cancelled,
+    and the summed unit price."""
+    clean = distinct_rows(lines.filter(not_return() & day_between("day", start, end)))
+    facts = (clean.filter(stage_is(stage)).groupBy(*REPLICA_KEYS)
+             .agg(F.min(_label_by_source()).alias("label"), F.sum("quantity").alias("ordered_units"),
+                  money(F.sum("unit_price")).alias("price")))
+    cancelled = lines.filter(stage_is("cancelled")).select("parcel_id").distinct()
+    shipped = (clean.filter(stage_is("shipped")).join(cancelled, "parcel_id", "left_anti")
+               .groupBy(*REPLICA_KEYS).agg(F.sum("quantity").alias("shipped_units")))
+    return (facts.join(shipped, REPLICA_KEYS, "left")
+            .select(*REPLICA_KEYS, "label", "ordered_units",
+                    F.coalesce("shipped_units", F.lit(0)).alias("shipped_units"), "price"))
+
+
+def replica_line_facts(orders: DataFrame, items: DataFrame, start, end) -> DataFrame:
+    """The same facts from the source system's parcels (``orders``: parcel_id, order_id,
+    customer_id, order_type, order_source, send_date, status) and their items (parcel_id,
+    product_id, order_quantity, allot_quantity, bargain_price).  Allotted units count
+    only for parcels sent in [start, end] and not cancelled."""
+    sent = (F.col("send_date").between(F.lit(start).cast("date"), F.lit(end).cast("date"))
+            & (F.coalesce("status", F.lit(0)) != CANCELLED_STATUS))
+    j = items.join(orders, "parcel_id")
+    return (j.groupBy(*REPLICA_KEYS)
+            .agg(F.min(_label_by_order()).alias("label"), F.sum("order_quantity").alias("ordered_units"),
+                 F.sum(F.when(sent, F.coalesce("allot_quantity", F.lit(0))).otherwise(0)).alias("shipped_units"),
+                 money(F.sum("bargain_price")).alias("price")))
+
+
+def reconcile_order_replica(lines: DataFrame, orders: DataFrame, items: DataFrame, start, end,
+                            stages=("created", "paid", "shipped")) -> DataFrame:
+    """Check label, ordered units, shipped units and price of every warehouse line key of
+    each stage in [start, end] against the source order system.  One row per differing
+    field, or per key missing from the source system, with the stage."""
+    replica = replica_line_facts(orders, items, start, end)
+    out = None
+    for stage in stages:
+        d = diff_exact(warehouse_line_facts(lines, stage, start, end), replica, REPLICA_KEYS, REPLICA_FIELDS)
+        d = d.select(F.lit(stage).alias("stage"), *d.columns)
+        out = d if out is None else out.unionByName(d)
+    return out

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from ..functions.codes import category_ancestor
+from ..functions.codes import category_ancestor, division_bucket
 from ..functions.dates import as_date, day_between, month_bounds
 from ..operators.hierarchy import transitive_closure
 from ..tables import distinct_rows, read_table
@@ -195,3 +195,133 @@ def pinned_new_arrivals(lines: DataFrame, products: DataFrame, day="2025-12-31",
 
 def merge_pinned_lists_job(spark, data_dir):
     return pinned_new_arrivals(read_table(spark, data_dir, "order_lines"), read_table(spark, data_dir, "products"))
+
+
+# ----------------------------------------------------------------- bestseller boards
+
+# Board names in priority order, highest first: a product listed on several
+# boards in one category should carry the badge of the first of them.
+BOARD_PRIORITY = ["book_bestsellers", "new_book_hits", "children_bestsellers", "children_new_books"]
+# The children's new-book board is the new-hits board cut to this level-2 category.
+CHILDREN_CATEGORY = "01.41.00.00.00.00"
+
+
+def bestseller_boards(ranks: DataFrame, n: int = 30, children_category: str = CHILDREN_CATEGORY) -> DataFrame:
+    """Top ``n`` products per board and level-3 category.
+
+    ``ranks``: board, category3_path, category2_path, product_id, sale_qty_rank, where
+    a larger ``sale_qty_rank`` is a stronger seller (the boards store a score, so the
+    list runs by it descending; product id breaks ties).  The children's new-book
+    board is derived from the new-hits board restricted to ``children_category``.
+    """
+    rows = ranks.select("board", "category3_path", "category2_path", "product_id", "sale_qty_rank")
+    children_new = (rows.filter((F.col("board") == "new_book_hits")
+                                & (F.col("category2_path") == F.lit(children_category)))
+                    .withColumn("board", F.lit("children_new_books")))
+    both = rows.filter(F.col("board") != "children_new_books").unionByName(children_new)
+    w = Window.partitionBy("board", "category3_path").orderBy(F.desc("sale_qty_rank"), "product_id")
+    return (both.withColumn("position", F.row_number().over(w).cast("int")).filter(F.col("position") <= n)
+            .select("board", "category3_path", "position", "product_id"))
+
+
+def check_board_badges(badges: DataFrame, boards: DataFrame, priority=BOARD_PRIORITY) -> DataFrame:
+    """Check that each product badge names the highest-priority board listing the product.
+
+    ``badges``: product_id and the badge link, whose query carries the board name
+    (``bang_name_text=``) and the level-3 category (``sec_catpath=``).  ``boards``: the
+    output of :func:`bestseller_boards`.  A badge whose product no board lists in its
+    category is not flagged.  One row per badge: the board it names, the board it
+    should name, and ``passed``.
+    """
+    spark = boards.sparkSession
+    # A fixed, tiny table of board priorities (bounded broadcast).
+    ranks = F.broadcast(spark.createDataFrame(list(enumerate(priority)), "board_priority int, board string"))
+    listed = (boards.join(ranks, "board")
+              .groupBy("product_id", F.col("category3_path").alias("category_path"))
+              .agg(F.min_by("board", "board_priority").alias("expected_board")))
+    parsed = badges.select(
+        "product_id", "badge_url",
+        F.regexp_extract("badge_url", r"bang_name_text=([^&]*)&", 1).alias("badge_board"),
+        F.regexp_extract("badge_url", r"sec_catpath=([^&]*)&", 1).alias("category_path"))
+    joined = parsed.join(listed, ["product_id", "category_path"], "left")
+    return joined.select("product_id", "category_path", "badge_board", "expected_board",
+                         F.coalesce(F.col("expected_board") == F.col("badge_board"), F.lit(True)).alias("passed"))
+
+
+# --------------------------------------------------------------------- shelf pins
+
+# One item of a shelf's stored text: product id, start and end date, each
+# possibly quoted; the text "null" means an open bound.
+SHELF_ITEM_PATTERN = r"productId:(.*?),startDate:(.*?),endDate:(.*?),"
+
+
+def _open_bound(text):
+    t = F.regexp_replace(text, '"', "")
+    return F.when((t == "null") | (t == ""), F.lit(None).cast("date")).otherwise(F.try_to_date(t))
+
+
+def active_pins(shelves: DataFrame, shelf_pages: DataFrame, products: DataFrame, day,
+                changed_after) -> DataFrame:
+    """Sellable products pinned on book shelves changed after ``changed_after`` on live
+    pages, with the shelf and the item both valid on ``day``, mapped to their level-2
+    category and numbered per category by change time, shelf id and place on the shelf.
+
+    ``shelves``: shelf_id, page_id, floor_type, floor_data (item text), start_date,
+    end_date, changed_at.  ``shelf_pages``: page_id, status (1 live).
+    """
+    d = F.lit(as_date(day))
+    live = shelf_pages.filter(F.col("status") == 1).select("page_id")
+    chosen = (shelves.filter((F.col("floor_type") == "book-shelf")
+                             & (F.col("changed_at") > F.lit(changed_after).cast("timestamp"))
+                             & (F.col("end_date").isNull() | (F.col("end_date") >= d))
+                             & (F.col("start_date").isNull() | (F.col("start_date") <= d)))
+              .join(live, "page_id", "left_semi"))
+    ids = F.regexp_extract_all("floor_data", F.lit(SHELF_ITEM_PATTERN), 1)
+    starts = F.regexp_extract_all("floor_data", F.lit(SHELF_ITEM_PATTERN), 2)
+    ends = F.regexp_extract_all("floor_data", F.lit(SHELF_ITEM_PATTERN), 3)
+    items = (chosen.select("shelf_id", "changed_at",
+                           F.posexplode(F.arrays_zip(ids.alias("id"), starts.alias("s"), ends.alias("e"))))
+             .select("shelf_id", "changed_at", F.col("pos").alias("shelf_position"),
+                     F.regexp_replace(F.trim("col.id"), '"', "").try_cast("bigint").alias("product_id"),
+                     _open_bound("col.s").alias("item_start"), _open_bound("col.e").alias("item_end"))
+             .filter(F.col("product_id").isNotNull()
+                     & (F.col("item_end").isNull() | (F.col("item_end") >= d))
+                     & (F.col("item_start").isNull() | (F.col("item_start") <= d))))
+    sellable = products.filter(F.col("sellable") & F.col("category_path").isNotNull()).select(
+        "product_id", category_ancestor("category_path", 2).alias("category"))
+    pinned = items.join(sellable, "product_id")
+    w = Window.partitionBy("category").orderBy("changed_at", "shelf_id", "shelf_position")
+    return pinned.select("category", F.row_number().over(w).cast("int").alias("position"), "product_id",
+                         "shelf_id", "shelf_position", "changed_at")
+
+
+# ------------------------------------------------------------- division categories
+
+NEVER_EXPIRES = "2999-01-01"
+
+
+def division_category_map(links: DataFrame, divisions: DataFrame, categories: DataFrame,
+                          day=None) -> DataFrame:
+    """Links of enabled divisions to categories of level 2 or above that have not expired,
+    with the category's current name and the division's reporting bucket.
+
+    ``links``: division_id, category_path, expiration_date (``NEVER_EXPIRES`` for
+    open links; with ``day`` given, any link expiring after it counts).
+    ``divisions``: division_id, division_name, is_enabled.  ``categories``: the
+    rename history.  Repeated links and division rows collapse to one.
+    """
+    if day is None:
+        live = F.col("expiration_date") == F.lit(as_date(NEVER_EXPIRES))
+    else:
+        live = F.col("expiration_date") > F.lit(as_date(day))
+    upper = F.split("category_path", r"\.")[2] == "00"
+    enabled = (divisions.filter(F.col("is_enabled")).groupBy("division_id")
+               .agg(F.min("division_name").alias("division_name")))
+    kept = links.filter(live & upper).select("division_id", "category_path").distinct()
+    names = (categories.filter(F.split("category_path", r"\.")[2] == "00")
+             .groupBy("category_path")
+             .agg(F.max_by("name", F.struct(F.col("changed_at").isNotNull(), "changed_at", "name"))
+                  .alias("category_name")))
+    return (kept.join(enabled, "division_id").join(names, "category_path", "left")
+            .select("division_id", "division_name", division_bucket("division_id").alias("division_group"),
+                    "category_path", "category_name"))
