@@ -110,3 +110,63 @@ def flatten_paged_payloads(payloads: DataFrame, col: str = "body") -> DataFrame:
     rows = parsed.select("payload_id", F.coalesce("p.payload.total", "p.payload.totalCount").alias("total"),
                          F.posexplode(F.coalesce("p.payload.modelList", "p.payload.resultList")).alias("row", "m"))
     return rows.select("payload_id", "total", "row", F.explode("m").alias("field", "value"))
+
+
+# ------------------------------------------------------------- document exports
+
+def scan_documents(spark: SparkSession, path: str, schema: StructType | str, ts_col: str | None = None,
+                   start=None, end=None, search_hits: bool = False) -> DataFrame:
+    """JSON-lines exports of a document store, one document per line, with a fixed schema.
+
+    With ``search_hits`` each line is a search response instead, and the documents
+    are the ``_source`` of every entry of ``hits.hits``.  With ``ts_col``, only
+    documents whose time lies in [start, end] are kept (a pushed-down filter on a
+    flat export).  Malformed lines give null columns rather than failing the job.
+    """
+    if search_hits:
+        doc = schema if isinstance(schema, str) else schema.simpleString()[len("struct<"):-1]
+        wrapper = f"hits struct<hits: array<struct<_source: struct<{doc}>>>>"
+        raw = spark.read.schema(wrapper).json(path)
+        docs = raw.select(F.explode("hits.hits").alias("h")).select("h._source.*")
+    else:
+        docs = spark.read.schema(schema).json(path)
+    if ts_col is not None:
+        docs = docs.filter(F.col(ts_col).between(F.lit(start).cast("timestamp"), F.lit(end).cast("timestamp")))
+    return docs
+
+
+# ------------------------------------------------------------ wide-column cells
+
+def wide_row_key(id_col) -> F.Column:
+    """Row key of a wide-column table: the id's last three characters, then the id, so
+    consecutive ids spread over the key space."""
+    c = F.col(id_col).cast("string") if isinstance(id_col, str) else id_col.cast("string")
+    return F.concat(F.substring(c, -3, 3), c)
+
+
+def scan_wide_cells(cells: DataFrame, qualifiers: list[str], key_col: str = "row_key",
+                    qualifier_col: str = "qualifier", value_col: str = "value") -> DataFrame:
+    """Cells ``(row_key, qualifier, value)`` of a wide-column export, values as bytes or
+    text, to one row per id with a string column per requested qualifier
+    (``family:name`` becomes ``name``).  The id is the row key without its three-character
+    prefix.  The qualifier list is fixed, so the pivot needs no pass to find values;
+    a qualifier a row lacks is null, and a repeated cell keeps its greatest value."""
+    key = F.col(key_col).cast("string")
+    value = F.col(value_col).cast("string")
+    flat = cells.select(F.substring(key, 4, 1 << 20).alias("id"), F.col(qualifier_col).cast("string").alias("q"),
+                        value.alias("v"))
+    wide = flat.filter(F.col("q").isin(qualifiers)).groupBy("id").pivot("q", qualifiers).agg(F.max("v"))
+    return wide.select("id", *[F.col(f"`{q}`").alias(q.split(":", 1)[-1]) for q in qualifiers])
+
+
+# ------------------------------------------------------------ key-value snapshots
+
+def scan_hash_snapshot(entries: DataFrame, field_col: str = "field", value_col: str = "value",
+                       parts=("customer_id", "supplier_id", "shop_id")) -> DataFrame:
+    """Entries of a key-value hash exported as ``(field, value)`` rows: the field
+    ``customer#supplier#shop`` is split into its parts, and the value, a JSON list of
+    task ids, gives its first id; an empty, missing or malformed list gives ``''``."""
+    pieces = F.split(F.col(field_col), "#")
+    ids = F.from_json(F.col(value_col), "array<string>")
+    return entries.select(*[F.try_element_at(pieces, F.lit(i + 1)).alias(p) for i, p in enumerate(parts)],
+                          F.coalesce(F.try_element_at(ids, F.lit(1)), F.lit("")).alias("first_task_id"))
