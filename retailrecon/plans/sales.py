@@ -502,9 +502,10 @@ SPLICE_HISTORY_SQL = splice_history_sql()
 # ------------------------------------------------------------------------ drill-down
 
 def sales_drill(lines: DataFrame, stage: str = "paid", day=DEFAULT_DAY, view: str = "division",
-                grain: str = "day") -> DataFrame:
+                grain: str = "day", category_groups: DataFrame | None = None) -> DataFrame:
     """One sales metric set seen as a trend or broken down by division bucket, platform
-    bucket or new against returning customers, with changes for the period grain.
+    bucket, new against returning customers or category group (``category_groups``, a
+    mapping as taken by :func:`bucket_category_group`), with changes for the period grain.
 
     view 'trend' gives amount and orders per bucket of the trend range (hours, 7
     days, 7 weeks, months or quarters of the year); the other views compare the
@@ -531,11 +532,19 @@ def sales_drill(lines: DataFrame, stage: str = "paid", day=DEFAULT_DAY, view: st
                  .groupBy("customer_id").agg(F.min("day").alias("_first")))
         rows = rows.join(first, "customer_id", "left").withColumn(
             "member", F.when(F.col("_first") == F.col("day"), F.lit("new")).otherwise(F.lit("returning")))
+    elif view == "category_group":
+        from ..operators.relational import bucket_category_group
+        rows = bucket_category_group(rows, category_groups, name="member")
     else:
         raise ValueError(f"unknown view {view!r}")
     derived = {"amount_per_order": ratio_decimal("amount", "orders", 2)}
     return compare_periods(rows, measures, per, keys=["member"], derived=derived)
 
 
-def sales_drill_job(spark, data_dir, stage="paid", day=DEFAULT_DAY, view="division", grain="month"):
-    return sales_drill(_lines(spark, data_dir), stage, day, view, grain)
+def sales_drill_job(spark, data_dir, stage="paid", day=DEFAULT_DAY, view="category_group", grain="month"):
+    """Month-to-date paid sales per category group (each level-3 category grouped under
+    its top-level category), against the same days of the prior month and of the month
+    a year before."""
+    from ..operators.relational import category_groups_by_top_level
+    groups = category_groups_by_top_level(read_table(spark, data_dir, "categories"))
+    return sales_drill(_lines(spark, data_dir), stage, day, view, grain, groups)

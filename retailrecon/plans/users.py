@@ -8,6 +8,8 @@ the size of the fact tables.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -294,3 +296,67 @@ USER_OVERVIEW_INTRADAY_SQL = user_overview_sql(hour=14)
 NEW_VISITOR_SHARE_SQL = new_visitor_share_sql()
 INTRADAY_CATEGORY_REPORT_SQL = intraday_category_report_sql()
 INTRADAY_DIVISION_REPORT_SQL = intraday_division_report_sql()
+
+
+# ----------------------------------------------------------------------- drills
+
+USER_DRILL_VIEWS = ("trend", "platform", "division", "new_returning")
+
+
+def user_drill(visits: DataFrame, lines: DataFrame, day=DEFAULT_DAY, view: str = "platform") -> DataFrame:
+    """Visitor and buyer metrics of a day as a trend or a breakdown.
+
+    ``trend``: the seven days ending on ``day``, one row per day with visitors,
+    new visitors and buyers per stage.  Breakdowns compare the day with its bases
+    (prior day, last week, last year) per member: ``platform`` splits visitors by
+    traffic platform and buyers by the traffic platform of their order rows;
+    ``division`` splits buyers by division bucket (divisions apply to order metrics
+    only); ``new_returning`` splits visitors by their new flag and buyers by whether
+    the day is their first at that stage.  Unknown members are ``unknown``.
+    """
+    sale = F.col("stage").isin(*BUYER_STAGES) & not_return()
+
+    def buyers(rows, keys):
+        # One row per key, stage and customer first (a partial aggregation), then a
+        # count per stage: no row is repeated for each distinct count.
+        once = rows.select(*keys, "stage", "customer_id").distinct()
+        return once.groupBy(*keys).agg(*[F.count_if(stage_is(s)).alias(f"buyers_{s}") for s in BUYER_STAGES])
+    if view == "trend":
+        d = as_date(day)
+        days = [d - dt.timedelta(days=i) for i in range(6, -1, -1)]
+        v = (visits.filter(day_in("day", days)).groupBy("day")
+             .agg(F.countDistinct("device_id").alias("uv"),
+                  F.countDistinct(F.when(F.col("is_new"), F.col("device_id"))).alias("new_uv")))
+        b = buyers(lines.filter(sale & day_in("day", days)), ["day"])
+        out = _day_frame(lines.sparkSession, days).join(v, "day", "left").join(b, "day", "left")
+        return out.fillna(0, subset=[c for c in out.columns if c != "day"]).orderBy("day")
+    if view not in USER_DRILL_VIEWS:
+        raise ValueError(f"unknown view {view!r}")
+    days = comparison_days(day)
+    vis = visits.filter(day_in("day", days.values()))
+    rows = lines.filter(sale & day_in("day", days.values()))
+    unknown = F.lit("unknown")
+    if view == "platform":
+        vis = vis.withColumn("member", F.coalesce(F.col("traffic_platform").cast("string"), unknown))
+        rows = rows.withColumn("member", F.coalesce(F.col("traffic_platform").cast("string"), unknown))
+    elif view == "division":
+        vis = None
+        rows = rows.withColumn("member", division_bucket("division_id"))
+    else:
+        vis = vis.withColumn("member", F.when(F.col("is_new"), "new").otherwise("returning"))
+        first = (lines.filter(sale & (F.col("day") <= F.lit(days["cur"])))
+                 .groupBy("stage", "customer_id").agg(F.min("day").alias("_first")))
+        rows = (rows.join(first, ["stage", "customer_id"], "left")
+                .withColumn("member", F.when(F.col("_first") == F.col("day"), "new").otherwise("returning")))
+    per = buyers(rows, ["member", "day"])
+    metrics = [f"buyers_{s}" for s in BUYER_STAGES]
+    if vis is not None:
+        v = vis.groupBy("member", "day").agg(F.countDistinct("device_id").alias("uv"))
+        per = v.join(per, ["member", "day"], "full")
+        metrics = ["uv", *metrics]
+    per = per.fillna(0, subset=metrics)
+    return compare_days(per, ["member"], metrics, days)
+
+
+def user_drill_job(spark, data_dir, day=DEFAULT_DAY, view="platform"):
+    return user_drill(read_table(spark, data_dir, "visits"), read_table(spark, data_dir, "order_lines"), day, view)
