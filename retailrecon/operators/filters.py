@@ -144,3 +144,70 @@ def filter_channel_tree(levels: dict) -> Column:
     """Select by channel levels with 'all' wildcards, e.g. {'channel1': 'ads', 'channel2': 'all'}."""
     preds = [F.col(k) == v for k, v in levels.items() if v not in (None, "all")]
     return reduce(lambda a, b: a & b, preds, _true())
+
+
+# ------------------------------------------------------------------ metric scope
+
+# Metrics counted on the traffic log, and the registration metric; every other
+# metric is counted on order lines.
+TRAFFIC_METRICS = ("uv", "new_uv", "new_share")
+REGISTRATION_METRICS = ("registrations",)
+# Raw division left out of daily and longer reports (registrations excepted).
+EXCLUDED_DIVISION = 6
+
+
+def filter_metric_scope(metric: str, grain: str = "day", division=None, shop_type=None,
+                        exclusions=()) -> Column:
+    """The rows one metric counts for a request, at a grain.
+
+    At day grain or above: raw division 6 is left out except for registrations (a
+    null division stays); the exclusions of :func:`filter_exclusions` apply to order
+    metrics only; traffic within a chosen division counts product pages only; new
+    visitors and new buyers are the rows flagged new at the grain (``is_new`` for a
+    day, ``is_new_week``, ``is_new_month`` or ``is_new_quarter`` otherwise).
+    Intraday (grain ``hour``) only the division and shop-type choices apply, and
+    traffic counts shop type 0 as own stock.
+    """
+    intraday = grain == "hour"
+    traffic = metric in TRAFFIC_METRICS
+    registration = metric in REGISTRATION_METRICS
+    preds = [filter_division(division), filter_shop_type(shop_type, traffic=traffic and intraday)]
+    if not intraday:
+        if not registration:
+            preds.append(F.coalesce(F.col("division_id") != EXCLUDED_DIVISION, F.lit(True)))
+        if not traffic and not registration:
+            preds.append(filter_exclusions(exclusions))
+        if traffic and division not in (None, "all"):
+            preds.append(F.col("page_type") == "product")
+        if metric == "new_uv" or metric.startswith("new_buyers"):
+            flag = "is_new" if grain == "day" else f"is_new_{grain}"
+            preds.append(F.coalesce(F.col(flag), F.lit(False)))
+    return reduce(lambda a, b: a & b, preds)
+
+
+# ------------------------------------------------------------ report parameters
+
+# Request parameter name to the column it tests.
+REPORT_PARAM_COLUMNS = {"product": "product_id", "app": "app_id", "division": "division_id",
+                        "category": "category_path", "page": "page_type", "module": "module_id",
+                        "word": "word", "search_type": "search_type"}
+
+
+def filter_report_params(start, end, day_col: str = "day", columns=None, **params) -> Column:
+    """Inclusive date range plus optional parameters: each is a value, a list of values
+    or "all" / None for no test.  A category selects every row under its path."""
+    columns = {**REPORT_PARAM_COLUMNS, **(columns or {})}
+    pred = F.col(day_col).between(F.lit(start).cast("date"), F.lit(end).cast("date"))
+    for name, value in params.items():
+        if value is None or (isinstance(value, str) and value == "all"):
+            continue
+        col = F.col(columns.get(name, name))
+        if name == "category":
+            test = reduce(lambda a, b: a | b, [filter_category_level(p)[0] for p in
+                                               (value if isinstance(value, (list, tuple, set)) else [value])])
+        elif isinstance(value, (list, tuple, set)):
+            test = col.isin(list(value))
+        else:
+            test = col == F.lit(value)
+        pred = pred & test
+    return pred

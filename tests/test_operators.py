@@ -134,3 +134,44 @@ def test_reconcile_report_aligns_published_text(spark):
     pub = spark.createDataFrame([("a", "12.5%"), ("b", "4"), ("c", "--")], "k string, shown string")
     got = {(r.k, r.status) for r in reconcile_report(rec, pub, ["k"], renames={"shown": "value"}).collect()}
     assert got == {("b", "mismatch")}
+
+
+def test_metric_scope_rules(spark):
+    rows = [
+        # id, division, shop, page, construction, order type, new, new this month
+        (1, 6, 1, "home", False, 0, True, True),
+        (2, 5, 1, "home", False, 0, True, False),
+        (3, 5, 1, "product", True, 0, False, False),
+        (4, None, 0, "product", False, 28, True, True),
+        (5, 12, 2, "list", False, 0, False, True),
+    ]
+    df = spark.createDataFrame(rows, "id int, division_id int, shop_type int, page_type string, "
+                                     "is_construction boolean, order_type int, is_new boolean, is_new_month boolean")
+    df = df.withColumn("is_bulk", F.lit(False)).withColumn("is_risky", F.lit(None).cast("boolean"))
+
+    def ids(pred):
+        return sorted(r.id for r in df.filter(pred).collect())
+
+    assert ids(filters.filter_metric_scope("uv")) == [2, 3, 4, 5]
+    assert ids(filters.filter_metric_scope("registrations")) == [1, 2, 3, 4, 5]
+    assert ids(filters.filter_metric_scope("amount", exclusions=("all",))) == [2, 5]
+    assert ids(filters.filter_metric_scope("uv", exclusions=("all",))) == [2, 3, 4, 5]
+    assert ids(filters.filter_metric_scope("uv", division="books")) == [3]
+    assert ids(filters.filter_metric_scope("new_uv")) == [2, 4]
+    assert ids(filters.filter_metric_scope("new_buyers_created", grain="month")) == [4, 5]
+    assert ids(filters.filter_metric_scope("uv", grain="hour", shop_type=1)) == [1, 2, 3, 4]
+    assert ids(filters.filter_metric_scope("amount", grain="hour", shop_type=1)) == [1, 2, 3]
+
+
+def test_report_params(spark):
+    rows = [(D(2025, 1, 1), 1, "01.02.03.00.00.00", "a"), (D(2025, 1, 2), 2, "01.03.00.00.00.00", "b"),
+            (D(2025, 1, 3), 1, "02.01.00.00.00.00", "a"), (D(2025, 1, 4), 1, "01.02.04.00.00.00", None)]
+    df = spark.createDataFrame(rows, "day date, app_id int, category_path string, word string")
+
+    def days(pred):
+        return sorted(r.day.day for r in df.filter(pred).collect())
+
+    assert days(filters.filter_report_params("2025-01-01", "2025-01-03")) == [1, 2, 3]
+    assert days(filters.filter_report_params("2025-01-01", "2025-01-04", app=1, word="all")) == [1, 3, 4]
+    assert days(filters.filter_report_params("2025-01-01", "2025-01-04", category="01.02.00.00.00.00")) == [1, 4]
+    assert days(filters.filter_report_params("2025-01-01", "2025-01-04", app=[1, 2], word=["a", "b"])) == [1, 2, 3]
