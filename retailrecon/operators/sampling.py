@@ -8,6 +8,8 @@ row per partition), which is how a distributed index is built.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -55,3 +57,24 @@ def sample_per_group(df: DataFrame, group: str, key: str, n: int, seed: int) ->
     score: Column = F.xxhash64(F.col(key), F.lit(seed))
     w = Window.partitionBy(group).orderBy(score, F.col(key))
     return df.withColumn("_r", F.row_number().over(w)).filter(F.col("_r") <= n).drop("_r")
+
+
+
+def with_group_positions(df: DataFrame, groups: list[str], order: list, name: str = "rank") -> DataFrame:
+    """``df`` with the 1-based position of each row within its group in ``order``
+    (column names or sort columns such as ``F.desc(c)``; the order must make rows
+    unique within a group).
+
+    A ``row_number`` window would put each whole group in one task, and one group may
+    hold a large share of the rows.  Here rows are numbered over the whole table in
+    (group, order) with :func:`with_positions`, and each group's first position,
+    found by a partial aggregation, is subtracted.  A hot group is spread over
+    several range partitions, and adaptive execution splits it again in the join
+    with its single start row.  Null group keys form their own group.
+    """
+    pos = with_positions(df, [*groups, *order], "_gpos")
+    starts = pos.groupBy(*[F.col(g).alias(f"_g_{g}") for g in groups]).agg(F.min("_gpos").alias("_start"))
+    cond = reduce(lambda a, b: a & b, [F.col(g).eqNullSafe(F.col(f"_g_{g}")) for g in groups])
+    return (pos.join(starts, cond)
+            .withColumn(name, (F.col("_gpos") - F.col("_start") + 1).cast("int"))
+            .drop("_gpos", "_start", *[f"_g_{g}" for g in groups]))

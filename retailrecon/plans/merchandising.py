@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from ..functions.codes import category_ancestor, division_bucket
 from ..functions.dates import as_date, day_between, month_bounds
 from ..operators.hierarchy import transitive_closure
+from ..operators.sampling import with_group_positions
 from ..tables import distinct_rows, read_table
 from .common import sales_of
 
@@ -290,9 +291,8 @@ def active_pins(shelves: DataFrame, shelf_pages: DataFrame, products: DataFrame,
     sellable = products.filter(F.col("sellable") & F.col("category_path").isNotNull()).select(
         "product_id", category_ancestor("category_path", 2).alias("category"))
     pinned = items.join(sellable, "product_id")
-    w = Window.partitionBy("category").orderBy("changed_at", "shelf_id", "shelf_position")
-    return pinned.select("category", F.row_number().over(w).cast("int").alias("position"), "product_id",
-                         "shelf_id", "shelf_position", "changed_at")
+    ranked = with_group_positions(pinned, ["category"], ["changed_at", "shelf_id", "shelf_position"], "position")
+    return ranked.select("category", "position", "product_id", "shelf_id", "shelf_position", "changed_at")
 
 
 # ------------------------------------------------------------- division categories

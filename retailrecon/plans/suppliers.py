@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from ..functions.codes import sales_channel, saleable_quantity
 from ..functions.dates import as_date, day_between, month_bounds, span_bounds
 from ..functions.numbers import money, safe_ratio
+from ..operators.sampling import with_group_positions
 from ..tables import distinct_rows, read_table
 from .common import sales_of, stage_is
 
@@ -104,10 +105,9 @@ def supplier_product_ranking(lines: DataFrame, products: DataFrame, month: str =
     per = (rows.join(books, "product_id", "left_semi")
            .groupBy("supplier_id", "product_id")
            .agg(F.sum("list_amount").alias("list_amount"), F.sum("quantity").alias("units")))
-    w = Window.partitionBy("supplier_id").orderBy(F.desc("list_amount"), F.desc("units"), "product_id")
-    return per.select("supplier_id", "product_id", money("list_amount").alias("list_amount"),
-                      F.col("units").cast("bigint").alias("units"),
-                      F.row_number().over(w).cast("int").alias("rank"))
+    ranked = with_group_positions(per, ["supplier_id"], [F.desc("list_amount"), F.desc("units"), "product_id"])
+    return ranked.select("supplier_id", "product_id", money("list_amount").alias("list_amount"),
+                         F.col("units").cast("bigint").alias("units"), "rank")
 
 
 def supplier_stockout_ranking(stock: DataFrame, lines: DataFrame, month: str = "2025-06") -> DataFrame:
@@ -122,13 +122,12 @@ def supplier_stockout_ranking(stock: DataFrame, lines: DataFrame, month: str = "
     sold = (shipped.groupBy("supplier_id", "warehouse_id", "product_id")
             .agg(F.sum("quantity").alias("units"), F.sum("list_amount").alias("list_amount")))
     joined = sold.join(saleable, ["warehouse_id", "product_id"], "inner")
-    w = Window.partitionBy("supplier_id", "warehouse_id").orderBy(
-        F.desc("list_amount"), F.desc("units"), "product_id")
-    return joined.select("supplier_id", "warehouse_id", "product_id",
+    ranked = with_group_positions(joined, ["supplier_id", "warehouse_id"],
+                                  [F.desc("list_amount"), F.desc("units"), "product_id"])
+    return ranked.select("supplier_id", "warehouse_id", "product_id",
                          F.col("saleable").cast("bigint").alias("saleable"),
                          money("list_amount").alias("list_amount"),
-                         F.col("units").cast("bigint").alias("units"),
-                         F.row_number().over(w).cast("int").alias("rank"))
+                         F.col("units").cast("bigint").alias("units"), "rank")
 
 
 def supplier_operations(lines: DataFrame, stock: DataFrame, month: str = "2025-06") -> DataFrame:

@@ -55,10 +55,12 @@ def stream_search_hourly(spark: SparkSession, source: str, schema, table: str, c
     log, hourly = f"{table}/log", f"{table}/hourly"
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        rows = search_rows(batch)
-        rows.write.mode("overwrite").partitionBy("day").parquet(f"{log}/batch_id={batch_id}")
-        # The distinct days of one micro-batch: a handful of values.
-        days = [r["day"] for r in rows.select("day").distinct().collect()]
+        search_rows(batch).write.mode("overwrite").partitionBy("day").parquet(f"{log}/batch_id={batch_id}")
+        # The distinct days of one micro-batch (a handful of values), taken from the raw
+        # events so the word normalisation runs once; a day whose words all normalise
+        # away is recomputed from the log like any other, which changes nothing.
+        days = [r["day"] for r in batch.filter(F.col("event_kind") == SEARCH)
+                .select(F.to_date("ts").alias("day")).distinct().collect()]
         if not days:
             return
         touched = spark.read.parquet(log).filter(day_in("day", days)).select("day", "hour", "word", "device_id")
