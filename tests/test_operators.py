@@ -175,3 +175,16 @@ def test_report_params(spark):
     assert days(filters.filter_report_params("2025-01-01", "2025-01-04", app=1, word="all")) == [1, 3, 4]
     assert days(filters.filter_report_params("2025-01-01", "2025-01-04", category="01.02.00.00.00.00")) == [1, 4]
     assert days(filters.filter_report_params("2025-01-01", "2025-01-04", app=[1, 2], word=["a", "b"])) == [1, 2, 3]
+
+
+def test_group_positions_match_row_number(spark):
+    from retailrecon.operators.sampling import with_group_positions
+    # One hot group holding most rows, a null group and ties on the first sort key.
+    rows = [("hot", i % 7, i) for i in range(300)] + [("cold", 1, 5), ("cold", 1, 3), (None, 2, 9), (None, 0, 1)]
+    df = spark.createDataFrame(rows, "g string, score int, id int")
+    got = {(r.g, r.id): r.rank for r in with_group_positions(df, ["g"], [F.desc("score"), "id"]).collect()}
+    want = {}
+    for g in {r[0] for r in rows}:
+        ordered = sorted((r for r in rows if r[0] == g), key=lambda r: (-r[1], r[2]))
+        want.update({(g, r[2]): i + 1 for i, r in enumerate(ordered)})
+    assert got == want
