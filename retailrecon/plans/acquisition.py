@@ -112,7 +112,7 @@ def attribute_app_installs(opens: DataFrame, installs: DataFrame, ad_feeds: Data
                                       ("created_buyer", "created_new_buyer", "shipped_buyer", "shipped_new_buyer")],
                          *[F.coalesce(c, F.lit(0).cast("decimal(18,2)")).alias(c) for c in
                            ("created_amount", "shipped_amount", "shipped_net_sales")])
-    named = channel_of_tracking_id(base, channels, KEYS, prefix="download_")
+    named = channel_of_tracking_id(base, channels, prefix="download_")
     return named.select(
         *KEYS, "app_os", "tracking_id", "is_new", F.col("download_channel1").alias("download_channel"), "ad_feed",
         F.coalesce("ad_feed", "download_channel1", F.lit(OTHER)).alias("credited_channel"),

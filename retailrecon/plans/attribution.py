@@ -285,21 +285,33 @@ CHANNEL_FUNNEL_SQL = (
 
 # ------------------------------------------------------------------- tracking ids
 
-def channel_of_tracking_id(df: DataFrame, channels: DataFrame, keys: list[str], tid: str = "tracking_id",
+def channel_of_tracking_id(df: DataFrame, channels: DataFrame, tid: str = "tracking_id",
                            prefix: str = "") -> DataFrame:
-    """``df`` (one row per ``keys``) with the channel levels of its tracking id, named
-    ``prefix + channelN``: the rule equal to the id, else the rule equal to its longest
-    dash-token prefix of two tokens or more; lowest priority among equals.  Rows whose id
-    matches no rule keep null levels."""
-    # The rule table has a fixed size, so broadcasting it is bounded.
-    rules = F.broadcast(channels.select(F.lower("match_key").alias("key"), "priority", *CHANNELS))
-    ids = df.select(*keys, F.lower(tid).alias("_tid")).filter(F.col("_tid").isNotNull())
-    exact = ids.join(rules, F.col("_tid") == F.col("key")).select(*keys, F.lit(0).alias("neg_len"), "priority",
-                                                                   *CHANNELS)
-    prefixed = (ids.select(*keys, F.explode(_token_prefixes("_tid")).alias("prefix"))
-                .join(rules, F.col("prefix") == F.col("key"))
-                .select(*keys, (-F.length("key")).alias("neg_len"), "priority", *CHANNELS))
-    best = (exact.unionByName(prefixed).groupBy(*keys)
-            .agg(F.min(F.struct("neg_len", "priority", *CHANNELS)).alias("_c")))
-    return (df.join(best, keys, "left")
-            .select(*df.columns, *[F.col(f"_c.{c}").alias(prefix + c) for c in CHANNELS]))
+    """``df`` with the channel levels of its tracking id, named ``prefix + channelN``: the
+    rule equal to the id (case-insensitive), else the rule equal to its longest dash-token
+    prefix of two tokens or more; among rules with the same key the lowest priority wins.
+    Ids that match no rule keep null levels.
+
+    The rule table has a fixed size: it is reduced to one rule per key and turned into
+    a map expression once, so the lookup is a projection of ``df`` (no join, no
+    shuffle, and ``df`` is computed once however it was built).
+    """
+    rules = (channels.groupBy(F.lower("match_key").alias("key"))
+             .agg(F.min(F.struct("priority", *CHANNELS)).alias("r")).collect())
+    if not rules:
+        return df.select("*", *[F.lit(None).cast("string").alias(prefix + c) for c in CHANNELS])
+    entries = []
+    for row in rules:
+        entries += [F.lit(row["key"]),
+                    F.struct(*[F.lit(row["r"][c]).cast("string").alias(c) for c in CHANNELS])]
+    lookup = F.create_map(*entries)
+    low = F.lower(F.col(tid))
+    tokens = F.split(low, "-")
+    n = F.size(tokens)
+    prefixes = F.when(n > 2, F.transform(F.sequence(n - 1, F.lit(2), F.lit(-1)),
+                                         lambda k: F.array_join(F.slice(tokens, 1, k), "-")))
+    # Candidates from the most to the least specific; the first that names a rule wins.
+    candidates = F.concat(F.array(low), F.coalesce(prefixes, F.array().cast("array<string>")))
+    hits = F.filter(F.transform(candidates, lambda c: F.try_element_at(lookup, c)), lambda r: r.isNotNull())
+    best = F.try_element_at(hits, F.lit(1))
+    return df.select("*", *[best[c].alias(prefix + c) for c in CHANNELS])
