@@ -13,6 +13,8 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from ..session import shared_dir
+
 
 def with_positions(df: DataFrame, order: list[str], name: str = "position") -> DataFrame:
     """``df`` with the 0-based position of each row in ``order`` (ascending, unique keys).
@@ -21,6 +23,8 @@ def with_positions(df: DataFrame, order: list[str], name: str = "position") -> D
     and the partition offsets all come from one materialisation.
     """
     spark = df.sparkSession
+    # The checkpoint goes to the shared folder named by spark.checkpoint.dir.
+    shared_dir(spark)
     parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
     local = (df.repartitionByRange(parts, *order).sortWithinPartitions(*order)
              .withColumn("_pid", F.spark_partition_id())
