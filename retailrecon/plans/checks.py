@@ -64,16 +64,19 @@ def reconcile_snapshot_counts(snapshots: DataFrame, events: DataFrame) -> DataFr
     day and word) and each snapshot row sums the hours up to its own.
     """
     from ..functions.text import normalize_word
-    snaps = (snapshots.select("day", "hour", normalize_word("word").alias("word"), "search_pv")
+    # Each snapshot row is compared on its own, even where two published words
+    # normalise to the same word; the row id keeps them apart.
+    snaps = (snapshots.select(F.monotonically_increasing_id().alias("_row"), "day", "hour",
+                              normalize_word("word").alias("word"), "search_pv")
              .filter(F.col("word").isNotNull()))
     hourly = (with_word(events, [SEARCH])
               .groupBy(F.to_date("ts").alias("day"), F.hour("ts").alias("h"), "word")
               .agg(F.count("*").alias("n")))
-    j = snaps.join(hourly, ["day", "word"], "left").filter(F.col("h").isNull() | (F.col("h") <= F.col("hour")))
-    per = j.groupBy("day", "hour", "word", "search_pv").agg(F.sum("n").alias("expected"))
-    # Snapshot rows whose only log hours came after them were dropped by the
-    # filter; they have no expected count.
-    per = snaps.join(per, ["day", "hour", "word", "search_pv"], "left")
+    # At most 24 log hours meet each snapshot row; a row whose log hours all come
+    # later (or that has none) sums to null: no expected count.
+    j = snaps.join(hourly, ["day", "word"], "left")
+    per = j.groupBy("_row", "day", "hour", "word", "search_pv").agg(
+        F.sum(F.when(F.col("h") <= F.col("hour"), F.col("n"))).alias("expected"))
     status = (F.when(F.col("expected").isNull(), F.lit("missing_in_expected"))
               .when(F.col("expected") != F.col("search_pv"), F.lit("mismatch")))
     return (per.select("day", "hour", "word", status.alias("status"),

@@ -18,7 +18,7 @@ from ..functions.dates import as_date, comparison_days, day_between, day_in
 from ..functions.numbers import money, ratio_decimal, safe_ratio
 from ..functions.text import normalize_word
 from ..operators.compare import compare_days
-from ..session import work_path
+from ..session import shared_dir, work_path
 from ..tables import read_table
 
 SEARCH = 4311
@@ -36,12 +36,25 @@ def with_word(events: DataFrame, kinds) -> DataFrame:
             .filter(F.col("word").isNotNull()))
 
 
+def normalized_events(events: DataFrame, kinds, columns) -> DataFrame:
+    """Events of the given kinds with normalised words (as :func:`with_word`), only
+    ``columns`` kept, checkpointed to the shared folder.  Reports that read these rows
+    in several branches then run the Python word normalisation once per row rather
+    than once per branch."""
+    shared_dir(events.sparkSession)
+    return with_word(events, kinds).select(*columns).checkpoint()
+
+
 def search_word_kpis(events: DataFrame) -> DataFrame:
     """Daily per-word funnel: searches, visitors, clicks, buyers, orders, units, amount,
     zero-result and no-click searches, and the rates between them."""
-    searches = with_word(events, [SEARCH]).filter(F.col("request_id") == F.col("root_request_id"))
+    rows = normalized_events(events, [SEARCH, *CLICKS, ORDER],
+                             ["event_kind", "day", "word", "request_id", "root_request_id", "device_id",
+                              "result_count", "ts", "product_id", "order_id", "quantity", "paid_amount"])
+    searches = rows.filter((F.col("event_kind") == SEARCH) & (F.col("request_id") == F.col("root_request_id")))
     keys = searches.select("request_id", "day", "word").distinct()
-    follow = with_word(events, [*CLICKS, ORDER]).join(keys, ["request_id", "day", "word"], "left_semi")
+    follow = (rows.filter(F.col("event_kind").isin(*CLICKS, ORDER))
+              .join(keys, ["request_id", "day", "word"], "left_semi"))
     clicks = follow.filter(F.col("event_kind").isin(*CLICKS))
     orders = follow.filter((F.col("event_kind") == ORDER) & (F.col("order_id") >= 0))
     s = searches.groupBy("day", "word").agg(
