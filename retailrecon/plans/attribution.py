@@ -285,33 +285,30 @@ CHANNEL_FUNNEL_SQL = (
 
 # ------------------------------------------------------------------- tracking ids
 
-def channel_of_tracking_id(df: DataFrame, channels: DataFrame, tid: str = "tracking_id",
+def channel_of_tracking_id(df: DataFrame, channels: DataFrame, keys: list[str], tid: str = "tracking_id",
                            prefix: str = "") -> DataFrame:
-    """``df`` with the channel levels of its tracking id, named ``prefix + channelN``: the
-    rule equal to the id (case-insensitive), else the rule equal to its longest dash-token
-    prefix of two tokens or more; among rules with the same key the lowest priority wins.
-    Ids that match no rule keep null levels.
-
-    The rule table has a fixed size: it is reduced to one rule per key and turned into
-    a map expression once, so the lookup is a projection of ``df`` (no join, no
-    shuffle, and ``df`` is computed once however it was built).
+    """``df`` (one row per ``keys``) with the channel levels of its tracking id, named
+    ``prefix + channelN``: the rule equal to the id (case-insensitive), else the rule
+    equal to its longest dash-token prefix of two tokens or more; among rules with one
+    key the lowest priority wins.  Ids that match no rule keep null levels.
+
+    Each row is exploded into its few candidate keys, most specific first, which meet
+    the rule table in a broadcast hash join (the table has a fixed size), and the rows
+    are folded back per key taking the best candidate.  The copies of a row sit in
+    one partition, so the map-side partial aggregation folds them before the shuffle,
+    and ``df`` is computed once.
     """
-    rules = (channels.groupBy(F.lower("match_key").alias("key"))
-             .agg(F.min(F.struct("priority", *CHANNELS)).alias("r")).collect())
-    if not rules:
-        return df.select("*", *[F.lit(None).cast("string").alias(prefix + c) for c in CHANNELS])
-    entries = []
-    for row in rules:
-        entries += [F.lit(row["key"]),
-                    F.struct(*[F.lit(row["r"][c]).cast("string").alias(c) for c in CHANNELS])]
-    lookup = F.create_map(*entries)
+    rules = F.broadcast(channels.filter(F.col("match_key").isNotNull())
+                        .groupBy(F.lower("match_key").alias("_key"))
+                        .agg(F.min(F.struct("priority", *CHANNELS)).alias("_r")))
+    others = [c for c in df.columns if c not in keys]
     low = F.lower(F.col(tid))
-    tokens = F.split(low, "-")
-    n = F.size(tokens)
-    prefixes = F.when(n > 2, F.transform(F.sequence(n - 1, F.lit(2), F.lit(-1)),
-                                         lambda k: F.array_join(F.slice(tokens, 1, k), "-")))
-    # Candidates from the most to the least specific; the first that names a rule wins.
-    candidates = F.concat(F.array(low), F.coalesce(prefixes, F.array().cast("array<string>")))
-    hits = F.filter(F.transform(candidates, lambda c: F.try_element_at(lookup, c)), lambda r: r.isNotNull())
-    best = F.try_element_at(hits, F.lit(1))
-    return df.select("*", *[best[c].alias(prefix + c) for c in CHANNELS])
+    with_low = df.withColumn("_tid", low)
+    candidates = F.concat(F.array("_tid"), F.coalesce(_token_prefixes("_tid"), F.array().cast("array<string>")))
+    exploded = with_low.select("*", F.posexplode_outer(F.when(F.col("_tid").isNotNull(), candidates))
+                               .alias("_rank", "_cand"))
+    joined = exploded.join(rules, F.col("_cand") == F.col("_key"), "left")
+    folded = joined.groupBy(*keys).agg(
+        *[F.first(c).alias(c) for c in others],
+        F.min_by("_r", F.when(F.col("_r").isNotNull(), F.col("_rank"))).alias("_best"))
+    return folded.select(*df.columns, *[F.col(f"_best.{c}").alias(prefix + c) for c in CHANNELS])
