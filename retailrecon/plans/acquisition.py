@@ -67,11 +67,14 @@ def top_ad_feed(ad_feeds: DataFrame, start=None, end=None) -> DataFrame:
 def _stage_outcome(lines: DataFrame, stage_rows, name: str, amounts: dict, start, end) -> DataFrame:
     """Per device and day: amounts of the stage and whether a customer bought at that stage
     for the first time that day."""
-    rows = _in_span(lines, start, end).filter(stage_rows & (platform_bucket() == "app") & _known_device())
+    # Replayed duplicate rows are dropped after the filters, on the slice summed only.
+    rows = distinct_rows(_in_span(lines, start, end)
+                         .filter(stage_rows & (platform_bucket() == "app") & _known_device()))
     # One row per device, day and customer first; this map-side combine shrinks a
     # hot customer to a handful of rows before the join below.
     per_customer = rows.groupBy(*KEYS, "customer_id").agg(
         *[F.sum(src).alias(out) for out, src in amounts.items()])
+    # A first day is a minimum, which repeated rows cannot change: no deduplication.
     history = lines.filter(stage_rows)
     if end is not None:
         history = history.filter(F.col("day") <= F.lit(end).cast("date"))
@@ -85,10 +88,9 @@ def _stage_outcome(lines: DataFrame, stage_rows, name: str, amounts: dict, start
 
 def order_outcomes(lines: DataFrame, start=None, end=None) -> DataFrame:
     """Created and shipped app-order outcomes per device and day (shipped counts returns)."""
-    clean = distinct_rows(lines)
-    created = _stage_outcome(clean, stage_is("created") & not_return(), "created",
+    created = _stage_outcome(lines, stage_is("created") & not_return(), "created",
                              {"created_amount": "sale_amount"}, start, end)
-    shipped = _stage_outcome(clean, stage_is("shipped"), "shipped",
+    shipped = _stage_outcome(lines, stage_is("shipped"), "shipped",
                              {"shipped_amount": "sale_amount", "shipped_net_sales": "net_sales"}, start, end)
     return created.join(shipped, KEYS, "full")
 
