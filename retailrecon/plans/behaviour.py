@@ -51,11 +51,13 @@ def campaign_followup_views(views: DataFrame, sends: DataFrame, reach_type: int
     sends and many views never pairs them row by row.
     """
     known = views.filter(F.col("customer_id").isNotNull() & (F.col("customer_id") > 0))
-    total = known.groupBy("customer_id", F.col("day").alias("view_day")).agg(F.count("*").alias("views"))
-    by_product = (known.groupBy("customer_id", F.col("day").alias("view_day"), "product_id")
-                  .agg(F.count("*").alias("product_views")))
-    by_supplier = (known.groupBy("customer_id", F.col("day").alias("view_day"), "supplier_id")
-                   .agg(F.count("*").alias("supplier_views")))
+    # One aggregation of the views; the three counts below are rolled up from it, so
+    # the view log is read once (the three branches share its exchange).
+    per = (known.groupBy("customer_id", F.col("day").alias("view_day"), "product_id", "supplier_id")
+           .agg(F.count("*").alias("n")))
+    total = per.groupBy("customer_id", "view_day").agg(F.sum("n").alias("views"))
+    by_product = per.groupBy("customer_id", "view_day", "product_id").agg(F.sum("n").alias("product_views"))
+    by_supplier = per.groupBy("customer_id", "view_day", "supplier_id").agg(F.sum("n").alias("supplier_views"))
     s = (sends.filter(F.col("reach_type") == reach_type)
          .select(F.col("day").alias("send_day"), F.date_add("day", 1).alias("view_day"), "customer_id", "task_id",
                  "shop_id", "supplier_id", "product_id").distinct())
