@@ -70,3 +70,19 @@ def test_touch_outside_window_is_organic(spark):
     assert [r.channel1 for r in got] == ["new"]
     got = a.attribute_paid_orders(lines, touches.filter("channel1 = 'old'")).collect()
     assert [r.channel1 for r in got] == ["organic"]
+
+
+def test_tracking_id_rule_order(spark):
+    from retailrecon.plans.attribution import channel_of_tracking_id
+    channels = spark.createDataFrame([
+        ("p-1-2-3", 5, "exact"), ("p-1-2", 1, "prefix3"), ("p-1", 1, "prefix2"),
+        ("P-9-9", 4, "late"), ("p-9-9", 2, "early"),          # one key twice: lowest priority wins
+    ], "match_key string, priority int, channel1 string").selectExpr(
+        "match_key", "priority", "channel1", "false AS is_referral",
+        *[f"CAST(NULL AS STRING) AS channel{i}" for i in range(2, 6)])
+    df = spark.createDataFrame([
+        (1, "P-1-2-3"), (2, "p-1-2-3-4"), (3, "p-1-7"), (4, "p-9-9-1"), (5, None), (6, "q-1-2"), (7, "p-1"),
+    ], "id int, tracking_id string")
+    got = {r.id: r.channel1 for r in channel_of_tracking_id(df, channels, ["id"]).collect()}
+    # An exact id beats any prefix; prefixes need two tokens and fewer than all of them.
+    assert got == {1: "exact", 2: "exact", 3: "prefix2", 4: "early", 5: None, 6: None, 7: "prefix2"}
