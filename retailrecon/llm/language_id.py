@@ -7,7 +7,7 @@ per character, estimates the cross entropy, and the language with the least wins
 
 Longest matches come from a suffix automaton of the reference text.  Its
 transitions are laid out as a table in which a missing one leads where the same
-letter leads from the start, marked as the end of a phrase, so many texts are
+letter leads from the start, marked as the start of a phrase, so many texts are
 parsed side by side with one table look-up per letter and language.
 """
 
@@ -69,18 +69,20 @@ class PhraseParser:
         self.symbol = np.array([len(letters) + 1 if chr(i).isalpha() else 0 for i in range(0x110000)], np.uint16)
         for i, c in enumerate(letters, 1):
             self.symbol[ord(c)] = i
-        self.width, self.tables, self.bits = len(letters) + 2, [], []
+        self.width, self.tables, self.begin, self.bits = len(letters) + 2, [], [], []
         for _, text in references:
             steps = suffix_automaton(self.symbols([text])[0].tolist())
-            # An entry is twice the offset of the next state's row, and 1 more where a phrase ends.
-            start = np.ones(self.width, np.int32)
+            # An entry is twice the offset of the next state's row, and 1 more where a phrase begins.
+            # A letter that the reference lacks is a phrase by itself and leads to the last row.
+            start = np.full(self.width, len(steps) * self.width * 2 + 1, np.int32)
             for c, to in steps[0].items():
                 start[c] = to * self.width * 2 + 1
-            table = np.tile(start, (len(steps), 1))
+            table = np.tile(start, (len(steps) + 1, 1))
             for row, step in zip(table, steps):
                 for c, to in step.items():
                     row[c] = to * self.width * 2
             self.tables.append(table.ravel())
+            self.begin.append(len(steps) * self.width)
             self.bits.append(math.log2(len(steps) + 2))
 
     def symbols(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
@@ -104,8 +106,8 @@ class PhraseParser:
         order = np.argsort(-length, kind="stable")
         text, first, length = text[order], first[order], length[order]
         running = np.searchsorted(-length, -np.arange(length.max(initial=0)), "left")
-        state = np.zeros((len(self.tables), len(text)), np.int32)
-        phrases = np.ones_like(state)
+        state = np.repeat(np.array(self.begin, np.int32)[:, None], len(text), axis=1)
+        phrases = np.zeros_like(state)
         for t, n in enumerate(running.tolist()):
             read = symbols[first[:n] + t]
             for k, table in enumerate(self.tables):
