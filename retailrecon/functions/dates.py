@@ -90,7 +90,8 @@ def comparison_periods(anchor, grain: str, as_of=None) -> dict[str, tuple[dt.dat
     day: the anchor, the prior day, a week back and the same day last year.
     week: start of week to ``min(end, as_of)`` and the same span a week back.
     month: month to date, the prior month's first n days, last year's.
-    quarter: quarter to date, the prior quarter and last year's, n days each.
+    quarter: quarter to date, the prior quarter up to the day three months before
+    the end, and last year's first n days.
     """
     a = as_date(anchor)
     as_of = as_date(as_of) if as_of is not None else a
@@ -108,7 +109,8 @@ def comparison_periods(anchor, grain: str, as_of=None) -> dict[str, tuple[dt.dat
     months = 1 if grain == "month" else 3
     for role, shift in (("prev", -months), ("year", -12)):
         b_start = add_months(start, shift)
-        b_end = min(b_start + dt.timedelta(days=n), period_end(b_start, grain))
+        b_end = (add_months(end, shift) if (grain, role) == ("quarter", "prev")
+                 else min(b_start + dt.timedelta(days=n), period_end(b_start, grain)))
         out[role] = (b_start, b_end)
     return out
 

@@ -56,13 +56,18 @@ def diff_exact(expected: DataFrame, actual: DataFrame, keys: list[str], fields:
     return differing.unionByName(missing)
 
 
+def _apart(a, b, tolerance: float):
+    """Whether two numbers differ by more than the tolerance; NaN equals only NaN."""
+    return F.when(F.isnan(a) | F.isnan(b), F.isnan(a) != F.isnan(b)).otherwise(F.abs(a - b) > F.lit(tolerance))
+
+
 def diff_tolerant(expected: DataFrame, actual: DataFrame, keys: list[str], value: str,
                   tolerance: float = 0.5) -> DataFrame:
     """Two-sided comparison of one value column with an absolute tolerance.
 
     Numbers differ when ``|expected - actual|`` is above the tolerance (a gap
-    equal to it matches); a value against null is a type mismatch; two nulls
-    match.  Only differing keys are returned.
+    equal to it matches); a value against null is a type mismatch; two nulls match,
+    and so do two NaN values.  Only differing keys are returned.
     """
     j = _keyed_join(expected.select(*keys, value), actual.select(*keys, value), keys, "full")
     e, a = F.col(f"_e_{value}"), F.col(f"_a_{value}")
@@ -70,7 +75,7 @@ def diff_tolerant(expected: DataFrame, actual: DataFrame, keys: list[str], value
               .when(F.col("_e_present").isNull(), F.lit("missing_in_expected"))
               .when(e.isNull() & a.isNull(), F.lit(None))
               .when(e.isNull() | a.isNull(), F.lit("type_mismatch"))
-              .when(F.abs(e - a) > F.lit(tolerance), F.lit("mismatch")))
+              .when(_apart(e, a, tolerance), F.lit("mismatch")))
     return (j.select(*keys, status.alias("status"), e.alias("expected"), a.alias("actual"))
             .filter(F.col("status").isNotNull()))
 
@@ -119,7 +124,7 @@ def diff_nested(expected: DataFrame, actual: DataFrame, keys: list[str], toleran
     def cell(c):
         ev, av = F.col(f"`_e_{c}`"), F.col(f"`_a_{c}`")
         if c in numeric:
-            differs = (ev.isNull() != av.isNull()) | (F.abs(ev - av) > F.lit(tolerance))
+            differs = (ev.isNull() != av.isNull()) | _apart(ev, av, tolerance)
         else:
             differs = ~ev.eqNullSafe(av)
         kind = F.when(ev.isNull() != av.isNull(), F.lit("type_mismatch")).otherwise(F.lit("mismatch"))

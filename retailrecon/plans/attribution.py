@@ -152,9 +152,10 @@ def channel_funnel(visits: DataFrame, channels: DataFrame, lines: DataFrame, tou
     and conversion (buyers / visitors)."""
     v = attribute_visits_detail(visits, channels)
     known = F.col("visitor_id").isNotNull() & (F.trim("visitor_id") != "")
-    traffic = (v.filter(known).groupBy("day", "channel1")
-               .agg(F.countDistinct("visitor_id").alias("uv"),
-                    F.countDistinct(F.when(F.col("is_first"), F.col("visitor_id"))).alias("first_uv")))
+    # A channel with only blank visitors keeps its row, with no visitors.
+    traffic = (v.groupBy("day", "channel1")
+               .agg(F.countDistinct(F.when(known, F.col("visitor_id"))).alias("uv"),
+                    F.countDistinct(F.when(known & F.col("is_first"), F.col("visitor_id"))).alias("first_uv")))
     paid = (attribute_paid_orders(lines, touches).groupBy("day", "channel1")
             .agg(F.countDistinct("customer_id").alias("buyers"), F.sum("cash_paid").alias("cash_paid")))
     out = traffic.join(paid, ["day", "channel1"], "full").select(
@@ -272,8 +273,8 @@ ATTRIBUTE_SHIPPED_ORDERS_SQL = _touch_sql(
 
 CHANNEL_FUNNEL_SQL = (
     f"WITH {_VISITS_CTE}, ap AS ({ATTRIBUTE_PAID_ORDERS_SQL}), "
-    f"tr AS (SELECT day, channel1, count(DISTINCT visitor_id) AS uv, "
-    f"count(DISTINCT visitor_id) FILTER (WHERE is_first) AS first_uv FROM av WHERE trim(visitor_id) <> '' "
+    f"tr AS (SELECT day, channel1, count(DISTINCT visitor_id) FILTER (WHERE trim(visitor_id) <> '') AS uv, "
+    f"count(DISTINCT visitor_id) FILTER (WHERE is_first AND trim(visitor_id) <> '') AS first_uv FROM av "
     f"GROUP BY 1, 2), "
     f"py AS (SELECT day, channel1, count(DISTINCT customer_id) AS buyers, sum(cash_paid) AS cash_paid FROM ap "
     f"GROUP BY 1, 2) "

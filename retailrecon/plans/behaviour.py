@@ -80,3 +80,8 @@ def wishlist_detail(wishes: DataFrame, products: DataFrame) -> DataFrame:
     return (counts.join(attrs, "product_id", "left")
             .select("day", "customer_id", "product_id", "shop_id", "brand", "category_path", "supplier_id",
                     "wishes"))
+
+
+def wishlist_detail_job(spark, data_dir):
+    """Wish-list counts over the whole table; rows logged twice count once."""
+    return wishlist_detail(read_table(spark, data_dir, "wishes").dropDuplicates(), read_table(spark, data_dir, "products"))

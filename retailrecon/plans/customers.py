@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from ..functions.codes import category_ancestor
 from ..functions.dates import add_months, as_date, day_between
+from ..operators.relational import resolve_identity
 from ..tables import distinct_rows, read_table
 from .common import not_return, sales_of, stage_is
 
@@ -101,8 +102,8 @@ def customer_book_totals(lines: DataFrame, day=DEFAULT_DAY, links: DataFrame | N
                          root: str = BOOK_ROOT) -> DataFrame:
     """Lifetime and year-to-date paid book units per main account, less cancelled parcels.
 
-    ``links`` maps a customer to its main account (one hop); without it every
-    customer is its own main account.
+    ``links`` maps customers to their main accounts; without it every customer is its
+    own main account.
     """
     d = as_date(day)
     year_start = dt.date(d.year, 1, 1)
@@ -110,8 +111,7 @@ def customer_book_totals(lines: DataFrame, day=DEFAULT_DAY, links: DataFrame | N
     cancelled = lines.filter(stage_is("cancelled") & (F.col("day") <= F.lit(d))).select("parcel_id")
     rows = distinct_rows(paid).join(cancelled, "parcel_id", "left_anti")
     if links is not None:
-        rows = (rows.join(links.select("customer_id", "main_customer_id"), "customer_id", "left")
-                .withColumn("customer_id", F.coalesce("main_customer_id", "customer_id")))
+        rows = resolve_identity(rows, links)
     return rows.groupBy(F.col("customer_id").alias("main_customer_id")).agg(
         F.sum("quantity").alias("lifetime_units"),
         F.coalesce(F.sum(F.when(F.col("day") >= F.lit(year_start), F.col("quantity"))), F.lit(0))
@@ -204,7 +204,7 @@ def customer_reading_profile_job(spark, data_dir, day=DEFAULT_DAY):
 
 
 def customer_book_totals_job(spark, data_dir, day=DEFAULT_DAY):
-    return customer_book_totals(_lines(spark, data_dir), day)
+    return customer_book_totals(_lines(spark, data_dir), day, read_table(spark, data_dir, "account_links"))
 
 
 def pivot_top_categories_job(spark, data_dir):

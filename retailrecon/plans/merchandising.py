@@ -306,14 +306,11 @@ def division_category_map(links: DataFrame, divisions: DataFrame, categories: Da
     with the category's current name and the division's reporting bucket.
 
     ``links``: division_id, category_path, expiration_date (``NEVER_EXPIRES`` for
-    open links; with ``day`` given, any link expiring after it counts).
+    open links); a link that expires after ``day`` (today if not given) counts.
     ``divisions``: division_id, division_name, is_enabled.  ``categories``: the
     rename history.  Repeated links and division rows collapse to one.
     """
-    if day is None:
-        live = F.col("expiration_date") == F.lit(as_date(NEVER_EXPIRES))
-    else:
-        live = F.col("expiration_date") > F.lit(as_date(day))
+    live = F.col("expiration_date") > (F.current_date() if day is None else F.lit(as_date(day)))
     upper = F.split("category_path", r"\.")[2] == "00"
     enabled = (divisions.filter(F.col("is_enabled")).groupBy("division_id")
                .agg(F.min("division_name").alias("division_name")))

@@ -24,50 +24,66 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 _SPACES = re.compile(r"\s+")
 
 
+# Elements without content; a slash on any other element's tag means nothing.
+_VOID = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "meta", "param", "source", "track", "wbr"}
+
+
 class _PageScanner(HTMLParser):
     """Collects the text of the first ``article`` and the links of the first ``nav``.
 
-    Nesting is tracked per element name, so an unclosed element extends to the
-    end of the document, as a browser would read it.
+    Open elements are kept on a stack, as a browser does: an end tag closes all
+    elements inside its own, an end tag without an open element is ignored, and
+    what is never closed extends to the end of the document.
     """
 
     def __init__(self):
         super().__init__(convert_charrefs=True)
-        self.article_depth = 0
-        self.article_done = False
-        self.article_seen = False
+        self.open = []
+        self.first = {}  # place on the stack of the first article and nav; None once closed
         self.text = []
-        self.nav_depth = 0
-        self.nav_done = False
         self.links = []
 
+    def _inside(self, tag):
+        return self.first.get(tag) is not None
+
     def handle_starttag(self, tag, attrs):
-        if tag == "article" and not self.article_done:
-            self.article_depth += 1
-            self.article_seen = True
-        elif tag == "nav" and not self.nav_done:
-            self.nav_depth += 1
-        elif tag == "a" and self.nav_depth > 0:
+        if tag == "a" and self._inside("nav"):
             self.links.append(dict(attrs).get("href"))
+        if tag in _VOID:
+            return
+        if tag in ("article", "nav"):
+            self.first.setdefault(tag, len(self.open))
+        self.open.append(tag)
 
     def handle_startendtag(self, tag, attrs):
-        if tag == "a" and self.nav_depth > 0:
-            self.links.append(dict(attrs).get("href"))
+        self.handle_starttag(tag, attrs)
 
     def handle_endtag(self, tag):
-        if tag == "article" and self.article_depth > 0:
-            self.article_depth -= 1
-            if self.article_depth == 0:
-                self.article_done = True
-        elif tag == "nav" and self.nav_depth > 0:
-            self.nav_depth -= 1
-            if self.nav_depth == 0:
-                self.nav_done = True
+        if tag not in self.open:
+            return
+        while self.open.pop() != tag:
+            pass
+        for name, place in self.first.items():
+            if place is not None and place >= len(self.open):
+                self.first[name] = None
 
     def handle_data(self, data):
-        if self.article_depth > 0:
+        if self._inside("article"):
             self.text.append(data)
 
+    def parse_marked_section(self, i, report=1):
+        """``<![`` begins a comment that ends at the next ``>``."""
+        end = self.rawdata.find(">", i)
+        return end + 1 if end >= 0 else -1
+
+
+def _resolve(url, href):
+    """``href`` against the directory of ``url``; as written if either is malformed."""
+    try:
+        return urljoin(urljoin(url or "", "."), href)
+    except ValueError:
+        return href
+
 
 def parse_page(url, html):
     """``(body_text, next_link)`` of one page."""
@@ -77,11 +93,11 @@ def parse_page(url, html):
     scanner.feed(html)
     scanner.close()
     body = None
-    if scanner.article_seen:
+    if "article" in scanner.first:
         body = _SPACES.sub(" ", "".join(scanner.text).replace("\xa0", "")).strip()
     link = None
     if scanner.links and scanner.links[-1] is not None:
-        link = urljoin(url or "", scanner.links[-1])
+        link = _resolve(url, scanner.links[-1])
     return body, link
 
 
@@ -95,7 +111,7 @@ def _parse_batches(batches):
 
 def extract_page_content(pages: DataFrame) -> DataFrame:
     """Per page: text of the first ``article`` (non-breaking spaces removed, white space
-    collapsed) and the last link of the first ``nav`` resolved against the page URL."""
+    collapsed) and the last link of the first ``nav`` resolved against the directory of the page URL."""
     return pages.select("page_id", "url", "html").mapInPandas(
         _parse_batches, "page_id bigint, body_text string, next_link string")
 

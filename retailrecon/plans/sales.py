@@ -17,6 +17,7 @@ from ..functions.codes import division_bucket, platform_bucket, DIVISION_MEMBERS
 from ..functions.dates import (as_date, comparison_days, date_spine, day_between, day_in,
                                month_bounds)
 from ..functions.numbers import money, ratio_decimal, safe_ratio
+from ..operators.relational import upper_median
 from ..operators.compare import compare_days
 from ..session import work_path
 from ..tables import distinct_rows, read_table
@@ -140,7 +141,7 @@ def order_frequency_stats(lines: DataFrame, month: str = "2025-06") -> DataFrame
         F.max("n").alias("max_orders"),
         F.min("n").alias("min_orders"),
         ratio_decimal(F.sum("n"), F.count("*"), 2).cast("double").alias("mean_orders"),
-        F.expr("percentile_disc(0.5) WITHIN GROUP (ORDER BY n DESC)").cast("bigint").alias("median_orders"),
+        upper_median("n").cast("bigint").alias("median_orders"),
     ).filter(F.col("customers") > 0)
 
 
@@ -548,3 +549,44 @@ def sales_drill_job(spark, data_dir, stage="paid", day=DEFAULT_DAY, view="catego
     from ..operators.relational import category_groups_by_top_level
     groups = category_groups_by_top_level(read_table(spark, data_dir, "categories"))
     return sales_drill(_lines(spark, data_dir), stage, day, view, grain, groups)
+
+
+def new_customer_sales(lines: DataFrame) -> DataFrame:
+    """Buyers and sales of first-time and all customers per stage and period, for days, weeks
+    (from Monday), months and quarters.
+
+    A customer is new to a stage in the period that holds the earliest day in that
+    stage.  Rows are reduced to one per stage, customer and day first, so a very large
+    account is no larger than the calendar.
+    """
+    days = (distinct_rows(lines.filter(F.col("stage").isin("created", "paid", "shipped") & ~F.col("is_return")))
+            .groupBy("stage", "customer_id", "day").agg(F.sum("sale_amount").alias("amount")))
+    firsts = (lines.filter(F.col("stage").isin("created", "paid", "shipped") & ~F.col("is_return"))
+              .groupBy("stage", "customer_id").agg(F.min("day").alias("first_day")))
+
+    def start(grain: str, day: str):
+        return F.trunc(day, grain) if grain != "day" else F.col(day)
+
+    periods = F.array(*[F.struct(F.lit(g).alias("grain"), start(g, "day").alias("period_start"),
+                                 (start(g, "day") == start(g, "first_day")).alias("is_new")) for g in ("day", "week", "month", "quarter")])
+    per_customer = (days.join(firsts, ["stage", "customer_id"]).select("stage", "customer_id", "amount", F.inline(periods))
+                    .groupBy("stage", "grain", "period_start", "customer_id", "is_new").agg(F.sum("amount").alias("amount")))
+    return per_customer.groupBy("stage", "grain", "period_start").agg(
+        F.count("*").alias("buyers"), F.count_if("is_new").alias("new_buyers"), money(F.sum("amount")).alias("amount"),
+        money(F.coalesce(F.sum(F.when(F.col("is_new"), F.col("amount"))), F.lit(0))).alias("new_amount"))
+
+
+def new_customer_sales_job(spark, data_dir):
+    return new_customer_sales(read_table(spark, data_dir, "order_lines"))
+
+
+NEW_CUSTOMER_SALES_SQL = """
+WITH f AS (SELECT DISTINCT * FROM order_lines WHERE stage IN ('created', 'paid', 'shipped') AND NOT is_return),
+     d AS (SELECT *, min(day) OVER (PARTITION BY stage, customer_id) AS first_day FROM f),
+     g AS (SELECT stage, grain, CAST(date_trunc(grain, day) AS DATE) AS period_start, customer_id, sale_amount,
+                  date_trunc(grain, day) = date_trunc(grain, first_day) AS is_new
+           FROM d, (VALUES ('day'), ('week'), ('month'), ('quarter')) AS t(grain))
+SELECT stage, grain, period_start, count(DISTINCT customer_id) AS buyers,
+       count(DISTINCT customer_id) FILTER (WHERE is_new) AS new_buyers, sum(sale_amount) AS amount,
+       coalesce(sum(sale_amount) FILTER (WHERE is_new), 0) AS new_amount
+FROM g GROUP BY ALL"""

@@ -17,8 +17,10 @@ from pyspark.sql import functions as F
 from ..functions.dates import as_date, comparison_days, day_between, day_in
 from ..functions.numbers import money, ratio_decimal, safe_ratio
 from ..functions.text import normalize_word
+from ..operators.relational import upper_median
 from ..operators.compare import compare_days
 from ..session import shared_dir, work_path
+from ..operators.sampling import with_positions
 from ..tables import read_table
 
 SEARCH = 4311
@@ -98,7 +100,7 @@ def search_depth(events: DataFrame) -> DataFrame:
                 .cast("bigint") + 1)
 
     def upper_median_plus_one(c):
-        return F.expr(f"percentile_disc(0.5) WITHIN GROUP (ORDER BY {c} DESC)").cast("bigint") + 1
+        return upper_median(c).cast("bigint") + 1
 
     return per_request.groupBy("day", "word").agg(
         mean_plus_one("e").alias("mean_exposed"), upper_median_plus_one("e").alias("median_exposed"),
@@ -108,30 +110,31 @@ def search_depth(events: DataFrame) -> DataFrame:
 def search_kpi_daily(events: DataFrame, day=DEFAULT_DAY) -> DataFrame:
     """Searches, visitors, clicks, buyers and amount per app, search type and word on a day.
 
-    A request takes app, search type and word from its first search row of the
-    day; clicks and orders are tied to it by request id alone, and events of
-    requests without a search row that day are left out.
+    A request takes app and search type from its first search row of the day.
+    Clicks and orders are tied to it by request id and count under their own word;
+    events of requests without a search row that day are left out.
     """
     d = as_date(day)
     on_day = events.filter(F.col("day") == F.lit(d))
     searches = with_word(on_day, [SEARCH])
-    requests = (searches.filter(F.col("request_id").isNotNull())
+    requests = (on_day.filter((F.col("event_kind") == SEARCH) & F.col("request_id").isNotNull())
                 .groupBy("request_id")
-                .agg(F.min_by(F.struct("app_id", "search_type", "word"), F.struct("ts", "device_id"))
+                .agg(F.min_by(F.struct("app_id", "search_type"), F.struct("ts", "device_id", "app_id", "search_type"))
                      .alias("r"))
-                .select("request_id", "r.app_id", "r.search_type", "r.word"))
+                .select("request_id", "r.app_id", "r.search_type"))
     keys = ["app_id", "search_type", "word"]
     s = searches.groupBy(*keys).agg(F.count("*").alias("searches"), F.countDistinct("device_id").alias("uv"))
-    follow = (on_day.filter(F.col("event_kind").isin(*CLICKS, ORDER))
-              .select("request_id", "event_kind", "customer_id", "paid_amount", "order_id")
+    follow = (with_word(on_day, [*CLICKS, ORDER])
+              .select("request_id", "word", "event_kind", "customer_id", "paid_amount", "order_id")
               .join(requests, "request_id", "inner"))
     is_order = (F.col("event_kind") == ORDER) & (F.col("order_id") >= 0)
     f = follow.groupBy(*keys).agg(
         F.count_if(F.col("event_kind").isin(*CLICKS)).alias("clicks"),
         F.countDistinct(F.when(is_order, F.col("customer_id"))).alias("buyers"),
         F.sum(F.when(is_order, F.col("paid_amount"))).alias("amount"))
-    return (s.join(f, keys, "left")
-            .select(F.lit(d).alias("day"), *keys, "searches", "uv",
+    return (s.join(f, keys, "full")
+            .select(F.lit(d).alias("day"), *keys, F.coalesce("searches", F.lit(0)).alias("searches"),
+                    F.coalesce("uv", F.lit(0)).alias("uv"),
                     F.coalesce("clicks", F.lit(0)).alias("clicks"),
                     F.coalesce("buyers", F.lit(0)).alias("buyers"),
                     money(F.coalesce("amount", F.lit(0))).alias("amount")))
@@ -310,19 +313,21 @@ def search_kpi_daily_sql(day=DEFAULT_DAY) -> str:
     s = _NORM.format(kinds=SEARCH)
     return (
         f"WITH s AS (SELECT * FROM {s} WHERE day = {d} AND nw IS NOT NULL), "
-        f"r AS (SELECT request_id, arg_min({{'a': app_id, 't': search_type, 'w': nw}}, {{'ts': ts, 'd': device_id}}) "
-        f"AS m FROM s WHERE request_id IS NOT NULL GROUP BY 1), "
+        f"r AS (SELECT request_id, arg_min({{'a': app_id, 't': search_type}}, "
+        f"{{'ts': ts, 'd': device_id, 'a': app_id, 't': search_type}}) AS m FROM search_events "
+        f"WHERE day = {d} AND event_kind = {SEARCH} AND request_id IS NOT NULL GROUP BY 1), "
         f"a AS (SELECT app_id, search_type, nw AS word, count(*) AS searches, count(DISTINCT device_id) AS uv "
         f"FROM s GROUP BY 1, 2, 3), "
-        f"f AS (SELECT r.m.a AS app_id, r.m.t AS search_type, r.m.w AS word, "
+        f"f AS (SELECT r.m.a AS app_id, r.m.t AS search_type, e.nw AS word, "
         f"count(*) FILTER (WHERE e.event_kind IN (4201, 4031)) AS clicks, "
         f"count(DISTINCT e.customer_id) FILTER (WHERE e.event_kind = 4400 AND e.order_id >= 0) AS buyers, "
         f"sum(e.paid_amount) FILTER (WHERE e.event_kind = 4400 AND e.order_id >= 0) AS amount "
-        f"FROM search_events e JOIN r USING (request_id) WHERE e.day = {d} "
-        f"AND e.event_kind IN (4201, 4031, 4400) GROUP BY 1, 2, 3) "
-        f"SELECT {d} AS day, a.app_id, a.search_type, a.word, searches, uv, coalesce(clicks, 0) AS clicks, "
-        f"coalesce(buyers, 0) AS buyers, coalesce(amount, 0) AS amount FROM a LEFT JOIN f "
-        f"ON f.app_id = a.app_id AND f.search_type = a.search_type AND f.word = a.word")
+        f"FROM {_NORM.format(kinds='4201, 4031, 4400')} e JOIN r USING (request_id) WHERE e.day = {d} "
+        f"AND e.nw IS NOT NULL GROUP BY 1, 2, 3) "
+        f"SELECT {d} AS day, app_id, search_type, word, coalesce(searches, 0) AS searches, "
+        f"coalesce(uv, 0) AS uv, coalesce(clicks, 0) AS clicks, "
+        f"coalesce(buyers, 0) AS buyers, coalesce(amount, 0) AS amount FROM a FULL JOIN f "
+        f"USING (app_id, search_type, word)")
 
 
 def search_board_sql(day=DEFAULT_DAY, hour: int = 20) -> str:
@@ -425,3 +430,29 @@ def reco_product_kpis(events: DataFrame, start=None, end=None) -> DataFrame:
 
 def reco_product_kpis_job(spark, data_dir):
     return reco_product_kpis(read_table(spark, data_dir, "search_events"))
+
+
+# -------------------------------------------------------------------------- next words
+
+def search_next_words(events: DataFrame) -> DataFrame:
+    """How often, and on how many devices, one search word directly follows another, per day and app.
+
+    Searches of one device, app and day are taken in order of time, then word; further
+    pages of a search do not count, and the same word again is no follow-up.  The
+    searches are numbered over the whole log and each is joined to the next number,
+    so a very busy device is spread over many tasks.
+    """
+    order = ["device_id", "app_id", "day", "ts", "word"]
+    rows = (with_word(events.withColumn("day", F.to_date("ts")), [SEARCH])
+            .filter((F.col("request_id") == F.col("root_request_id")) & F.col("device_id").isNotNull()).select(*order))
+    numbered = with_positions(rows, order)
+    following = numbered.select((F.col("position") - 1).alias("position"), F.col("device_id").alias("_device"),
+                                F.col("app_id").alias("_app"), F.col("day").alias("_day"), F.col("word").alias("next_word"))
+    same = (F.col("device_id") == F.col("_device")) & F.col("app_id").eqNullSafe(F.col("_app")) & (F.col("day") == F.col("_day"))
+    return (numbered.join(following, "position").filter(same & (F.col("word") != F.col("next_word")))
+            .groupBy("day", "app_id", "word", "next_word")
+            .agg(F.count("*").alias("times"), F.countDistinct("device_id").alias("devices")))
+
+
+def search_next_words_job(spark, data_dir):
+    return search_next_words(read_table(spark, data_dir, "search_events"))

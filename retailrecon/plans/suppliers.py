@@ -130,7 +130,7 @@ def supplier_stockout_ranking(stock: DataFrame, lines: DataFrame, month: str = "
                          F.col("units").cast("bigint").alias("units"), "rank")
 
 
-def supplier_operations(lines: DataFrame, stock: DataFrame, month: str = "2025-06") -> DataFrame:
+def supplier_operations(lines: DataFrame, stock: DataFrame, purchases: DataFrame, month: str = "2025-06") -> DataFrame:
     """Monthly supplier health from shipments and stock snapshots.
 
     Per supplier: list sales and cost of sales of shipped rows (returns
@@ -139,7 +139,7 @@ def supplier_operations(lines: DataFrame, stock: DataFrame, month: str = "2025-0
     stocked SKUs; margin = gross profit / net sales; closing SKUs with saleable
     stock and their cost on the last snapshot day; stock-out share = SKUs with no
     saleable stock in any warehouse on the last snapshot day / stocked SKUs.
-    Purchase-return ratios need a purchases table and are not part of it.
+    Purchase-return rate = value of goods sent back to the supplier / value bought.
     """
     start, end = month_bounds(month)
     days_in_month = (end - start).days + 1
@@ -164,7 +164,12 @@ def supplier_operations(lines: DataFrame, stock: DataFrame, month: str = "2025-0
         F.sum(F.when(F.col("day") == F.col("_first"), F.col("good_cost"))).alias("_first_cost"),
         F.sum(F.when(F.col("day") == F.col("_last"), F.col("good_cost"))).alias("_last_cost"),
         F.countDistinct("product_id").alias("stocked_skus"))
-    out = sales.join(stock_cost, "supplier_id", "full").join(closing, "supplier_id", "left")
+    value = F.col("quantity") * F.col("purchase_price")
+    bought = (purchases.filter(day_between("day", start, end) & F.col("supplier_id").isNotNull()).groupBy("supplier_id")
+              .agg(F.sum(F.when(~F.col("is_return"), value)).alias("purchases"),
+                   F.sum(F.when(F.col("is_return"), value)).alias("purchase_returns")))
+    out = (sales.join(stock_cost, "supplier_id", "full").join(bought, "supplier_id", "full")
+           .join(closing, "supplier_id", "left"))
     avg_cost = (F.coalesce("_first_cost", F.lit(0)) + F.coalesce("_last_cost", F.lit(0))) / 2
     return out.select(
         "supplier_id", money("list_sales").alias("list_sales"), money("cost_of_sales").alias("cost_of_sales"),
@@ -175,36 +180,53 @@ def supplier_operations(lines: DataFrame, stock: DataFrame, month: str = "2025-0
         safe_ratio("gross_profit", "net_sales", 4).alias("margin"),
         F.coalesce("closing_skus", F.lit(0)).alias("closing_skus"),
         money("closing_cost").alias("closing_cost"),
-        safe_ratio("_out_skus", "stocked_skus", 4).alias("stockout_share"))
+        safe_ratio("_out_skus", "stocked_skus", 4).alias("stockout_share"),
+        money(F.coalesce("purchases", F.lit(0))).alias("purchases"),
+        money(F.coalesce("purchase_returns", F.lit(0))).alias("purchase_returns"),
+        safe_ratio(F.coalesce("purchase_returns", F.lit(0)), "purchases", 4).alias("purchase_return_rate"))
 
 
-def supplier_traffic_funnel(visits: DataFrame, lines: DataFrame, day=DEFAULT_DAY, span: str = "month") -> DataFrame:
-    """Product-page views, visitors and paying customers per supplier at supplier,
-    channel and sub-channel level, with views per visitor and paying share of visitors.
+OWN_SITE = 1
 
-    Traffic and orders are reduced separately to one row per supplier, source
-    and visitor (or buyer) before they are stacked, so the distinct counts of
-    the three-level rollup run over compact rows.
+
+def supplier_traffic_funnel(visits: DataFrame, lines: DataFrame, wishes: DataFrame, carts: DataFrame,
+                            products: DataFrame, day=DEFAULT_DAY, span: str = "month") -> DataFrame:
+    """Product-page views, visitors, wish-list, cart and paying customers per supplier at
+    supplier, channel and sub-channel level, with views per visitor and each step's share
+    of the visitors.
+
+    Wishes and carts happen on the own site; their supplier is that of the product.
+    Every step is reduced to one row per supplier, source and person before the steps are
+    stacked, so the distinct counts of the three-level rollup run over compact rows.
     """
     start, end = span_bounds(day, span)
     views = (visits.filter(day_between("day", start, end) & F.col("supplier_id").isNotNull()
                            & (F.col("page_type") == "product"))
              .groupBy("supplier_id", "source", "device_id").agg(F.count("*").alias("pv"))
-             .select("supplier_id", "source", "pv", F.col("device_id").alias("visitor"),
-                     F.lit(None).cast("bigint").alias("buyer")))
+             .select("supplier_id", "source", "pv", F.col("device_id").alias("visitor")))
     buyers = (lines.filter(sales_of("paid") & day_between("day", start, end) & F.col("supplier_id").isNotNull())
-              .select("supplier_id", "source", F.lit(0).cast("bigint").alias("pv"),
-                      F.lit(None).cast("string").alias("visitor"), F.col("customer_id").alias("buyer"))
-              .distinct())
-    stacked = views.unionByName(buyers).withColumn("channel", sales_channel("source")) \
+              .select("supplier_id", "source", F.col("customer_id").alias("buyer")).distinct())
+    suppliers = products.filter(F.col("supplier_id").isNotNull()).select("product_id", "supplier_id")
+
+    def listed(entries: DataFrame, person: str) -> DataFrame:
+        return (entries.filter(day_between("day", start, end)).select("product_id", "customer_id").distinct()
+                .join(suppliers, "product_id")
+                .select("supplier_id", F.lit(OWN_SITE).alias("source"), F.col("customer_id").alias(person)).distinct())
+
+    stacked = views
+    for step in (listed(wishes, "wisher"), listed(carts, "carter"), buyers):
+        stacked = stacked.unionByName(step, allowMissingColumns=True)
+    stacked = stacked.withColumn("channel", sales_channel("source")) \
         .withColumn("sub_channel", F.col("source").cast("string"))
     rolled = (stacked.rollup("supplier_id", "channel", "sub_channel")
               .agg(F.sum("pv").alias("pv"), F.countDistinct("visitor").alias("uv"),
+                   F.countDistinct("wisher").alias("wishers"), F.countDistinct("carter").alias("carters"),
                    F.countDistinct("buyer").alias("buyers"), F.grouping_id().alias("_gid")))
     rolled = _with_levels(rolled.filter((F.col("_gid") != 7) & F.col("supplier_id").isNotNull()))
     return rolled.select("supplier_id", "channel", "sub_channel",
-                         F.col("pv").cast("bigint").alias("pv"), "uv", "buyers",
+                         F.coalesce("pv", F.lit(0)).cast("bigint").alias("pv"), "uv", "wishers", "carters", "buyers",
                          safe_ratio("pv", "uv", 2).alias("pv_per_uv"),
+                         safe_ratio("wishers", "uv", 4).alias("wisher_rate"), safe_ratio("carters", "uv", 4).alias("carter_rate"),
                          safe_ratio("buyers", "uv", 4).alias("buyer_rate"))
 
 
@@ -230,12 +252,12 @@ def supplier_stockout_ranking_job(spark, data_dir, month="2025-06"):
 
 def supplier_operations_job(spark, data_dir, month="2025-06"):
     return supplier_operations(read_table(spark, data_dir, "order_lines"),
-                               read_table(spark, data_dir, "stock"), month)
+                               read_table(spark, data_dir, "stock"), read_table(spark, data_dir, "purchases"), month)
 
 
 def supplier_traffic_funnel_job(spark, data_dir, day=DEFAULT_DAY, span="month"):
-    return supplier_traffic_funnel(read_table(spark, data_dir, "visits"),
-                                   read_table(spark, data_dir, "order_lines"), day, span)
+    tables = [read_table(spark, data_dir, t) for t in ("visits", "order_lines", "wishes", "carts", "products")]
+    return supplier_traffic_funnel(*tables, day, span)
 
 
 # --------------------------------------------------------------------- cross-check SQL

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -19,7 +20,7 @@ def rules():
         ("missing_order_id", F.col("order_id").isNull()),
         ("missing_quantity", F.col("quantity").isNull()),
         ("zero_quantity", F.col("quantity") == 0),
-        ("sign_mismatch", ~F.coalesce((F.col("quantity") < 0) == F.col("is_return"), F.lit(False))),
+        ("sign_mismatch", (F.col("quantity") < 0) != F.coalesce(F.col("is_return"), F.lit(False))),
         ("return_not_shipped", F.coalesce(F.col("is_return"), F.lit(False)) & (F.col("stage") != "shipped")),
     ]
 
@@ -31,25 +32,42 @@ def invalid_reason():
     return expr
 
 
+def existing_rows(raw: DataFrame, target: str) -> DataFrame | None:
+    """The rows that ``target`` already holds; None before the first load."""
+    try:
+        return raw.sparkSession.read.schema(raw.schema).parquet(target).select(*raw.columns)
+    except AnalysisException as missing:
+        if missing.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return None
+
+
 def ingest_order_lines(raw: DataFrame, target: str, quarantine: str) -> DataFrame:
     """Write valid, deduplicated lines to ``target`` (partitioned by stage and day) and
     invalid ones, with their reason, to ``quarantine`` (partitioned by day); return the
-    lines written.
+    partitions written.
 
-    Late-loaded rows go to the partition of their own ``day``.  Only the
-    (stage, day) partitions present in the input are replaced, each as a whole,
-    so rerunning on the same input, or after a stop, gives the same table.
+    Late-loaded rows join the rows that the partition of their own ``day`` already
+    holds.  Only the (stage, day) partitions present in the input are rewritten,
+    each as a whole, so rerunning on the same input, or after a stop, gives the
+    same table.
     """
     columns = raw.columns
     tagged = raw.withColumn("_reason", invalid_reason())
-    valid = tagged.filter(F.col("_reason").isNull()).drop("_reason").dropDuplicates()
+    valid = tagged.filter(F.col("_reason").isNull()).drop("_reason")
+    if (known := existing_rows(raw, target)) is not None:
+        touched = valid.select("stage", "day").distinct()
+        valid = valid.unionByName(known.join(F.broadcast(touched), ["stage", "day"], "left_semi"))
+    valid = valid.dropDuplicates()
     bad = tagged.filter(F.col("_reason").isNotNull()).withColumnRenamed("_reason", "reason")
     write_partitions(valid.select(*columns), target, ["stage", "day"])
     write_partitions(bad.withColumn("day", F.coalesce("day", F.lit("1970-01-01").cast("date"))),
                      quarantine, ["day"])
-    # The rows just written, recomputed lazily from the input: reading the
-    # table back would list every partition folder of the target.
-    return valid.select(*columns)
+    written = existing_rows(raw, target)
+    if written is None:
+        return valid.select(*columns)
+    days = tagged.filter(F.col("_reason").isNull()).select("stage", "day").distinct()
+    return written.join(F.broadcast(days), ["stage", "day"], "left_semi").select(*columns)
 
 
 def read_clean_lines(spark, target: str, schema) -> DataFrame:

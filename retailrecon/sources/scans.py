@@ -63,7 +63,7 @@ def scan_stanza_dump(spark: SparkSession, path: str) -> DataFrame:
     Each file is read whole (one row per file), split into numbered lines and
     each id line takes the last category line above it in the same file; files
     are processed in parallel.  Output ``(category_path, position, product_id)``
-    with ids (3 to 8 digits) in line order.
+    with ids (3 digits or more) in line order.
     """
     files = spark.read.text(path, wholetext=True).withColumn("file", F.input_file_name())
     lines = files.select("file", F.posexplode(F.split("value", r"\r?\n")).alias("n", "line"))
@@ -73,7 +73,7 @@ def scan_stanza_dump(spark: SparkSession, path: str) -> DataFrame:
     tagged = tagged.withColumn("category_path", F.last("category_path", ignorenulls=True).over(w))
     docs = tagged.filter(F.col("line").rlike(r"^\s*doc_info"))
     ids = docs.select("file", "n", "category_path",
-                      F.posexplode(F.regexp_extract_all("line", F.lit(r"\b(\d{3,8})\b"), 1)).alias("k", "id"))
+                      F.posexplode(F.regexp_extract_all("line", F.lit(r"\b(\d{3,})\b"), 1)).alias("k", "id"))
     w2 = Window.partitionBy("file", "category_path").orderBy("n", "k")
     return ids.select("category_path", F.row_number().over(w2).cast("int").alias("position"),
                       F.col("id").cast("bigint").alias("product_id"))

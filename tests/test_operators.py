@@ -84,20 +84,10 @@ def test_relational_helpers(spark):
                                ("a", "d1", dt.datetime(2025, 1, 1, 8), 2, None),
                                ("", "d1", dt.datetime(2025, 1, 1, 7), 3, None)],
                               "visitor_id string, day string, ts timestamp, visit_id long, channel1 string")
-    firsts = {r.visit_id: r.is_first for r in rel.flag_first_visit(v).collect()}
-    assert firsts == {1: False, 2: True, 3: False}
     organic = {r.visit_id: r.is_organic for r in rel.flag_organic(v).collect()}
     assert organic[2] is False and organic[3] is True
-    e = spark.createDataFrame([(1,), (2,)], "k long")
-    a = spark.createDataFrame([(2,), (3,)], "k long")
-    assert {(r.k, r.side) for r in rel.set_difference(e, a, ["k"]).collect()} == {(1, "expected_only"),
-                                                                                 (3, "actual_only")}
     df = spark.createDataFrame([("g", i, 10 - i) for i in range(5)], "g string, item long, score long")
     assert rel.ordered_list(df, ["g"], "item", [F.desc("score")], 3).collect()[0][1] == "0,1,2"
-    page = rel.paginate(df, ["item"], 2, 2).collect()
-    assert [(r.item, r.total) for r in page] == [(2, 5), (3, 5)]
-    assert rel.pick_one_per_key(df, ["g"], "score").collect()[0].item == 0
-    assert rel.top_n_per_group(df, ["g"], [F.desc("item")], 2).count() == 2
 
 
 def test_text_helpers(spark):

@@ -35,13 +35,15 @@ def test_rankings(spark, lines, data_dir, month):
 
 def test_operations_and_funnel_invariants(spark, lines, data_dir):
     stock = read_table(spark, data_dir, "stock")
-    ops = suppliers.supplier_operations(lines, stock, "2025-10").collect()
+    ops = suppliers.supplier_operations(lines, stock, read_table(spark, data_dir, "purchases"), "2025-10").collect()
     assert ops, "no supplier rows"
     for r in ops:
         assert r.sold_skus >= 0 and r.stocked_skus >= 0
+        assert (r.purchase_return_rate is None) == (r.purchases == 0)
         if r.sell_through is not None:
             assert r.stocked_skus > 0
-    funnel = suppliers.supplier_traffic_funnel(read_table(spark, data_dir, "visits"), lines, "2025-04-07")
+    others = [read_table(spark, data_dir, t) for t in ("wishes", "carts", "products")]
+    funnel = suppliers.supplier_traffic_funnel(read_table(spark, data_dir, "visits"), lines, *others, "2025-04-07")
     rows = funnel.collect()
     keys = [(r.supplier_id, r.channel, r.sub_channel) for r in rows]
     assert len(keys) == len(set(keys))
@@ -50,4 +52,5 @@ def test_operations_and_funnel_invariants(spark, lines, data_dir):
     for (s, c, sub), r in by.items():
         if c != "all":
             top = by[(s, "all", "all")]
+            assert top.wishers >= r.wishers and top.carters >= r.carters
             assert top.uv >= r.uv and top.buyers >= r.buyers and top.pv >= r.pv
