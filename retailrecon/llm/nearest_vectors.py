@@ -117,7 +117,7 @@ def best_matches(ids: np.ndarray, x: np.ndarray, query: np.ndarray, own: int, k:
     return list(zip(ids[near][order].tolist(), scores[order].tolist()))
 
 
-def nearest_vectors(vectors: DataFrame, every: int = 50, k: int = 5, sample: int = 10_000, recall: float = 0.98,
+def nearest_vectors(vectors: DataFrame, every: int = 50, k: int = 5, sample: int = 10_000, recall: float = 0.95,
                     part_rows: int = 20_000) -> DataFrame:
     """``query_id``, ``rank`` (from 1), ``vec_id`` and ``score`` (cosine) of the ``k`` nearest
     vectors found for every vector whose vec_id is divisible by ``every``.
