@@ -43,14 +43,14 @@ def spread_sample(df: DataFrame, key: str, size: int, by: list[str] | None = Non
     aggregation of the keys, however many rows there are.  Rows without a key
     are never chosen; of rows with equal keys one stays.
     """
-    by = by or []
+    by, name = by or [], unused_name(df, "_key")
     score = F.xxhash64(F.col(key).cast("string"), F.lit("sample"))
     chosen = (df.filter(F.col(key).isNotNull())
               .groupBy(*by, F.pmod(score, F.lit(size)).alias("_bucket"))
               .agg(F.min(F.struct(score.alias("s"), F.col(key).alias("k"))).alias("_best"))
-              .select(F.col("_best.k").alias("_key")).distinct())
+              .select(F.col("_best.k").alias(name)).distinct())
     # At most size keys per group: a bounded broadcast.
-    return (df.join(F.broadcast(chosen), F.col(key) == F.col("_key"), "left_semi")
+    return (df.join(F.broadcast(chosen), F.col(key) == F.col(name), "left_semi")
             .dropDuplicates([key]))
 
 

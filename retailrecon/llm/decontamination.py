@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..tables import read_table
-from .common import saved
+from .common import saved, unused_name
 
 BROADCAST_ROWS = 1_000_000
 
@@ -93,8 +93,9 @@ def contaminated(docs: DataFrame, benchmark: DataFrame, max_bits: int = 15, leas
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """``docs`` without those that hold a benchmark item."""
-    found = saved(contaminated(docs, benchmark).select(F.col("doc_id").alias("_id")).distinct(), "contaminated")
-    return docs.join(found, docs["doc_id"] == F.col("_id"), "left_anti")
+    name = unused_name(docs, "_id")
+    found = saved(contaminated(docs, benchmark).select(F.col("doc_id").alias(name)).distinct(), "contaminated")
+    return docs.join(found, F.col("doc_id") == F.col(name), "left_anti")
 
 
 def contaminated_job(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -26,7 +26,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..tables import read_table
-from .common import connected_components, saved
+from .common import connected_components, saved, unused_name
 
 PIVOTS = np.random.default_rng(7).integers(0, 2**64, size=24, dtype=np.uint64)
 
@@ -165,9 +165,10 @@ def drop_near_duplicates(docs: DataFrame, shingle_words: int = 4, max_bits: int
     nothing tells them apart from one another.
     """
     found = near_duplicates(docs, shingle_words, max_bits)
-    extra = found.filter("doc_id != component_id").select(F.col("doc_id").alias("_id")).distinct()
+    name = unused_name(docs, "_id")
+    extra = found.filter("doc_id != component_id").select(F.col("doc_id").alias(name)).distinct()
     repeated = docs.groupBy("doc_id").count().filter("count > 1 and doc_id is not null").select("doc_id")
-    kept = docs.join(extra, docs["doc_id"] == F.col("_id"), "left_anti")
+    kept = docs.join(extra, F.col("doc_id") == F.col(name), "left_anti")
     once = kept.join(repeated, "doc_id", "left_semi").dropDuplicates(["doc_id"])
     return kept.join(repeated, "doc_id", "left_anti").unionByName(once)
 

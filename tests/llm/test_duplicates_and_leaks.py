@@ -51,6 +51,7 @@ def test_components_equal_brute_force(spark):
     want = [plain_fingerprint(t) for t in texts]
     assert [x % 2**64 for x in got.fingerprint] == want
     assert dict(zip(got.doc_id, got.component_id)) == plain_components(list(range(len(texts))), want, 4)
+    docs = with_clashes(docs)
     kept = near_duplicates.drop_near_duplicates(docs.unionByName(docs))
     assert sorted(r.doc_id for r in kept.collect()) == sorted(set(got.component_id))
     assert kept.columns == docs.columns
