@@ -72,14 +72,18 @@ def filter_shop_type(shop_type=None, traffic: bool = False) -> Column:
     return F.col("shop_type").isin(codes)
 
 
-def filter_exclusions(kinds=()) -> Column:
-    """Drop construction, bulk, risky, corporate or distributor orders ('all' = all five)."""
+def filter_exclusions(kinds=(), unknown: bool = True) -> Column:
+    """Drop construction, bulk, risky, corporate or distributor orders ('all' = all five).
+
+    ``unknown`` says whether an order whose construction, bulk or risk flag is null stays; one
+    without an order type always does.
+    """
     if "all" in kinds:
         kinds = ("construction", "bulk", "risky", "corporate", "distributor")
     preds = {
-        "construction": ~F.coalesce(F.col("is_construction"), F.lit(False)),
-        "bulk": ~F.coalesce(F.col("is_bulk"), F.lit(False)),
-        "risky": ~F.coalesce(F.col("is_risky"), F.lit(False)),
+        "construction": ~F.coalesce(F.col("is_construction"), F.lit(not unknown)),
+        "bulk": ~F.coalesce(F.col("is_bulk"), F.lit(not unknown)),
+        "risky": ~F.coalesce(F.col("is_risky"), F.lit(not unknown)),
         "corporate": ~F.coalesce(F.col("order_type").isin(CORPORATE_ORDER_TYPES), F.lit(False)),
         "distributor": ~F.coalesce(F.col("order_type").isin(DISTRIBUTOR_ORDER_TYPES), F.lit(False)),
     }
@@ -117,7 +121,7 @@ def filter_active_interval(day, start: str = "start_date", end: str = "end_date"
 def filter_rule_chain(rules, precedence: str = "sql") -> Column:
     """Combine ``(connective, column, op, threshold)`` rules; a missing value fails its rule.
 
-    ``precedence='left'`` folds left to right; ``'sql'`` binds AND before OR.
+    ``precedence='left'`` folds left to right, starting from true; ``'sql'`` binds AND before OR.
     """
     ops = {">=": lambda c, t: c >= t, ">": lambda c, t: c > t, "<=": lambda c, t: c <= t,
            "<": lambda c, t: c < t, "=": lambda c, t: c == t, "!=": lambda c, t: c != t}
@@ -125,8 +129,8 @@ def filter_rule_chain(rules, precedence: str = "sql") -> Column:
     if not tests:
         return _true()
     if precedence == "left":
-        expr = tests[0][1]
-        for conn, t in tests[1:]:
+        expr = _true()
+        for conn, t in tests:
             expr = (expr & t) if conn == "and" else (expr | t)
         return expr
     groups, current = [], tests[0][1]

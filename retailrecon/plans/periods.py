@@ -9,6 +9,7 @@ member and reports each metric's changes.
 from __future__ import annotations
 
 import datetime as dt
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -22,18 +23,14 @@ def tag_periods(df: DataFrame, periods: dict, day: str = "day", hour_max: int |
     """Rows inside any of the ``role -> (start, end)`` ranges, with their role.
 
     A row can fall in several ranges (e.g. overlapping bases); it then appears
-    once per role.
+    once per role.  The input is read once.
     """
-    parts = []
-    for role, (start, end) in periods.items():
-        cond = day_between(day, start, end)
-        if hour_max is not None:
-            cond = cond & (F.col("hour") <= hour_max)
-        parts.append(df.filter(cond).withColumn("role", F.lit(role)))
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    inside = {role: day_between(day, start, end) for role, (start, end) in periods.items()}
+    rows = df.filter(reduce(lambda a, b: a | b, inside.values()))
+    if hour_max is not None:
+        rows = rows.filter(F.col("hour") <= hour_max)
+    roles = F.array_compact(F.array(*[F.when(test, F.lit(role)) for role, test in inside.items()]))
+    return rows.withColumn("role", F.explode(roles))
 
 
 def compare_periods(df: DataFrame, measures: dict[str, Column], periods: dict, keys=(),

@@ -9,19 +9,22 @@ only then compares periods, so the comparison works on a handful of rows.
 from __future__ import annotations
 
 import datetime as dt
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..functions.codes import division_bucket, platform_bucket, DIVISION_MEMBERS
-from ..functions.dates import (as_date, comparison_days, date_spine, day_between, day_in,
+from ..functions.dates import (as_date, comparison_days, comparison_periods, date_spine, day_between, day_in,
                                month_bounds)
 from ..functions.numbers import money, ratio_decimal, safe_ratio
 from ..operators.relational import upper_median
 from ..operators.compare import compare_days
+from ..operators.filters import filter_division, filter_exclusions, filter_platform, filter_shop_type
 from ..session import work_path
 from ..tables import distinct_rows, read_table
 from .common import not_return, sales_of, stage_is
+from .periods import compare_periods, trend
 
 DEFAULT_DAY = "2025-06-30"
 
@@ -58,8 +61,9 @@ def sales_overview(lines: DataFrame, stage: str = "paid", day=DEFAULT_DAY) -> Da
     and shipped add cash paid and net sales, shipped adds gross profit and margin.
     """
     days = comparison_days(day)
-    rows = distinct_rows(lines.filter(sales_of(stage) & day_in("day", days.values())))
     aggs, derived = _sales_measures(stage)
+    rows = distinct_rows(lines.filter(sales_of(stage) & day_in("day", days.values())), [
+        "day", "order_id", "parcel_id", "customer_id", "sale_amount", "cash_paid", "net_sales", "gross_profit"])
     per_day = rows.groupBy("day").agg(*aggs)
     for name, expr in derived.items():
         per_day = per_day.withColumn(name, expr)
@@ -70,7 +74,8 @@ def sales_overview(lines: DataFrame, stage: str = "paid", day=DEFAULT_DAY) -> Da
 def sales_by_division(lines: DataFrame, stage: str = "paid", day=DEFAULT_DAY) -> DataFrame:
     """Amount, orders, customers and amount per order per division bucket, with changes."""
     days = comparison_days(day)
-    rows = distinct_rows(lines.filter(sales_of(stage) & day_in("day", days.values())))
+    rows = distinct_rows(lines.filter(sales_of(stage) & day_in("day", days.values())),
+                         ["day", "division_id", "order_id", "customer_id", "sale_amount"])
     per_day = (rows.withColumn("member", division_bucket("division_id"))
                .groupBy("member", "day")
                .agg(F.sum("sale_amount").alias("amount"),
@@ -83,7 +88,8 @@ def sales_by_division(lines: DataFrame, stage: str = "paid", day=DEFAULT_DAY) ->
 def sales_by_platform(lines: DataFrame, stage: str = "paid", day=DEFAULT_DAY) -> DataFrame:
     """Amount and orders per client platform bucket, with changes."""
     days = comparison_days(day)
-    rows = distinct_rows(lines.filter(sales_of(stage) & day_in("day", days.values())))
+    rows = distinct_rows(lines.filter(sales_of(stage) & day_in("day", days.values())),
+                         ["day", "source", "platform", "order_id", "sale_amount"])
     per_day = (rows.withColumn("member", platform_bucket())
                .groupBy("member", "day")
                .agg(F.sum("sale_amount").alias("amount"),
@@ -95,7 +101,7 @@ def sales_trend(lines: DataFrame, stage: str = "paid", day=DEFAULT_DAY, days: in
     """Daily amount and orders over the ``days`` days ending on ``day``; empty days are 0."""
     end = as_date(day)
     start = end - dt.timedelta(days=days - 1)
-    rows = distinct_rows(lines.filter(sales_of(stage) & day_between("day", start, end)))
+    rows = distinct_rows(lines.filter(sales_of(stage) & day_between("day", start, end)), ["day", "order_id", "sale_amount"])
     per_day = rows.groupBy("day").agg(F.sum("sale_amount").alias("amount"),
                                       F.countDistinct("order_id").alias("orders"))
     spine = date_spine(lines.sparkSession, start, end)
@@ -350,7 +356,7 @@ def splice_history_job(spark, data_dir, cutover="2025-01-01"):
 # DuckDB statements over the tables registered as views under their own names;
 # tests compare each report with them.
 
-from ..functions.sqltext import (DIVISION_BUCKET_SQL, PLATFORM_BUCKET_SQL, sql_compare_days, sql_date,
+from ..functions.sqltext import (DIVISION_BUCKET_SQL, PLATFORM_BUCKET_SQL, sql_compare_days, sql_date, sql_pct,
                                  sql_ratio)
 
 
@@ -512,8 +518,6 @@ def sales_drill(lines: DataFrame, stage: str = "paid", day=DEFAULT_DAY, view: st
     days, 7 weeks, months or quarters of the year); the other views compare the
     current period of ``grain`` with its bases per member.
     """
-    from .periods import compare_periods, trend
-    from ..functions.dates import comparison_periods
     rows = lines.filter(sales_of(stage))
     measures = {"amount": F.sum("sale_amount"), "orders": F.countDistinct("order_id"),
                 "customers": F.countDistinct("customer_id")}
@@ -559,7 +563,8 @@ def new_customer_sales(lines: DataFrame) -> DataFrame:
     stage.  Rows are reduced to one per stage, customer and day first, so a very large
     account is no larger than the calendar.
     """
-    days = (distinct_rows(lines.filter(F.col("stage").isin("created", "paid", "shipped") & ~F.col("is_return")))
+    days = (distinct_rows(lines.filter(F.col("stage").isin("created", "paid", "shipped") & ~F.col("is_return")),
+                          ["stage", "customer_id", "day", "sale_amount"])
             .groupBy("stage", "customer_id", "day").agg(F.sum("sale_amount").alias("amount")))
     firsts = (lines.filter(F.col("stage").isin("created", "paid", "shipped") & ~F.col("is_return"))
               .groupBy("stage", "customer_id").agg(F.min("day").alias("first_day")))
@@ -590,3 +595,44 @@ SELECT stage, grain, period_start, count(DISTINCT customer_id) AS buyers,
        count(DISTINCT customer_id) FILTER (WHERE is_new) AS new_buyers, sum(sale_amount) AS amount,
        coalesce(sum(sale_amount) FILTER (WHERE is_new), 0) AS new_amount
 FROM g GROUP BY ALL"""
+
+
+# ------------------------------------------------------------------ filtered report
+
+def filtered_sales_report(lines: DataFrame, stage: str = "paid", day="2025-06-20", source=1, family: str = "app",
+                          division: str = "books", shop_type=1, exclusions=("all",)) -> DataFrame:
+    """Month-to-date amount, orders, customers and amount per order under a dashboard
+    request's filters, with changes against as many days of the prior month and of the month a
+    year before.
+
+    'all' lifts a filter; source 'all' means every known source on any platform.  An order
+    with an unknown construction, bulk or risk flag is left out with those exclusions.
+    """
+    periods = comparison_periods(day, "month")
+    wanted = (filter_platform(source, family) & filter_division(division) & filter_shop_type(shop_type)
+              & filter_exclusions(exclusions, unknown=False))
+    in_periods = reduce(lambda a, b: a | b, [day_between("day", start, end) for start, end in periods.values()])
+    rows = distinct_rows(lines.filter(sales_of(stage) & in_periods & wanted),
+                         ["day", "order_id", "customer_id", "sale_amount"])
+    measures = {"amount": F.sum("sale_amount"), "orders": F.countDistinct("order_id"),
+                "customers": F.countDistinct("customer_id")}
+    return compare_periods(rows, measures, periods, derived={"amount_per_order": ratio_decimal("amount", "orders", 2)})
+
+
+def filtered_sales_report_job(spark, data_dir):
+    return filtered_sales_report(_lines(spark, data_dir))
+
+
+FILTERED_SALES_REPORT_SQL = f"""
+WITH f AS (SELECT DISTINCT * FROM order_lines WHERE stage = 'paid' AND NOT is_return AND source = 1
+           AND platform IN (1, 2) AND division_id IN (5, 12) AND shop_type = 1
+           AND NOT is_construction AND NOT is_bulk AND NOT is_risky AND coalesce(order_type NOT IN (28, 29, 30), true)),
+     p(role, a, b) AS (VALUES ('cur', DATE '2025-06-01', DATE '2025-06-20'), ('prev', DATE '2025-05-01', DATE '2025-05-20'),
+                              ('year', DATE '2024-06-01', DATE '2024-06-20')),
+     m AS (SELECT role, sum(sale_amount) AS amount, count(DISTINCT order_id) AS orders,
+                  count(DISTINCT customer_id) AS customers FROM f JOIN p ON day BETWEEN a AND b GROUP BY 1),
+     v AS (SELECT role, unnest(['amount', 'orders', 'customers', 'amount_per_order']) AS metric,
+                  unnest([CAST(amount AS DOUBLE), orders, customers, {sql_ratio("amount", "orders", 2)}]) AS value FROM m)
+SELECT c.metric, c.value, {sql_pct("c.value", "p.value")} AS prev_pct, {sql_pct("c.value", "y.value")} AS year_pct
+FROM v c LEFT JOIN v p ON p.metric = c.metric AND p.role = 'prev' LEFT JOIN v y ON y.metric = c.metric AND y.role = 'year'
+WHERE c.role = 'cur'"""

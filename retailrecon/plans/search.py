@@ -15,10 +15,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..functions.dates import as_date, comparison_days, day_between, day_in
-from ..functions.numbers import money, ratio_decimal, safe_ratio
+from ..functions.numbers import money, pct_change, ratio_decimal, safe_ratio
 from ..functions.text import normalize_word
 from ..operators.relational import upper_median
 from ..operators.compare import compare_days
+from ..operators.filters import filter_rule_chain
 from ..session import shared_dir, work_path
 from ..operators.sampling import with_positions
 from ..tables import read_table
@@ -262,7 +263,7 @@ def search_trend_job(spark, data_dir, day=DEFAULT_DAY):
 # normalisation, which the checking connection must provide as a function
 # (DuckDB has no NFKC); the snapshot statements are plain SQL.
 
-from ..functions.sqltext import sql_compare_days, sql_date, sql_ratio
+from ..functions.sqltext import sql_compare_days, sql_date, sql_pct, sql_ratio
 
 _NORM = "(SELECT *, nfkc_word(word) AS nw FROM search_events WHERE event_kind IN ({kinds}))"
 
@@ -456,3 +457,50 @@ def search_next_words(events: DataFrame) -> DataFrame:
 
 def search_next_words_job(spark, data_dir):
     return search_next_words(read_table(spark, data_dir, "search_events"))
+
+
+# ------------------------------------------------------------------------------- alerts
+
+# Connective, metric, what is judged (its level, or its change against the day, week or year
+# before) and the least value that passes.
+ALERT_RULES = (("and", "search_pv", "level", 100), ("and", "click_rate", "level", 0.2),
+               ("or", "search_pv", "prev", 50), ("and", "amount", "level", 400))
+
+
+def search_alerts(snapshots: DataFrame, rules=ALERT_RULES) -> DataFrame:
+    """Qualifying words of every day and hour that pass a chain of rules, which fold from left to
+    right.  A missing value fails its rule.
+
+    Changes compare with the same hour of a base day on which the word qualifies too.
+    """
+    rates = {"click_rate": ratio_decimal("click_uv", "search_uv", 4), "buyer_rate": ratio_decimal("buyers", "search_uv", 4),
+             "uv_value": ratio_decimal("amount", "search_uv", 2), "rpm": ratio_decimal("amount", "search_pv", 2, scale=1000)}
+    rows = (snapshots.filter((F.col("search_pv") >= F.least("hour", F.lit(10))) & F.col("main_product_id").isNotNull())
+            .select("day", "hour", "word", *MEASURES, *[c.alias(n) for n, c in rates.items()]))
+    base_day = {"prev": F.date_sub("day", 1), "week": F.date_sub("day", 7), "year": F.add_months("day", -12)}
+    judged = {("search_pv", "prev"), *[(metric, basis) for _, metric, basis, _ in rules if basis != "level"]}
+    found = rows
+    for basis in sorted({b for _, b in judged}):
+        metrics = sorted(m for m, b in judged if b == basis)
+        base = rows.select(F.col("day").alias("_day"), "hour", "word", *[F.col(m).alias(f"_{m}") for m in metrics])
+        found = (found.withColumn("_day", base_day[basis]).join(base, ["_day", "hour", "word"], "left")
+                 .withColumns({f"{m}_{basis}_pct": pct_change(m, f"_{m}") for m in metrics})
+                 .drop("_day", *[f"_{m}" for m in metrics]))
+    chain = [(connective, metric if basis == "level" else f"{metric}_{basis}_pct", ">=", least)
+             for connective, metric, basis, least in rules]
+    return (found.filter(filter_rule_chain(chain, precedence="left"))
+            .select("day", "hour", "word", "search_pv", F.col("click_rate").cast("double").alias("click_rate"),
+                    F.col("search_pv_prev_pct").alias("pv_prev_pct"), "amount"))
+
+
+def search_alerts_job(spark, data_dir):
+    return search_alerts(read_table(spark, data_dir, "search_snapshots"))
+
+
+SEARCH_ALERTS_SQL = f"""
+WITH q AS (SELECT *, {sql_ratio("click_uv", "search_uv", 4)} AS click_rate FROM search_snapshots
+           WHERE search_pv >= least(hour, 10) AND main_product_id IS NOT NULL),
+     c AS (SELECT q.*, {sql_pct("q.search_pv", "b.search_pv")} AS pv_prev_pct
+           FROM q LEFT JOIN q b ON b.day = q.day - 1 AND b.hour = q.hour AND b.word = q.word)
+SELECT day, hour, word, search_pv, click_rate, pv_prev_pct, amount FROM c
+WHERE ((search_pv >= 100 AND coalesce(click_rate >= 0.2, false)) OR coalesce(pv_prev_pct >= 50, false)) AND coalesce(amount >= 400, false)"""

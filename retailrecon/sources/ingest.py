@@ -42,6 +42,19 @@ def existing_rows(raw: DataFrame, target: str) -> DataFrame | None:
         return None
 
 
+def add_rows(rows: DataFrame, target: str) -> None:
+    """Add ``rows`` to the stage and day partitions of ``target`` that they belong to.
+
+    Each of those is rewritten as a whole with the rows it already holds, exact duplicates
+    once; others are untouched.  Adding the same rows again changes nothing.
+    """
+    columns = rows.columns
+    if (known := existing_rows(rows, target)) is not None:
+        touched = rows.select("stage", "day").distinct()
+        rows = rows.unionByName(known.join(F.broadcast(touched), ["stage", "day"], "left_semi"))
+    write_partitions(rows.dropDuplicates().select(*columns), target, ["stage", "day"])
+
+
 def ingest_order_lines(raw: DataFrame, target: str, quarantine: str) -> DataFrame:
     """Write valid, deduplicated lines to ``target`` (partitioned by stage and day) and
     invalid ones, with their reason, to ``quarantine`` (partitioned by day); return the
@@ -52,22 +65,17 @@ def ingest_order_lines(raw: DataFrame, target: str, quarantine: str) -> DataFram
     each as a whole, so rerunning on the same input, or after a stop, gives the
     same table.
     """
-    columns = raw.columns
     tagged = raw.withColumn("_reason", invalid_reason())
     valid = tagged.filter(F.col("_reason").isNull()).drop("_reason")
-    if (known := existing_rows(raw, target)) is not None:
-        touched = valid.select("stage", "day").distinct()
-        valid = valid.unionByName(known.join(F.broadcast(touched), ["stage", "day"], "left_semi"))
-    valid = valid.dropDuplicates()
     bad = tagged.filter(F.col("_reason").isNotNull()).withColumnRenamed("_reason", "reason")
-    write_partitions(valid.select(*columns), target, ["stage", "day"])
+    add_rows(valid, target)
     write_partitions(bad.withColumn("day", F.coalesce("day", F.lit("1970-01-01").cast("date"))),
                      quarantine, ["day"])
     written = existing_rows(raw, target)
     if written is None:
-        return valid.select(*columns)
-    days = tagged.filter(F.col("_reason").isNull()).select("stage", "day").distinct()
-    return written.join(F.broadcast(days), ["stage", "day"], "left_semi").select(*columns)
+        return valid
+    days = valid.select("stage", "day").distinct()
+    return written.join(F.broadcast(days), ["stage", "day"], "left_semi").select(*raw.columns)
 
 
 def read_clean_lines(spark, target: str, schema) -> DataFrame:

@@ -8,6 +8,7 @@ Parquet scan (pushed filters, pruned read schema).
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -30,17 +31,25 @@ def is_deduplicated(df: DataFrame) -> bool:
     return any(f.metadata.get(DEDUPLICATED) for f in df.schema.fields)
 
 
-def distinct_rows(df: DataFrame) -> DataFrame:
+def distinct_rows(df: DataFrame, columns: list[str] | None = None) -> DataFrame:
     """Drop exact duplicate rows (replayed loads) so that sums count each row once.
 
+    With ``columns``, only those are returned and shuffled: two 64-bit hashes stand for
+    the rest of a row when rows are compared.
+
     Apply it after row filters on the partition columns, so that only the slice
     a report reads is shuffled.  Reports made only of distinct counts, minima
     and maxima do not need it, and rows of the clean line table (already
     deduplicated when loaded) pass through without a shuffle.
     """
     if is_deduplicated(df):
-        return df
-    return df.dropDuplicates()
+        return df if columns is None else df.select(*columns)
+    if columns is None:
+        return df.dropDuplicates()
+    # A hash skips nulls, so where they are is hashed too.
+    cells = [*df.columns, *[F.isnull(c) for c in df.columns]]
+    digests = [F.xxhash64(F.lit(i), *cells).alias(f"_digest{i}") for i in range(2)]
+    return df.select(*columns, *digests).dropDuplicates().select(*columns)
 
 
 # Fixed schemas of tables read as file streams (no inference on arriving files).

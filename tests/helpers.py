@@ -10,7 +10,7 @@ import os
 import duckdb
 
 TABLES = ["order_lines", "visits", "search_events", "search_snapshots", "mini_visits", "order_touches",
-          "products", "stock", "categories", "channels", "pages"]
+          "products", "stock", "categories", "channels", "pages", "wishes", "carts"]
 
 
 def duck(data_dir: str) -> duckdb.DuckDBPyConnection:

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from retailrecon.sources.ingest import ingest_order_lines
 from retailrecon.sources.sinks import upsert_products
 from retailrecon.streaming.enrich_views import enrich_views, stream_enrich_views
-from retailrecon.streaming.search_hourly import hourly_running_totals, search_rows, stream_search_hourly
+from retailrecon.streaming.search_hourly import hourly_running_totals, search_counts, stream_search_hourly
 from retailrecon.streaming.search_ingest import ingest_search_events
 from retailrecon.tables import SEARCH_EVENTS_SCHEMA, VISITS_SCHEMA, read_table
 from tests.conftest import data_dirs
@@ -87,7 +87,7 @@ def test_hourly_stream_equals_batch_after_restart(spark, scratch):
     stream_search_hourly(spark, src, SEARCH_EVENTS_SCHEMA, f"{scratch}/table", f"{scratch}/ck", 2)
     b.repartition(2).write.mode("append").parquet(src)
     out = stream_search_hourly(spark, src, SEARCH_EVENTS_SCHEMA, f"{scratch}/table", f"{scratch}/ck", 2)
-    batch = hourly_running_totals(search_rows(events))
+    batch = hourly_running_totals(search_counts(events))
     assert_same_rows(out.collect(), batch.collect())
     # Brute force on the plain rows.
     acc = {}
