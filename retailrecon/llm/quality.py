@@ -3,8 +3,9 @@
 One classifier sees a document's words, the other its page data: language, source,
 length and layout.  Both start from the same labelled documents.  In every round
 each scores a pool of unlabelled documents and hands the other those it is surest
-of, so what one view makes obvious teaches the other.  Labelled documents kept out
-of the rounds then calibrate the two and weigh them against each other.
+of, so what one view makes obvious teaches the other, unless that one disagrees.
+Labelled documents kept out of the rounds then calibrate the two and weigh them
+against each other.
 
 Models are fitted on bounded samples; every document is scored on its whole text.
 """
@@ -81,7 +82,7 @@ class Views:
         return list(hashes), page
 
 
-def fit_logistic(x: np.ndarray, y: np.ndarray, penalty: float = 1.0, steps: int = 8) -> np.ndarray:
+def fit_logistic(x: np.ndarray, y: np.ndarray, penalty: float = 0.1, steps: int = 10) -> np.ndarray:
     """Weights of a logistic regression, the intercept last, by Newton's method."""
     x = np.column_stack([x, np.ones(len(x))])
     w, ridge = np.zeros(x.shape[1]), np.full(x.shape[1], penalty)
@@ -158,7 +159,8 @@ def co_train(docs: list[np.ndarray], pages: np.ndarray, y: np.ndarray, rounds: i
     """Fit both views; ``y`` is 1 (good), 0 (bad) or -1 (unlabelled).
 
     In each round either view labels the ``share`` of the pool it is surest of, in the
-    classes' proportions, for the other.  A fifth of the labelled documents only calibrates.
+    classes' proportions, for the other, which takes those it does not hold for the opposite:
+    an abusive text on a tidy page stays bad.  A fifth of the labelled documents only calibrates.
     """
     labelled, pool = np.flatnonzero(y >= 0), np.flatnonzero(y < 0)
     fold = labelled[::5]
@@ -173,10 +175,12 @@ def co_train(docs: list[np.ndarray], pages: np.ndarray, y: np.ndarray, rounds: i
         page = PageView.fit(pages[rows["page"]], taught["page"][rows["page"]])
         if step == rounds or not len(pool):
             break
-        for logit, other in ((text.logit([docs[i] for i in pool]), "page"), (page.logit(pages[pool]), "text")):
-            order, n = pool[np.argsort(logit, kind="stable")], share * len(pool)
-            taught[other][order[len(order) - int(n * good):]] = 1
-            taught[other][order[:int(n * (1 - good))]] = 0
+        logits, n = {"text": text.logit([docs[i] for i in pool]), "page": page.logit(pages[pool])}, share * len(pool)
+        for view, other in (("text", "page"), ("page", "text")):
+            order = np.argsort(logits[view], kind="stable")
+            best, worst = order[len(order) - int(n * good):], order[:int(n * (1 - good))]
+            taught[other][pool[best[logits[other][best] > 0]]] = 1
+            taught[other][pool[worst[logits[other][worst] < 0]]] = 0
     both = np.column_stack([text.logit([docs[i] for i in fold]), page.logit(pages[fold])])
     return QualityModel(text, page, fit_logistic(both, y[fold], 0.01))
 

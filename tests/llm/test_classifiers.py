@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import random
 
+import numpy as np
+
 from retailrecon.llm import language_id, quality
 
 from .rows import documents, with_clashes, words
@@ -74,3 +76,14 @@ def test_quality_of_held_out_documents(spark):
     assert quality.drop_low_quality(docs, labels).columns == docs.columns
     assert quality.drop_low_quality(docs, labels.limit(0)).count() == 900
     assert quality.drop_low_quality(docs.limit(0), labels).count() == 0
+
+
+def test_tidy_pages_do_not_excuse_abusive_words():
+    # Made-up classes: good, junk that page data shows, abuse that only words 0 to 3 show.
+    rng = np.random.default_rng(4)
+    kind = rng.choice(3, 6000, p=[0.75, 0.15, 0.1])
+    docs = [np.unique(np.append(rng.integers(20, 60, 12), rng.integers(0, 4, int(k == 2)))) for k in kind]
+    pages = rng.normal(size=(6000, 4)) + 5 * (kind == 1)[:, None]
+    model = quality.co_train(docs, pages, np.where(np.arange(6000) < 1500, kind == 0, -1), share=0.3)
+    kept = model.scores(docs, pages) >= quality.LEAST_SCORE
+    assert kept[kind == 0].mean() > 0.99 and kept[kind > 0].mean() < 0.01
