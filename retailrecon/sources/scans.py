@@ -84,8 +84,8 @@ def scan_stanza_dump(spark: SparkSession, path: str) -> DataFrame:
 # in payload.modelList[] (with total) or payload.resultList[] (with totalCount).
 OVERVIEW_SCHEMA = ("data struct<list: array<struct<name: string, sub: array<struct<ename: string, name: string, "
                    "value_ori: string, value_hb: string, tb_week: string, tb_year: string>>>>>")
-PAGED_SCHEMA = ("payload struct<total: long, totalCount: long, modelList: array<map<string,string>>, "
-                "resultList: array<map<string,string>>>")
+PAGED_SCHEMA = "payload struct<modelList: array<map<string,string>>, resultList: array<map<string,string>>>"
+LABEL_FIELDS = ["name", "path", "children"]  # of a listed record; its other fields are metrics
 
 
 def flatten_overview_payloads(payloads: DataFrame, col: str = "body") -> DataFrame:
@@ -105,11 +105,20 @@ def flatten_overview_payloads(payloads: DataFrame, col: str = "body") -> DataFra
 
 
 def flatten_paged_payloads(payloads: DataFrame, col: str = "body") -> DataFrame:
-    """Paged payload text to one row per listed record: ``(payload_id, total, row, field, value)``."""
+    """Paged payload text in the columns of :func:`flatten_overview_payloads`: each listed record is a
+    group, by its name, and has no changes."""
+    from ..functions.text import parse_metric_value
     parsed = payloads.select("payload_id", F.from_json(col, PAGED_SCHEMA).alias("p"))
-    rows = parsed.select("payload_id", F.coalesce("p.payload.total", "p.payload.totalCount").alias("total"),
-                         F.posexplode(F.coalesce("p.payload.modelList", "p.payload.resultList")).alias("row", "m"))
-    return rows.select("payload_id", "total", "row", F.explode("m").alias("field", "value"))
+    records = parsed.select("payload_id", F.explode(F.coalesce("p.payload.modelList", "p.payload.resultList")).alias("r"))
+    fields = records.select("payload_id", F.col("r")["name"].alias("group"), F.explode("r").alias("metric", "text"))
+    return (fields.filter(~F.col("metric").isin(LABEL_FIELDS))
+            .select("payload_id", "group", "metric", parse_metric_value("text")["number"].cast("double").alias("value"),
+                    *[F.lit(None).cast("double").alias(c) for c in ("prev_pct", "week_pct", "year_pct")]))
+
+
+def flatten_payloads(payloads: DataFrame, col: str = "body") -> DataFrame:
+    """Metric rows of stored payloads of either layout; text of neither gives no row."""
+    return flatten_overview_payloads(payloads, col).unionByName(flatten_paged_payloads(payloads, col))
 
 
 # ------------------------------------------------------------- document exports

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from retailrecon.plans import audiences, dashboards, restatements, sales, search
 from retailrecon.sources.ingest import add_rows
+from retailrecon.sources.scans import flatten_payloads
 from retailrecon.tables import distinct_rows, read_table
 
 from .helpers import assert_matches_sql, assert_same_rows
@@ -76,3 +77,14 @@ def test_dashboard_faults_are_found(spark):
     views = {(r.day.day, r.view, r.member): (float(r.amount), r.orders) for r in dashboards.dashboard_views(lines).collect()}
     assert views[3, "overview", "all"] == (7, 1) and views[3, "trend", "2025-01-01"] == (15, 1)
     assert views[3, "trend", "2025-01-02"] == (0, 0) and len(views) == 2 + 3 + 14
+
+
+def test_payloads_of_both_layouts_give_metric_rows(spark):
+    sub = {"ename": "amount", "name": "Amount", "value_ori": "12.50", "value_hb": "-3.10%", "tb_week": "--", "tb_year": "0.00%"}
+    page = [{"name": "books", "path": "01", "children": [{"name": "x"}], "amount": "7", "orders": "--"}]
+    bodies = {"overview": {"data": {"list": [{"name": "books", "sub": [sub]}]}}, "page": {"payload": {"total": 1, "modelList": page}},
+              "results": {"payload": {"totalCount": 1, "resultList": page[:1]}}, "neither": {"error": 1}}
+    rows = [(k, json.dumps(v)) for k, v in bodies.items()] + [("broken", "{"), ("null", None)]
+    found = flatten_payloads(spark.createDataFrame(rows, "payload_id string, body string")).collect()
+    assert_same_rows(found, [("overview", "books", "amount", 12.5, -3.1, None, 0)] + [
+        (k, "books", metric, value, None, None, None) for k in ("page", "results") for metric, value in (("amount", 7), ("orders", None))])
