@@ -18,6 +18,7 @@ import zipfile
 import zlib
 from collections.abc import Iterator
 from hashlib import sha1
+from itertools import chain
 from typing import BinaryIO
 from urllib.parse import quote
 
@@ -65,8 +66,8 @@ def warc_record(page: dict, date: str) -> bytes:
     return packer.compress(head.encode() + block + b"\r\n\r\n") + packer.flush()
 
 
-def write_package(out: BinaryIO, pages: Iterator[dict], date: str) -> int:
-    """One package of pages, until they end or it holds ``PACKAGE_BYTES``; returns the number written."""
+def write_package(out: BinaryIO, pages: Iterator[dict], date: str, package_bytes: int = PACKAGE_BYTES) -> int:
+    """One package of pages, until they end or it holds ``package_bytes``; returns the number written."""
     at, lines = 0, []
     with zipfile.ZipFile(out, "w", zipfile.ZIP_STORED) as package:
         with package.open(zipfile.ZipInfo(DATA), "w", force_zip64=True) as data:
@@ -75,18 +76,19 @@ def write_package(out: BinaryIO, pages: Iterator[dict], date: str) -> int:
                 place = {"url": page["url"], "filename": DATA, "offset": at, "length": len(record)}
                 lines.append(f"{quote(page['url'] or '-')} {date} {json.dumps(place)}")
                 at += len(record)
-                if at >= PACKAGE_BYTES:
+                if at >= package_bytes:
                     break
         with package.open(zipfile.ZipInfo(INDEX), "w", force_zip64=True) as index:
             index.write("\n".join(lines).encode())
     return len(lines)
 
 
-def write_packages(pages: DataFrame, folder: str) -> DataFrame:
+def write_packages(pages: DataFrame, folder: str, package_bytes: int = PACKAGE_BYTES) -> DataFrame:
     """Write ``pages`` (page_id, url, html, refers_to) into packages under ``folder``; returns
     ``path`` and ``records`` of each.
 
-    A page with ``refers_to`` becomes a revisit of that page, others responses.  Every
+    A page with ``refers_to`` becomes a revisit of that page, others responses.  A task
+    whose package holds ``package_bytes`` goes on with the next one.  Every
     attempt of a task writes files of its own; only those of the successful one are returned.
     """
     date = dt.datetime.now(dt.UTC).strftime("%Y-%m-%dT%H:%M:%SZ")
@@ -97,13 +99,9 @@ def write_packages(pages: DataFrame, folder: str) -> DataFrame:
         pages = (p for batch in batches for at in range(0, len(batch), 256) for p in batch.slice(at, 256).to_pylist())
         for first in pages:
             name = f"{uuid.uuid4().hex}.wacz"
-
-            def all_pages(first: dict = first) -> Iterator[dict]:
-                yield first
-                yield from pages
-
             with store.open_output_stream(f"{top}/{name}") as out:
-                n = write_package(out, all_pages(), date)
+                # Unlike a generator, a chain leaves ``pages`` open when a full package ends it.
+                n = write_package(out, chain([first], pages), date, package_bytes)
             yield pa.record_batch([pa.array([f"{folder}/{name}"]), pa.array([n])], ["path", "records"])
 
     rows = pages.select("page_id", "url", "html", "refers_to")

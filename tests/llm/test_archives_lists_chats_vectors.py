@@ -35,6 +35,14 @@ def test_pages_survive_the_archive(spark):
     assert web_archives.read_packages(empty).count() == 0
 
 
+def test_full_packages_lose_no_page(spark):
+    pages = spark.createDataFrame([(i, f"http://a.b/{i}", f"<p>{i}</p>", 0) for i in range(40)], PAGES).coalesce(1)
+    packages = web_archives.write_packages(web_archives.mark_revisits(pages).coalesce(1), common.run_folder(spark, "archive"), 900)
+    written = [r.records for r in packages.collect()]
+    assert len(written) > 5 and max(written) > 1 and sum(written) == 40
+    assert sorted(r.page_id for r in web_archives.read_packages(packages).collect()) == list(range(40))
+
+
 @pytest.mark.parametrize("limit", [1 << 31, 0])
 def test_members_of_narrow_and_wide_directories(monkeypatch, limit):
     """With a limit of 0 the writer puts every size and place in ZIP64 fields."""
