@@ -127,8 +127,11 @@ def load_parser(references: tuple[tuple[str, str], ...]) -> PhraseParser:
 def reference_texts(labelled: DataFrame, documents: int = 64, max_chars: int = 3000,
                     chars: int = 50_000) -> tuple[tuple[str, str], ...]:
     """Reference text of every non-null ``lang`` of ``labelled``: up to ``chars`` characters
-    from at most ``documents`` documents of up to ``max_chars`` each, chosen by a hash of doc_id."""
-    usable = labelled.filter(F.col("lang").isNotNull() & F.length("text").between(1, max_chars))
+    from at most ``documents`` documents, chosen by a hash of doc_id.  A text of more than
+    ``max_chars`` gives that many from its middle, as books begin and end with other matter."""
+    start = F.greatest(F.lit(1), F.floor((F.length("text") - max_chars) / 2).cast("int") + 1)
+    usable = (labelled.filter(F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}"))
+              .select("doc_id", "lang", F.substring("text", start, F.lit(max_chars)).alias("text")))
     found: dict[str, str] = {}
     for lang, text in sorted(spread_sample(usable, "doc_id", documents, ["lang"]).select("lang", "text").collect()):
         if len(found.setdefault(lang, "")) < chars:
@@ -180,9 +183,14 @@ def held_out(doc_id: Column | str = "doc_id") -> Column:
 
 
 def drop_unknown_language(docs: DataFrame) -> DataFrame:
-    """``docs`` without the rows whose text is in no language: null or without a letter."""
-    found = predict_language(docs.select(F.struct(*docs.columns).alias("row"), "text"),
-                             reference_texts(docs.filter(~held_out())))
+    """``docs`` without the rows whose text is in no language: null or without a letter.
+
+    Without labelled text to learn from, languages stay unknown and only those rows are dropped.
+    """
+    references = reference_texts(docs.filter(~held_out()))
+    if not references:
+        return docs.filter(F.col("text").rlike(r"\p{L}"))
+    found = predict_language(docs.select(F.struct(*docs.columns).alias("row"), "text"), references)
     return found.filter(F.col("lang_pred") != UNKNOWN).select("row.*")
 
 

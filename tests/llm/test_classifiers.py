@@ -57,6 +57,21 @@ def test_language_of_held_out_documents(spark):
     assert {r.lang_pred for r in language_id.predict_language(docs, ()).collect()} == {"und"}
 
 
+def test_languages_of_long_documents_only(spark):
+    rng = random.Random(6)
+    docs = documents(spark, [words(rng, 900) for _ in range(12)]).unionByName(
+        documents(spark, ["7 " * 3000 + words(rng, 2000, "de") for _ in range(12)], 100, "de"))
+    references = language_id.reference_texts(docs)
+    assert [k for k, _ in references] == ["de", "en"] and max(len(v) for _, v in references) <= 12 * 3001
+    found = language_id.predict_language(docs, references).collect()
+    assert len(found) == 24 and all(r.lang_pred == r.lang for r in found)
+
+
+def test_documents_without_labels_are_kept(spark):
+    docs = documents(spark, ["some words", "слова", None, "", "12 !?"], lang=None)
+    assert sorted(r.doc_id for r in language_id.drop_unknown_language(docs).collect()) == [0, 1]
+
+
 def test_quality_of_held_out_documents(spark):
     rng = random.Random(3)
 
