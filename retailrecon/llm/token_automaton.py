@@ -27,8 +27,8 @@ import numpy as np
 
 CHUNK = 128
 BATCH_CHARS = 1_000_000
-MAX_STATES = 1 << 20
-SLOTS = 1 << 21  # of the transition table; a power of two
+STATE_BITS = 21
+SLOTS = 1 << STATE_BITS  # of the transition table; a power of two, and more than there are ever states
 LETTER, SPACE, OTHER, NUMBER, ODD = 1, 2, 3, 4, 5
 
 
@@ -75,14 +75,18 @@ class TokenAutomaton:
     def _encode(self, text: str) -> list[int]:
         return self.tokenizer.encode(text, add_special_tokens=False).ids
 
-    def _clear(self) -> None:
-        """Drop all states but the first; those that texts need are made again."""
+    def _clear(self, keep: int = 0) -> int:
+        """Drop all states but the first and ``keep``, whose new number is returned; those that
+        texts need are made again."""
         first = (("", "", 0),)
-        self.states, self.number, self.follows = [first], {first: 0}, {}
+        kept = self.states[keep] if keep else first
+        self.states, self.follows = list(dict.fromkeys([first, kept])), {}
+        self.number = {state: i for i, state in enumerate(self.states)}
         # Transitions in an open hash table. An entry holds, from its upper bits down, the key
-        # (state * 512 + symbol), the next state (20 bits) and 16 more than the change in tokens (5 bits).
+        # (state * 512 + symbol), the next state (21 bits) and 16 more than the change in tokens (5 bits).
         self.table = np.full(SLOTS, -1, np.int64)
         self.token, self.used = np.zeros(SLOTS, np.int32), 0
+        return self.number[kept]
 
     def _joined(self, a: str, b: str) -> bool:
         """Whether ``a`` followed by ``b`` stays these two tokens."""
@@ -105,7 +109,7 @@ class TokenAutomaton:
         slot = self._slot(key)
         while self.table[slot] >= 0:
             slot = (slot + 1) % SLOTS
-        self.table[slot], self.token[slot] = key << 25 | to << 5 | before + 17, self.vocab[token]
+        self.table[slot], self.token[slot] = key << STATE_BITS + 5 | to << 5 | before + 17, self.vocab[token]
         self.used += 1
 
     @staticmethod
@@ -117,7 +121,7 @@ class TokenAutomaton:
         """Slots and entries of transitions; missing ones are made."""
         slots = self._slot(keys)
         entries = self.table[slots]
-        wrong = np.flatnonzero(entries >> 25 != keys)
+        wrong = np.flatnonzero(entries >> STATE_BITS + 5 != keys)
         while len(wrong):
             free = entries[wrong] < 0
             for key in np.unique(keys[wrong[free]]).tolist():
@@ -125,7 +129,7 @@ class TokenAutomaton:
             slots[wrong[free]] = self._slot(keys[wrong[free]])
             slots[wrong[~free]] = slots[wrong[~free]] + 1 & SLOTS - 1
             entries[wrong] = self.table[slots[wrong]]
-            wrong = wrong[entries[wrong] >> 25 != keys[wrong]]
+            wrong = wrong[entries[wrong] >> STATE_BITS + 5 != keys[wrong]]
         return slots, entries
 
     def _read(self, symbols: np.ndarray, first: np.ndarray, length: np.ndarray, state: np.ndarray,
@@ -137,7 +141,7 @@ class TokenAutomaton:
         running = np.searchsorted(-length[order], -np.arange(length.max(initial=0)), "left")
         for n in running.tolist():
             slots, entries = self._find((now[:n] << 9) + symbols[at[:n]])
-            now[:n] = entries >> 5 & MAX_STATES - 1
+            now[:n] = entries >> 5 & (1 << STATE_BITS) - 1
             count[:n] += (entries & 31) - 16
             if tokens is not None:
                 tokens[at[:n]] = self.token[slots]
@@ -202,8 +206,6 @@ class TokenAutomaton:
 
     def _count(self, symbols: np.ndarray, bounds: np.ndarray, tokens: np.ndarray | None) -> np.ndarray:
         """Number of tokens of each text."""
-        if self.used > SLOTS // 2:
-            self._clear()
         chunks = -(-np.diff(bounds) // CHUNK)
         text = np.repeat(np.arange(len(chunks)), chunks)
         index = np.arange(len(text)) - np.repeat(np.cumsum(chunks) - chunks, chunks)
@@ -213,17 +215,34 @@ class TokenAutomaton:
         head = word_ends[np.searchsorted(word_ends, first)] + 1 - first if len(first) else first
         constant = head <= length
         head = np.minimum(head, length)
+        # A symbol makes at most one transition, so this many chunks fill at most a quarter of the table.
+        counts, state, step = np.zeros(len(first), np.int64), 0, max(1, SLOTS // 4 // CHUNK)
+        for a in range(0, len(first), step):
+            if self.used > SLOTS // 2:
+                state = self._clear(state)
+            part = slice(a, a + step)
+            counts[part], state = self._count_chunks(symbols, first[part], length[part], head[part], constant[part],
+                                                     index[part] == 0, state, tokens)
+        return np.bincount(text, counts, len(chunks)).astype(np.int64)
+
+    def _count_chunks(self, symbols: np.ndarray, first: np.ndarray, length: np.ndarray, head: np.ndarray, constant: np.ndarray,
+                      opens: np.ndarray, state: int, tokens: np.ndarray | None) -> tuple[np.ndarray, int]:
+        """Number of tokens of each of the chunks in a row, and the exit state of the last.
+
+        ``head`` is the part up to the first word end, ``constant`` whether there is one, ``opens``
+        whether a text begins; ``state`` is the exit state of the chunk before the first.
+        """
         exits, counts = self._read(symbols, first + head, length - head, np.zeros(len(first), int), tokens)
         # Compose the maps: an entry state is known once the chunk to the left has its exit state.
         known, waiting = constant.copy(), np.ones(len(first), bool)
         while waiting.any():
-            ready = np.flatnonzero(waiting & ((index == 0) | np.roll(known, 1)))
-            entry = np.where(index[ready] == 0, 0, exits[ready - 1])
+            ready = np.flatnonzero(waiting & (opens | np.append(True, known[:-1])))
+            entry = np.where(opens[ready], 0, np.where(ready == 0, state, exits[ready - 1]))
             out, more = self._read(symbols, first[ready], head[ready], entry, tokens)
             counts[ready] += more
             exits[ready] = np.where(constant[ready], exits[ready], out)
             known[ready], waiting[ready] = True, False
-        return np.bincount(text, counts, len(chunks)).astype(np.int64)
+        return counts, int(exits[-1])
 
     def _batches(self, texts: list[str]) -> list[tuple[int, int]]:
         """Ranges of texts of about ``BATCH_CHARS`` characters."""

@@ -27,6 +27,17 @@ def test_automaton_equals_tokenizer():
     assert automaton.counts(texts[::-1]).tolist() == [len(x) for x in want[::-1]]
 
 
+def test_texts_that_need_more_transitions_than_fit(monkeypatch):
+    monkeypatch.setattr(token_automaton, "SLOTS", 1 << 12)
+    rng = random.Random(2)
+    letters = "".join(rng.choices("abcdefghijklmnopqrstuvwxyz", k=30_000))
+    texts = ["short", letters, " ".join(letters[i:i + 30] for i in range(0, 30_000, 30)), "end " + letters[:999]]
+    automaton = token_automaton.TokenAutomaton(FILE)
+    want = [automaton._encode(t) for t in texts]
+    assert automaton.counts(texts).tolist() == [len(x) for x in want]
+    assert [x.tolist() for x in automaton.ids(texts)] == want
+
+
 def test_counts_per_document(spark):
     texts = [None, "", "héllo wörld", words(random.Random(3), 4000)]
     rows = token_counts.token_counts(with_clashes(documents(spark, texts)), FILE).orderBy("doc_id").collect()
