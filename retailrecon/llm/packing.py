@@ -17,15 +17,15 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from ..operators.sampling import with_positions
 from ..tables import read_table
 from .common import saved
 from .token_automaton import load_automaton
 
 END_ID = 1
+BROADCAST_ROWS = 1_000_000
 
 
 def tokenize_pieces(docs: DataFrame, tokenizer_file: str, capacity: int = 4096, end_id: int = END_ID) -> DataFrame:
@@ -139,34 +139,45 @@ def pack_pieces(pieces: DataFrame, capacity: int = 4096) -> DataFrame:
     """``pieces`` with ``sequence_id`` and ``offset``: their places in sequences of at most
     ``capacity`` tokens, without gaps.
 
-    Needs ``doc_id``, ``piece`` and ``length`` (1 to ``capacity``); other columns are kept.
-    The driver holds one count per length.
+    Needs ``length`` (1 to ``capacity``); other columns are kept.  Which of the pieces of
+    equal length takes which place follows the order of the rows.  The driver holds one
+    count per length.
     """
-    pieces = saved(pieces, "pieces")
+    # Rows are written once, in order of length within each task, and numbered from the counts
+    # of these runs, so that the tokens are never shuffled.
+    schema = pieces.schema
+    pieces = saved(pieces.sortWithinPartitions("length").withColumn("_at", F.monotonically_increasing_id())
+                   .withColumn("_task", F.shiftright("_at", 33)), "pieces")
     counts = np.zeros(capacity + 1, np.int64)
     for length, n in pieces.groupBy("length").count().collect():
         counts[length] = n
     plan = packing_plan(counts)
-    numbered = with_positions(pieces, ["length", "doc_id", "piece"], "_number")
+    smaller = np.concatenate([[0], np.cumsum(counts)[:-1]])
+    runs = saved(pieces.groupBy("_task", "length").agg(F.min("_at").alias("_first"), F.count("*").alias("_n"))
+                 .withColumn("_before", F.sum("_n").over(Window.partitionBy("length").orderBy("_task")) - F.col("_n"))
+                 .drop("_n"), "runs")
+    runs = F.broadcast(runs) if runs.count() <= BROADCAST_ROWS else runs
+    numbered = (pieces.join(runs, ["_task", "length"]).withColumn("_number", F.col("_before") + F.col("_at") - F.col("_first"))
+                .select(*schema.names, "_number"))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            number = batch.column(batch.schema.get_field_index("_number")).to_numpy()
+            length, number = (batch.column(batch.schema.get_field_index(c)).to_numpy() for c in ("length", "_number"))
+            number = number + smaller[length]
             first, sequence, offset = plan[np.searchsorted(plan[:, 0], number, "right") - 1].T
             yield (batch.drop_columns(["_number"]).append_column("sequence_id", pa.array(sequence + number - first))
                    .append_column("offset", pa.array(offset)))
 
     long = F.lit(0).cast("long")
-    return numbered.mapInArrow(run, pieces.withColumns({"sequence_id": long, "offset": long}).schema)
+    return numbered.mapInArrow(run, numbered.drop("_number").withColumns({"sequence_id": long, "offset": long}).schema)
 
 
 def pack_documents_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Place of every piece of every document in sequences of 4,096 tokens, with a checksum of its ids."""
-    return pack_corpus(read_table(spark, data_dir, "documents"))
+    packed = pack_corpus(read_table(spark, data_dir, "documents"))
+    return packed.select("doc_id", "piece", "start", "length", F.crc32("tokens").alias("ids_crc32"), "sequence_id", "offset")
 
 
 def pack_corpus(docs: DataFrame) -> DataFrame:
-    """Pieces of ``docs`` under the word tokenizer in ``TOKENIZER_DIR``, packed, with the CRC-32
-    of their ids in place of the ids."""
-    pieces = tokenize_pieces(docs, os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
-    return pack_pieces(pieces.withColumn("ids_crc32", F.crc32("tokens")).drop("tokens"))
+    """Pieces of ``docs`` under the word tokenizer in ``TOKENIZER_DIR``, with their ``tokens``, packed."""
+    return pack_pieces(tokenize_pieces(docs, os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")))

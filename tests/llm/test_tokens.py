@@ -64,6 +64,16 @@ def test_packing_keeps_every_token(spark):
     assert packing.pack_pieces(pieces.limit(0), 512).count() == 0
 
 
+def test_packed_corpus_holds_the_tokens(spark):
+    texts = ["some words", None, words(random.Random(5), 4000)]
+    automaton = token_automaton.load_automaton(FILE)
+    found = {}
+    for r in packing.pack_corpus(documents(spark, texts)).orderBy("doc_id", "piece").collect():
+        assert len(r.tokens) == 4 * r.length
+        found[r.doc_id] = found.get(r.doc_id, b"") + r.tokens
+    assert found == {i: np.array([*automaton._encode(t or ""), 1], "<u4").tobytes() for i, t in enumerate(texts)}
+
+
 def test_plan_is_near_the_lower_bound():
     for seed in range(5):
         rng = np.random.default_rng(seed)
