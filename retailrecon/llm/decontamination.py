@@ -1,8 +1,8 @@
 """Documents that hold passages of benchmark items.
 
 A document is searched in windows of the length of an item.  A window like the
-item shares word shingles with it, and each shared shingle tells where the window
-must begin, so only those windows are looked at.  Their SimHash fingerprints are
+item shares most word shingles with it, in whatever order, so only windows that
+hold enough shingles of items of that length are looked at.  Their SimHash fingerprints are
 compared with those of the items of that length through blocks of bits: two
 fingerprints within ``max_bits`` agree in at least one of ``max_bits + 1`` blocks.
 Windows found near an item pass if their shingles, weighted by how often they
@@ -67,14 +67,27 @@ def contaminated(docs: DataFrame, benchmark: DataFrame, max_bits: int = 15, leas
                   .filter(F.size("item") >= 5).dropDuplicates()
                   .select("item_id", "item", F.size("item").alias("length"), shingles_of("item").alias("item_shingles"),
                           fingerprint_of("item").alias("item_print")), "items")
-    marks = saved(items.select("length", F.posexplode("item_shingles").alias("item_at", "shingle")).distinct(), "shingles")
+    marks = saved(items.select("length", F.explode("item_shingles").alias("shingle")).distinct(), "shingles")
     marks = F.broadcast(marks) if marks.count() <= BROADCAST_ROWS else marks
 
-    texts = docs.filter("doc_id is not null").select("doc_id", words_of("text").alias("words"))
-    hits = (texts.select("doc_id", "words", F.posexplode(shingles_of("words")).alias("at", "shingle")).join(marks, "shingle")
-            .withColumn("first_word", F.greatest(F.lit(0), F.least(F.col("at") - F.col("item_at"), F.size("words") - F.col("length"))))
-            .select("doc_id", "length", "first_word", F.slice("words", F.col("first_word") + 1, F.col("length")).alias("window")))
-    windows = saved(hits.dropDuplicates(["doc_id", "length", "first_word", "window"]), "windows")
+    texts = docs.filter("doc_id is not null").select("doc_id", "text", F.xxhash64("text").alias("text_key"))
+    hits = (texts.select("text_key", words_of("text").alias("words"))
+            .select("text_key", F.size("words").alias("n_words"), F.posexplode(shingles_of("words")).alias("at", "shingle"))
+            .join(marks, "shingle").groupBy("text_key", "n_words", "length").agg(F.sort_array(F.collect_set("at")).alias("at"))
+            .withColumn("span", F.least("n_words", "length") - 4))  # shingles of a window
+    # Of a and b shingles, a similarity of s needs s / (1 + s) * (a + b) shared ones. Windows hold that
+    # many if they begin at or before one hit and end at or behind the one that completes the number.
+    needed = F.ceil((F.col("length") - 4 + F.col("span")) * (least / (1 + least)) - 1e-9).cast("int")
+    places = saved(hits.withColumn("needed", F.greatest(needed, F.lit(1))).filter("size(at) >= needed")
+                   .select("text_key", "length", F.expr("""array_distinct(flatten(transform(
+                       filter(sequence(0, size(at) - needed), i -> at[i + needed - 1] - at[i] < span),
+                       i -> sequence(greatest(0, at[i + needed - 1] - span + 1), least(at[i], n_words - span - 4)))))""").alias("starts"))
+                   .filter("size(starts) > 0"), "places")
+    places = F.broadcast(places) if places.count() <= BROADCAST_ROWS else places
+    windows = saved(texts.join(places, "text_key").select("doc_id", "length", "starts", words_of("text").alias("words"))
+                    .select("doc_id", "length", "words", F.explode("starts").alias("first_word"))
+                    .select("doc_id", "length", "first_word", F.slice("words", F.col("first_word") + 1, F.col("length")).alias("window"))
+                    .dropDuplicates(["doc_id", "length", "first_word", "window"]), "windows")
 
     # A passage that many documents share is compared once.
     passages = (windows.select("length", "window").distinct().withColumn("print", fingerprint_of("window"))

@@ -112,3 +112,13 @@ def test_benchmark_passages(spark):
     assert {r.doc_id for r in kept.collect()} == set(range(len(texts))) - {d for d, _ in found}
     assert decontamination.contaminated(docs.limit(0), benchmark).count() == 0
     assert decontamination.contaminated(docs, benchmark.limit(0)).count() == 0
+
+
+def test_benchmark_passages_with_swapped_halves(spark):
+    rng = random.Random(10)
+    item = [f"{w}{i}" for i, w in enumerate(words(rng, 40).split())]
+    benchmark = spark.createDataFrame([(7, " ".join(item))], "item_id long, text string")
+    swapped = " ".join(item[20:] + item[:20])
+    docs = documents(spark, [f"{words(rng, 50)} {swapped} {words(rng, 50)}", swapped, " ".join(item[20:])])
+    found = decontamination.contaminated(docs, benchmark).orderBy("doc_id").collect()
+    assert [tuple(r) for r in found] == [(0, 7, 0.8, 50), (1, 7, 0.8, 0)]
