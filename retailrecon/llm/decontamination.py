@@ -90,13 +90,13 @@ def contaminated(docs: DataFrame, benchmark: DataFrame, max_bits: int = 15, leas
                     .dropDuplicates(["doc_id", "length", "first_word", "window"]), "windows")
 
     # A passage that many documents share is compared once.
-    passages = (windows.select("length", "window").distinct().withColumn("print", fingerprint_of("window"))
+    passages = (saved(windows.select("length", "window").distinct().withColumn("print", fingerprint_of("window"))
+                      .withColumn("shingles", shingles_of("window")), "passages")
                 .select("*", F.posexplode(blocks_of("print", max_bits)).alias("block", "bits")))
     blocks = items.select("*", F.posexplode(blocks_of("item_print", max_bits)).alias("block", "bits"))
     found = (passages.join(blocks, ["length", "block", "bits"])
              .filter(F.bit_count(F.col("print").bitwiseXOR(F.col("item_print"))) <= max_bits)
              .dropDuplicates(["length", "window", "item_id", "item_shingles"])
-             .withColumn("shingles", shingles_of("window"))
              .withColumn("similarity", shingle_similarity("shingles", "item_shingles"))
              .filter(F.col("similarity") >= least).select("length", "window", "item_id", "similarity"))
     return (windows.join(found, ["length", "window"]).groupBy("doc_id", "item_id")
