@@ -6,8 +6,9 @@ occurs as often as there are suffixes below it.  Suffixes are divided by their
 first word among groups that fit in memory, and each group grows its own trees:
 level by level, a node's count is the sum over the leaves below it.
 
-A first word too frequent for one group is extended to whole suffixes.  These go to
-several groups, whose counts of shorter phrases are added up afterwards.
+A prefix that ends in a word too frequent for one group is extended by the next word, so
+such suffixes go to several groups.  Only phrases made of frequent words alone are then
+counted in parts, and the parts added up.
 """
 
 from __future__ import annotations
@@ -142,11 +143,13 @@ def phrase_counts(docs: DataFrame, max_words: int, least: int, group_suffixes: i
             rows, counts = suffix_rows(numbers, max_words, cut)
             rows, counts = rows[rows[:, 1] >= 0], counts[rows[:, 1] >= 0]
             own = hashes(words, lang)
-            key = own[rows[:, 0]]
-            spread = np.isin(key, frequent)
+            key, length = own[rows[:, 0]], np.ones(len(rows), np.int64)
             for level in range(1, max_words):
-                key = np.where(spread, key * np.uint64(0x9E3779B97F4A7C15) + own[rows[:, level]], key)
-            group = ((key >> np.uint64(11)) % np.uint64(groups)).astype(np.int64) * 2 + spread
+                longer = (length == level) & np.isin(own[rows[:, level - 1]], frequent)
+                key = np.where(longer, key * np.uint64(0x9E3779B97F4A7C15) + own[rows[:, level]], key)
+                length += longer
+            # The group also tells the length of its prefixes.
+            group = ((key >> np.uint64(11)) % np.uint64(groups)).astype(np.int64) * max_words + length - 1
             order = np.argsort(group, kind="stable")
             rows, counts, group = rows[order], counts[order], group[order]
             cuts = np.flatnonzero(np.r_[True, group[1:] != group[:-1]][:len(group)])
@@ -164,7 +167,7 @@ def phrase_counts(docs: DataFrame, max_words: int, least: int, group_suffixes: i
                                   ["group", "lang", "words", "suffixes", "counts"])
 
     def grow(table: pa.Table) -> pa.Table:
-        partial, found = table["group"][0].as_py() % 2, []
+        prefix, found = table["group"][0].as_py() % max_words + 1, []
         for lang in table["lang"].unique().to_pylist():
             own = table.filter(pc.equal(table["lang"], lang))
             lists = pa.concat_arrays(own["words"].chunks)
@@ -177,7 +180,7 @@ def phrase_counts(docs: DataFrame, max_words: int, least: int, group_suffixes: i
             counts = np.concatenate([np.frombuffer(c, np.int32) for c in own["counts"].to_pylist()]).astype(np.int64)
             for phrases, n in tree_counts(np.concatenate(rows), counts):
                 size = phrases.shape[1]
-                kept = np.flatnonzero((n >= least) | bool(partial and size < max_words))
+                kept = np.flatnonzero((n >= least) | (size < prefix))  # shorter ones are counted in part
                 text = pc.binary_join_element_wise(*[words.dictionary.take(pa.array(phrases[kept, i])) for i in range(size)], " ")
                 found.append(pa.table({"lang": pa.array([lang] * len(kept), pa.string()), "phrase": text.cast(pa.string()),
                                        "size": pa.array(np.full(len(kept), size, np.int32)), "n": pa.array(n[kept])}))
