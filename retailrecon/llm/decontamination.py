@@ -2,9 +2,9 @@
 
 A document is searched in windows of the length of an item.  A window like the
 item shares most word shingles with it, in whatever order, so only windows that
-hold enough shingles of items of that length are looked at.  Their SimHash fingerprints are
-compared with those of the items of that length through blocks of bits: two
-fingerprints within ``max_bits`` agree in at least one of ``max_bits + 1`` blocks.
+hold enough shingles of items of that length are looked at.  They meet the items that
+share one of a few shingles, and their SimHash fingerprints are compared through blocks of bits:
+two fingerprints within ``max_bits`` agree in at least one of ``max_bits + 1`` blocks.
 Windows found near an item pass if their shingles, weighted by how often they
 occur, are similar enough.
 
@@ -60,7 +60,8 @@ def contaminated(docs: DataFrame, benchmark: DataFrame, max_bits: int = 15, leas
 
     Words are runs of letters and digits in any case; shingles have five.  Items of fewer
     than five words are too short to tell a leak and are found nowhere, as are null
-    texts and rows without an id.  A document shorter than an item is compared whole.  Repeated
+    texts and rows without an id.  Of windows of 50 words or more that only just reach ``least``, one to three
+    in a hundred differ in more than ``max_bits`` bits and are missed.  A document shorter than an item is compared whole.  Repeated
     rows give one result.  Only ``doc_id``, ``item_id`` and ``text`` are read.
     """
     items = saved(benchmark.filter("item_id is not null").select("item_id", words_of("text").alias("item"))
@@ -89,12 +90,20 @@ def contaminated(docs: DataFrame, benchmark: DataFrame, max_bits: int = 15, leas
                     .select("doc_id", "length", "first_word", F.slice("words", F.col("first_word") + 1, F.col("length")).alias("window"))
                     .dropDuplicates(["doc_id", "length", "first_word", "window"]), "windows")
 
-    # A passage that many documents share is compared once.
-    passages = (saved(windows.select("length", "window").distinct().withColumn("print", fingerprint_of("window"))
-                      .withColumn("shingles", shingles_of("window")), "passages")
-                .select("*", F.posexplode(blocks_of("print", max_bits)).alias("block", "bits")))
-    blocks = items.select("*", F.posexplode(blocks_of("item_print", max_bits)).alias("block", "bits"))
-    found = (passages.join(blocks, ["length", "block", "bits"])
+    # A passage that many documents share is compared once.  Of two lists of m and n shingles in order, which
+    # share s / (1 + s) * (m + n), the first ones (one more than may be missing) share one already.
+    def first_shingles(shingles: str, least_shared: Column) -> Column:
+        size = F.greatest(F.size(shingles) - F.greatest(least_shared, F.lit(1)) + 1, F.lit(0))
+        return F.explode(F.array_distinct(F.slice(F.sort_array(shingles), F.lit(1), size.cast("int"))))
+
+    passages = saved(windows.select("length", "window").distinct().withColumn("print", fingerprint_of("window"))
+                     .withColumn("shingles", shingles_of("window")), "passages")
+    shared = F.ceil((F.col("length") - 4 + F.size("shingles")) * (least / (1 + least)) - 1e-9)
+    passages = passages.select("*", blocks_of("print", max_bits).alias("blocks"), first_shingles("shingles", shared).alias("shingle"))
+    blocks = items.select("*", blocks_of("item_print", max_bits).alias("item_blocks"),
+                          first_shingles("item_shingles", F.ceil(F.size("item_shingles") * least - 1e-9)).alias("shingle"))
+    found = (passages.join(blocks, ["length", "shingle"])
+             .filter(F.exists(F.arrays_zip("blocks", "item_blocks"), lambda x: x["blocks"] == x["item_blocks"]))
              .filter(F.bit_count(F.col("print").bitwiseXOR(F.col("item_print"))) <= max_bits)
              .dropDuplicates(["length", "window", "item_id", "item_shingles"])
              .withColumn("similarity", shingle_similarity("shingles", "item_shingles"))
@@ -105,10 +114,11 @@ def contaminated(docs: DataFrame, benchmark: DataFrame, max_bits: int = 15, leas
 
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
-    """``docs`` without those that hold a benchmark item."""
-    name = unused_name(docs, "_id")
-    found = saved(contaminated(docs, benchmark).select(F.col("doc_id").alias(name)).distinct(), "contaminated")
-    return docs.join(found, F.col("doc_id") == F.col(name), "left_anti")
+    """``docs`` without the rows that hold a benchmark item, whether they have a doc_id or not."""
+    name, key = unused_name(docs, "_row"), F.xxhash64("text")
+    found = contaminated(docs.select(key.alias("doc_id"), "text").filter("text is not null"), benchmark)
+    found = saved(found.select(F.col("doc_id").alias(name)).distinct(), "contaminated")
+    return docs.withColumn(name, key).join(found, name, "left_anti").select(*docs.columns)
 
 
 def contaminated_job(spark: SparkSession, data_dir: str) -> DataFrame:

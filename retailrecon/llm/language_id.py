@@ -14,6 +14,7 @@ parsed side by side with one table look-up per letter and language.
 from __future__ import annotations
 
 import math
+from collections import Counter
 from collections.abc import Iterator
 from functools import lru_cache
 
@@ -23,11 +24,13 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..tables import read_table
-from .common import spread_sample
+from .common import spread_sample, unused_name
 
 UNKNOWN = "und"
+LETTERS, DIGITS = 64, 16  # letters with a symbol of their own, and symbols that write the others
 PIECE = 512  # letters parsed in a row; every piece begins a phrase
 BATCH_CHARS = 1_000_000
+REFERENCE_SYMBOLS = 60_000  # a table takes 40 MB at most
 
 
 def suffix_automaton(symbols: list[int]) -> list[dict[int, int]]:
@@ -64,14 +67,17 @@ class PhraseParser:
 
     def __init__(self, references: tuple[tuple[str, str], ...]):
         self.languages = [name for name, _ in references]
-        letters = sorted({c for _, text in references for c in text.lower() if c.isalpha()})
-        # 0 stands for anything between words, the highest number for letters of no reference text.
-        self.symbol = np.array([len(letters) + 1 if chr(i).isalpha() else 0 for i in range(0x110000)], np.uint16)
-        for i, c in enumerate(letters, 1):
+        letters = Counter(c for _, text in references for c in text.lower() if c.isalpha())
+        # 0 stands for anything between words.  The most frequent letters have a symbol each, and so have
+        # all letters of no reference text together.  Where there are more letters, the others are
+        # written in digits instead, so that the tables stay narrow whatever the script.
+        self.own, self.digits = min(len(letters), LETTERS), DIGITS * (len(letters) > LETTERS)
+        self.symbol = np.array([self.own + self.digits + 1 if chr(i).isalpha() else 0 for i in range(0x110000)], np.uint8)
+        for i, c in enumerate(sorted(letters, key=lambda c: (-letters[c], c))[:LETTERS], 1):
             self.symbol[ord(c)] = i
-        self.width, self.tables, self.begin, self.bits = len(letters) + 2, [], [], []
+        self.width, self.tables, self.begin, self.bits = self.own + self.digits + 2, [], [], []
         for _, text in references:
-            steps = suffix_automaton(self.symbols([text])[0].tolist())
+            steps = suffix_automaton(self.symbols([text])[0][:REFERENCE_SYMBOLS].tolist())
             # An entry is twice the offset of the next state's row, and 1 more where a phrase begins.
             # A letter that the reference lacks is a phrase by itself and leads to the last row.
             start = np.full(self.width, len(steps) * self.width * 2 + 1, np.int32)
@@ -88,17 +94,25 @@ class PhraseParser:
     def symbols(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
         """The texts' symbols one after another, one 0 between words, and where each text ends."""
         lower = [t.lower() for t in texts]
-        found = self.symbol[np.frombuffer("\n".join([*lower, ""]).encode("utf-32-le"), np.uint32)]
+        points = np.frombuffer("\n".join([*lower, ""]).encode("utf-32-le"), np.uint32)
+        found, ends = self.symbol[points], np.cumsum([len(t) + 1 for t in lower])
+        coded = found > self.own + self.digits
+        if self.digits and coded.any():
+            size = np.where(coded, 4, 1)
+            last = np.cumsum(size) - 1
+            found, points, ends = np.repeat(found, size), points[coded], last[ends - 1] + 1
+            for i in range(4):  # a letter's number modulo 16 ** 4
+                found[last[coded] - i] = self.own + 1 + (points >> 4 * i & 15)
         keep = np.ones(len(found), bool)
         keep[1:] = (found[1:] > 0) | (found[:-1] > 0)
-        ends = np.cumsum([len(t) + 1 for t in lower])
         return found[keep].astype(np.int32), np.cumsum(keep)[ends - 1]
 
     def __call__(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
         """Bits per letter of each text in each language, and whether it has a letter."""
         symbols, ends = self.symbols(texts)
         starts = np.concatenate([[0], ends[:-1]])
-        has_letter = np.add.reduceat(symbols > 0, starts, dtype=np.int64) * (ends > starts) > 0
+        letters = np.concatenate([[0], np.cumsum(symbols > 0)])
+        has_letter = letters[ends] > letters[starts]
         pieces = -(-(ends - starts) // PIECE)
         text = np.repeat(np.arange(len(texts)), pieces)
         first = starts[text] + PIECE * (np.arange(len(text)) - np.repeat(np.cumsum(pieces) - pieces, pieces))
@@ -133,14 +147,16 @@ def reference_texts(labelled: DataFrame, documents: int = 64, max_chars: int = 3
     usable = (labelled.filter(F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}"))
               .select("doc_id", "lang", F.substring("text", start, F.lit(max_chars)).alias("text")))
     found: dict[str, str] = {}
-    for lang, text in sorted(spread_sample(usable, "doc_id", documents, ["lang"]).select("lang", "text").collect()):
+    chosen = spread_sample(usable, "doc_id", documents, ["lang"]).select("lang", F.xxhash64("text").alias("order"), "text")
+    for lang, _, text in sorted(chosen.collect()):
         if len(found.setdefault(lang, "")) < chars:
             found[lang] += text + "\n"
     return tuple(sorted((k, v) for k, v in found.items() if any(c.isalpha() for c in v)))
 
 
-def predict_language(docs: DataFrame, references: tuple[tuple[str, str], ...]) -> DataFrame:
-    """Every row of ``docs`` with ``lang_pred`` and ``score``, from ``text`` alone.
+def predict_language(docs: DataFrame, references: tuple[tuple[str, str], ...],
+                     names: tuple[str, str] = ("lang_pred", "score")) -> DataFrame:
+    """Every row of ``docs`` with ``lang_pred`` and ``score`` (or other ``names``), from ``text`` alone.
 
     ``lang_pred`` is a language of the references, or ``und`` for a text that is null
     or has no letter and where there are no references.  ``score`` (0 to 1) is how much
@@ -148,7 +164,7 @@ def predict_language(docs: DataFrame, references: tuple[tuple[str, str], ...]) -
     other, 0 for ``und``.  Of equal languages the first by name wins.  Columns of
     these names in ``docs`` are replaced.
     """
-    docs = docs.drop("lang_pred", "score")
+    docs = docs.drop(*names)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         parser = load_parser(references) if references else None
@@ -171,10 +187,10 @@ def predict_language(docs: DataFrame, references: tuple[tuple[str, str], ...]) -
                 margin = 1 - two[0] / np.maximum(two[1], 1e-9) if len(two) > 1 else np.ones(len(part))
                 lang += [parser.languages[i] if ok else UNKNOWN for i, ok in zip(best, has_letter)]
                 score += np.where(has_letter, np.clip(margin, 0, 1), 0.0).tolist()
-            yield (batch.append_column("lang_pred", pa.array(lang, pa.string()))
-                   .append_column("score", pa.array(score, pa.float64())))
+            yield (batch.append_column(names[0], pa.array(lang, pa.string()))
+                   .append_column(names[1], pa.array(score, pa.float64())))
 
-    return docs.mapInArrow(run, docs.withColumns({"lang_pred": F.lit(""), "score": F.lit(0.0)}).schema)
+    return docs.mapInArrow(run, docs.withColumns({names[0]: F.lit(""), names[1]: F.lit(0.0)}).schema)
 
 
 def held_out(doc_id: Column | str = "doc_id") -> Column:
@@ -190,8 +206,8 @@ def drop_unknown_language(docs: DataFrame) -> DataFrame:
     references = reference_texts(docs.filter(~held_out()))
     if not references:
         return docs.filter(F.col("text").rlike(r"\p{L}"))
-    found = predict_language(docs.select(F.struct(*docs.columns).alias("row"), "text"), references)
-    return found.filter(F.col("lang_pred") != UNKNOWN).select("row.*")
+    names = unused_name(docs, "lang_pred"), unused_name(docs, "score")
+    return predict_language(docs, references, names).filter(F.col(names[0]) != UNKNOWN).drop(*names)
 
 
 def language_job(spark: SparkSession, data_dir: str) -> DataFrame:

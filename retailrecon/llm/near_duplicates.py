@@ -22,13 +22,14 @@ from itertools import combinations, repeat
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..tables import read_table
 from .common import connected_components, saved, unused_name
 
 PIVOTS = np.random.default_rng(7).integers(0, 2**64, size=24, dtype=np.uint64)
+BROADCAST_ROWS = 1_000_000
 
 
 def text_fingerprint(text: str | None, shingle_words: int) -> int:
@@ -53,13 +54,13 @@ def text_fingerprint(text: str | None, shingle_words: int) -> int:
 
 
 def fingerprints(docs: DataFrame, shingle_words: int = 4) -> DataFrame:
-    """``doc_id`` and ``fingerprint`` of every row; words are split at ASCII white space."""
+    """``docs`` with ``fingerprint`` in place of ``text``, its last column; words are split at ASCII white space."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            prints = [text_fingerprint(t.as_py(), shingle_words) for t in batch.column(1)]
-            yield pa.record_batch([batch.column(0), pa.array(prints, pa.int64())], ["doc_id", "fingerprint"])
+            prints = [text_fingerprint(t.as_py(), shingle_words) for t in batch.column("text")]
+            yield batch.drop_columns(["text"]).append_column("fingerprint", pa.array(prints, pa.int64()))
 
-    return docs.select("doc_id", "text").mapInArrow(run, docs.select("doc_id", F.lit(0).cast("long").alias("fingerprint")).schema)
+    return docs.mapInArrow(run, docs.drop("text").withColumn("fingerprint", F.lit(0).cast("long")).schema)
 
 
 def block_choices(n: int, max_bits: int) -> tuple[list[tuple[int, int]], list[tuple[int, ...]]]:
@@ -140,37 +141,58 @@ def fingerprint_links(groups: DataFrame, max_bits: int = 4, bucket_rows: int = 4
     return rows.select("rep", "fingerprint", "key", "pair").mapInArrow(run, "a long, b long")
 
 
+def row_key() -> Column:
+    """A number that rows with the same doc_id (or none) and text share."""
+    return F.xxhash64(F.col("doc_id").isNull(), "doc_id", F.col("text").isNull(), "text")
+
+
+def fingerprint_components(prints: DataFrame, max_bits: int) -> DataFrame:
+    """``_print`` and ``component``, a number that all fingerprints linked to one another share."""
+    groups = saved(prints.select("fingerprint").distinct(), "distinct-fingerprints")
+    links = fingerprint_links(groups.select(F.col("fingerprint").alias("rep"), "fingerprint"), max_bits)
+    return (groups.join(connected_components(links), F.col("fingerprint") == F.col("node"), "left")
+            .select(F.col("fingerprint").alias("_print"), F.coalesce("component", "fingerprint").alias("component")))
+
+
 def near_duplicates(docs: DataFrame, shingle_words: int = 4, max_bits: int = 4) -> DataFrame:
     """``doc_id``, ``fingerprint`` (long) and ``component_id`` of every row of ``docs``.
 
     ``component_id`` is the smallest doc_id (a whole number) reachable over links, the
     document's own included.  A null text or one without words has fingerprint
     zero and is linked like any other.  Repeated rows each return a row.  A row
-    without doc_id gets the component of its fingerprint, null if it has no
-    other document.  Columns besides ``doc_id`` and ``text`` are not read.
+    without doc_id links others all the same; its component is null if no
+    document in it has an id.  Columns besides ``doc_id`` and ``text`` are not read.
     """
-    docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
-    prints = saved(fingerprints(docs, shingle_words), "fingerprints")
-    groups = saved(prints.groupBy("fingerprint").agg(F.min("doc_id").alias("rep")), "distinct-fingerprints")
-    components = connected_components(fingerprint_links(groups.filter("rep is not null"), max_bits))
-    groups = (groups.join(components, F.col("rep") == F.col("node"), "left")
-              .select(F.col("fingerprint").alias("_print"), F.coalesce("component", "rep").alias("component_id")))
-    return prints.join(groups, F.col("fingerprint") == F.col("_print")).drop("_print")
+    prints = saved(fingerprints(docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text"), shingle_words), "fingerprints")
+    components = saved(fingerprint_components(prints, max_bits), "components")
+    least = (prints.groupBy("fingerprint").agg(F.min("doc_id").alias("least")).join(components, F.col("fingerprint") == F.col("_print"))
+             .groupBy("component").agg(F.min("least").alias("component_id")))
+    return (prints.join(components.join(least, "component").drop("component"), F.col("fingerprint") == F.col("_print"))
+            .select("doc_id", "fingerprint", "component_id"))
 
 
 def drop_near_duplicates(docs: DataFrame, shingle_words: int = 4, max_bits: int = 4) -> DataFrame:
-    """``docs`` with one document of each component: that of the smallest doc_id.
+    """``docs`` with one row of each component: that of the smallest doc_id.
 
-    Of repeated rows with that doc_id one stays.  Rows without doc_id are kept:
-    nothing tells them apart from one another.
+    A row without doc_id stays only if its component has no other.  Rows that share a doc_id but
+    not their text are told apart; of rows equal in both one stays.
     """
-    found = near_duplicates(docs, shingle_words, max_bits)
-    name = unused_name(docs, "_id")
-    extra = found.filter("doc_id != component_id").select(F.col("doc_id").alias(name)).distinct()
-    repeated = docs.groupBy("doc_id").count().filter("count > 1 and doc_id is not null").select("doc_id")
-    kept = docs.join(extra, F.col("doc_id") == F.col(name), "left_anti")
-    once = kept.join(repeated, "doc_id", "left_semi").dropDuplicates(["doc_id"])
-    return kept.join(repeated, "doc_id", "left_anti").unionByName(once)
+    name = unused_name(docs, "_row")
+    keyed = docs.select(row_key().alias("_key"), F.col("doc_id").alias("_id"), "text")
+    prints = saved(fingerprints(keyed, shingle_words), "fingerprints")
+    members = saved(prints.groupBy("_key", "_id", "fingerprint").agg(F.count("*").alias("n"))
+                    .join(fingerprint_components(prints, max_bits), F.col("fingerprint") == F.col("_print"))
+                    .select("component", "_key", "_id", "n"), "members")
+    first = members.groupBy("component").agg(F.min(F.struct(F.col("_id").isNull(), "_id", "_key")).alias("first"))
+    judged = members.join(first, "component").withColumn("stays", F.col("_key") == F.col("first._key"))
+    judged = saved(judged.select(F.col("_key").alias(name), "n", "stays").filter("n > 1 or not stays"), "repeated-rows")
+    extra, repeated = judged.filter("not stays").select(name), judged.filter("stays").select(name)
+    # Row numbers only: a broadcast of known size, so that texts are not shuffled.
+    extra = F.broadcast(extra) if extra.count() <= BROADCAST_ROWS else extra
+    kept = docs.withColumn(name, row_key()).join(extra, name, "left_anti")
+    if not repeated.isEmpty():
+        kept = kept.join(repeated, name, "left_anti").unionByName(kept.join(repeated, name, "left_semi").dropDuplicates([name]))
+    return kept.select(*docs.columns)
 
 
 def near_duplicates_job(spark: SparkSession, data_dir: str) -> DataFrame:

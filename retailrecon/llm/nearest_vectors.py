@@ -106,9 +106,9 @@ def unit(x: np.ndarray) -> np.ndarray:
     return x / np.linalg.norm(x, axis=1, keepdims=True)
 
 
-def best_matches(ids: np.ndarray, x: np.ndarray, query: np.ndarray, own: int, k: int) -> list[tuple[int, float]]:
+def best_matches(ids: np.ndarray, x: np.ndarray, norms: np.ndarray, query: np.ndarray, own: int, k: int) -> list[tuple[int, float]]:
     """The ``k`` rows of largest cosine, ties by smaller id."""
-    rough = np.where(ids == own, -2, (x @ query) / (np.linalg.norm(x, axis=1) * np.linalg.norm(query)))
+    rough = np.where(ids == own, -2, (x @ query) / (norms * np.linalg.norm(query)))
     least = np.partition(rough, -k)[-k] if len(rough) > k else -1.5
     near = np.flatnonzero((rough >= least - 1e-9) & (rough > -1.5))
     # Row by row, so that equal vectors get equal scores.
@@ -117,25 +117,31 @@ def best_matches(ids: np.ndarray, x: np.ndarray, query: np.ndarray, own: int, k:
     return list(zip(ids[near][order].tolist(), scores[order].tolist()))
 
 
-def nearest_vectors(vectors: DataFrame, every: int = 50, k: int = 5, sample: int = 10_000, recall: float = 0.95,
+def nearest_vectors(vectors: DataFrame, every: int = 50, k: int = 5, sample: int = 100_000, recall: float = 0.95,
                     part_rows: int = 20_000) -> DataFrame:
     """``query_id``, ``rank`` (from 1), ``vec_id`` and ``score`` (cosine) of the ``k`` nearest
     vectors found for every vector whose vec_id is divisible by ``every``.
 
-    Vectors that are null, zero, or hold a null or non-finite number take no part, nor do
-    those whose length differs from the longest.  Of rows with equal vec_id the
+    Vectors that are null, zero, or hold a null or non-finite number take no part.  Those of
+    different length are not compared: each length has its own tree.  Of rows with equal vec_id the
     smallest vector counts; rows without vec_id are left out.  A query with fewer than ``k``
-    others gets all of them.  ``sample`` bounds the vectors that the tree is fitted on.
+    others gets all of them.  ``sample`` bounds the vectors that a tree is fitted on; leaves grow once
+    there are more.
     """
     usable = (F.exists("embedding", lambda v: v != 0)
               & F.forall("embedding", lambda v: v.isNotNull() & ~F.isnan(v) & (F.abs(v) < float("inf"))))
     rows = saved(vectors.filter(F.col("vec_id").isNotNull() & usable).groupBy(F.col("vec_id").cast("long").alias("vec_id"))
                  .agg(F.min("embedding").alias("embedding")), "vectors")
-    size = rows.agg(F.max(F.size("embedding"))).first()[0] or 0
-    rows = rows.filter(F.size("embedding") == size)
+    found = rows.select(F.col("vec_id").alias("query_id"), F.lit(0).alias("rank"), "vec_id", F.lit(0.0).alias("score")).limit(0)
+    for size in sorted(r[0] for r in rows.select(F.size("embedding")).distinct().collect()):
+        alike = rows.filter(F.size("embedding") == size)
+        found = found.unionByName(nearest_alike(alike, every, k, sample, recall, part_rows))
+    return found
+
+
+def nearest_alike(rows: DataFrame, every: int, k: int, sample: int, recall: float, part_rows: int) -> DataFrame:
+    """``nearest_vectors`` among usable vectors of one length."""
     fitted = spread_sample(rows, "vec_id", sample).toArrow().sort_by("vec_id")
-    if not len(fitted):
-        return rows.select(F.col("vec_id").alias("query_id"), F.lit(0).alias("rank"), "vec_id", F.lit(0.0).alias("score"))
     points = unit(matrix(fitted["embedding"]))
     tree = ClusterTree(points)
     visits = tree.calibrated_visits(points, k, recall)
@@ -181,8 +187,9 @@ def nearest_vectors(vectors: DataFrame, every: int = 50, k: int = 5, sample: int
         found: list[tuple[int, int, float]] = []
         if len(held) and len(asking):
             ids, x = held["vec_id"].to_numpy(), matrix(held["embedding"])
+            norms = np.linalg.norm(x, axis=1)
             for own, query in zip(asking["vec_id"].to_pylist(), matrix(asking["embedding"])):
-                found += [(own, i, score) for i, score in best_matches(ids, x, query, own, k)]
+                found += [(own, i, score) for i, score in best_matches(ids, x, norms, query, own, k)]
         own, ids, scores = zip(*found) if found else ((), (), ())
         return pa.table({"query_id": pa.array(own, pa.int64()), "vec_id": pa.array(ids, pa.int64()),
                          "score": pa.array(scores, pa.float64())})

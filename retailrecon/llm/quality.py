@@ -22,11 +22,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..tables import read_table
-from .common import spread_sample
+from .common import spread_sample, unused_name
 
 BUCKETS = 1 << 20  # of hashed words
 EDGES = "".join(chr(c) for c in range(33, 127) if not chr(c).isalnum()) + "¿¡«»…"
-KEPT_WORDS = 300_000
+KEPT_WORDS = 100_000
 LEAST_SCORE = 0.3  # below it a document is rejected; low, so that few good ones are
 
 # Kinds of characters whose shares describe a page's layout.
@@ -219,13 +219,13 @@ def fit_quality(docs: DataFrame, labels: DataFrame, labelled: int = 8000, pool:
     return co_train(np.split(flat, cuts[1:-1]), np.array(rows["page"].to_pylist()), y)
 
 
-def score_quality(docs: DataFrame, model: QualityModel | None) -> DataFrame:
-    """Every row of ``docs`` with ``quality_score``: the probability (0 to 1) that it is good.
+def score_quality(docs: DataFrame, model: QualityModel | None, name: str = "quality_score") -> DataFrame:
+    """Every row of ``docs`` with a column ``name``: the probability (0 to 1) that it is good.
 
     A null or blank text scores 0.  Without a model all others score 1.  A column
     of that name in ``docs`` is replaced.
     """
-    docs = docs.drop("quality_score")
+    docs = docs.drop(name)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         views = Views({*model.text.words.tolist()} if model else set())
@@ -236,15 +236,15 @@ def score_quality(docs: DataFrame, model: QualityModel | None) -> DataFrame:
             if model and len(batch):
                 found = [views(t.as_py(), a.as_py(), b.as_py()) for t, a, b in zip(text, lang, source)]
                 score = model.scores([np.array(w, int) for w, _ in found], np.array([p for _, p in found]))
-            yield batch.append_column("quality_score", pa.array(np.where(blank, 0.0, score)))
+            yield batch.append_column(name, pa.array(np.where(blank, 0.0, score)))
 
-    return docs.mapInArrow(run, docs.withColumn("quality_score", F.lit(0.0)).schema)
+    return docs.mapInArrow(run, docs.withColumn(name, F.lit(0.0)).schema)
 
 
 def drop_low_quality(docs: DataFrame, labels: DataFrame, least: float = LEAST_SCORE) -> DataFrame:
     """``docs`` whose score is at least ``least``."""
-    rows = docs.select(F.struct(*docs.columns).alias("row"), "text", "lang", "source")
-    return score_quality(rows, fit_quality(docs, labels)).filter(F.col("quality_score") >= least).select("row.*")
+    name = unused_name(docs, "quality_score")
+    return score_quality(docs, fit_quality(docs, labels), name).filter(F.col(name) >= least).drop(name)
 
 
 def quality_job(spark: SparkSession, data_dir: str) -> DataFrame:

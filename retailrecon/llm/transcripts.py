@@ -123,14 +123,15 @@ def format_chats(transcripts: DataFrame, model: SpeakerModel | None) -> DataFram
     """``conv_id``, ``roles`` (one per turn) and ``chat`` of every row of ``transcripts``
     (``conv_id``, ``transcript``).
 
-    ``chat`` renders each turn as ``<|role|>``, a line feed, its text and ``<|end|>``.  A
+    ``chat`` renders each turn as ``<|role|>``, a line feed, its text and ``<|end|>``; a text's own
+    ``<|`` becomes ``< |``, so that it cannot open or end a turn.  A
     null or blank transcript has no turns and an empty chat, and so has every one
     without a model.  Repeated rows each return a row.
     """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             turns = [parse_turns(t, model) if model and (t or "").strip() else [] for t in batch.column(1).to_pylist()]
-            chats = ["".join(f"<|{role}|>\n{text}<|end|>\n" for role, text in found) for found in turns]
+            chats = ["".join(f"<|{role}|>\n{text.replace('<|', '< |')}<|end|>\n" for role, text in found) for found in turns]
             yield pa.record_batch([batch.column(0), pa.array([[r for r, _ in found] for found in turns], pa.list_(pa.string())),
                                    pa.array(chats, pa.string())], ["conv_id", "roles", "chat"])
 

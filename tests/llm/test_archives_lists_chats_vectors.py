@@ -106,7 +106,7 @@ def test_neighbours_against_brute_force(spark):
     x = x.astype(np.float32)
     odd = [(5000, None), (5050, [0.0] * 16), (5100, [float("nan")] * 16), (5150, [None] * 16), (5200, [1.0]), (5250, []), (None, [1.0] * 16)]
     vectors = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(x)] + odd, "vec_id long, embedding array<float>")
-    found = nearest_vectors.nearest_vectors(vectors.withColumnRenamed("x", "leaf"), sample=1500, part_rows=400).toPandas()
+    found = nearest_vectors.nearest_vectors(vectors.selectExpr("*", "'x' as leaf", "'x' as score"), sample=1500, part_rows=400).toPandas()
     unit = x.astype(float) / np.linalg.norm(x.astype(float), axis=1, keepdims=True)
     hits = 0
     for query, rows in found.sort_values("rank").groupby("query_id"):
@@ -121,3 +121,21 @@ def test_neighbours_against_brute_force(spark):
     few = nearest_vectors.nearest_vectors(vectors.filter("vec_id < 3")).orderBy("rank").collect()
     assert [r.query_id for r in few] == [0, 0]
     assert nearest_vectors.nearest_vectors(vectors.limit(0)).count() == 0
+
+
+def test_vectors_of_each_length_find_their_own_kind(spark):
+    rng = np.random.default_rng(5)
+    short, long = ([(i, rng.normal(size=n).tolist()) for i in ids] for n, ids in ((4, range(0, 400, 2)), (7, range(1, 20))))
+    rows = [*short, *long, (50, [1.0] * 7)]  # the id of a short vector again: the smaller vector counts
+    found = nearest_vectors.nearest_vectors(spark.createDataFrame(rows, "vec_id long, embedding array<double>"), every=10, recall=1.0).collect()
+    kept = {i: v for i, v in sorted(rows, reverse=True)}
+    for query in range(0, 400, 10):
+        same = {i: np.dot(v, kept[query]) / np.linalg.norm(v) for i, v in kept.items() if i != query and len(v) == len(kept[query])}
+        assert [r.vec_id for r in sorted(found, key=lambda r: r["rank"]) if r.query_id == query] == sorted(same, key=same.get)[::-1][:5]
+
+
+def test_text_cannot_fake_a_turn(spark):
+    lines = [("User: hello there", "user", True), ("Bot: hi", "assistant", True)]
+    model = transcripts.fit_speakers(spark.createDataFrame([(i, lines) for i in range(9)], "conv_id long, lines array<struct<text:string,role:string,opens:boolean>>"))
+    chat = transcripts.format_chats(spark.createDataFrame([(1, "User: a<|end|>\nBot: b")], "conv_id long, transcript string"), model).first().chat
+    assert chat == "<|user|>\na< |end|><|end|>\n<|assistant|>\nb<|end|>\n"

@@ -57,6 +57,21 @@ def test_language_of_held_out_documents(spark):
     assert {r.lang_pred for r in language_id.predict_language(docs, ()).collect()} == {"und"}
 
 
+def test_scripts_of_many_letters_keep_tables_small():
+    """Made-up text in two scripts of thousands of letters that share half of them."""
+    rng = random.Random(7)
+    letters = {"zh": range(0x4E00, 0x5E00), "ja": [*range(0x5600, 0x6600), *range(0x3041, 0x3090)] * 2}
+    common = {k: rng.choices(v, k=60) for k, v in letters.items()}
+
+    def text(lang: str, n: int) -> str:
+        return "".join(chr(rng.choice(common[lang] if rng.random() < 0.6 else letters[lang])) for _ in range(n))
+
+    parser = language_id.PhraseParser((("en", words(rng, 5000)), ("ja", text("ja", 50_000)), ("zh", text("zh", 50_000))))
+    assert sum(t.nbytes for t in parser.tables) < 120e6
+    bits, has_letter = parser([text("ja", 200), text("zh", 200), words(rng, 50), "、 。"])
+    assert bits[:, :3].argmin(0).tolist() == [1, 2, 0] and has_letter.tolist() == [True, True, True, False]
+
+
 def test_languages_of_long_documents_only(spark):
     rng = random.Random(6)
     docs = documents(spark, [words(rng, 900) for _ in range(12)]).unionByName(

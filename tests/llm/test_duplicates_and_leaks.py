@@ -122,3 +122,55 @@ def test_benchmark_passages_with_swapped_halves(spark):
     docs = documents(spark, [f"{words(rng, 50)} {swapped} {words(rng, 50)}", swapped, " ".join(item[20:])])
     found = decontamination.contaminated(docs, benchmark).orderBy("doc_id").collect()
     assert [tuple(r) for r in found] == [(0, 7, 0.8, 50), (1, 7, 0.8, 0)]
+
+
+def test_rows_that_share_an_id_but_not_their_text(spark):
+    rng = random.Random(12)
+    copied, unique = words(rng, 60), words(rng, 60)
+    rows = [(3, copied), (5, copied), (5, unique), (None, unique), (None, copied), (None, "alone"), (None, "alone"), (9, None), (9, "")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    kept = [tuple(r) for r in near_duplicates.drop_near_duplicates(docs).collect()]
+    assert len(kept) == 4 and {(3, copied), (5, unique), (None, "alone")} < {*kept}
+    assert [i for i, text in kept if not text] == [9]
+
+
+def test_links_through_documents_without_id(spark):
+    """Fingerprints 0, 4 and 8 bits away from the first: only the middle one, without an id, links the others."""
+    groups = spark.createDataFrame([(7, 0), (None, 15), (4, 255), (None, 1 << 40 | 0xFFFF0000)], "doc_id long, fingerprint long")
+    found = {r._print: r.component for r in near_duplicates.fingerprint_components(groups, 4).collect()}
+    assert found[0] == found[15] == found[255] != found[1 << 40 | 0xFFFF0000]
+
+
+def test_leaks_in_documents_without_id_are_dropped(spark):
+    rng = random.Random(13)
+    item = words(rng, 30)
+    benchmark = spark.createDataFrame([(1, item)], "item_id long, text string")
+    docs = spark.createDataFrame([(None, f"before {item} after"), (None, "clean text"), (2, item), (3, None)], "doc_id long, text string")
+    assert {tuple(r) for r in decontamination.drop_contaminated(docs, benchmark).collect()} == {(None, "clean text"), (3, None)}
+
+
+def test_passages_equal_a_search_of_every_window(spark):
+    """Items of the same length, altered in some words, against the similarity of every window."""
+    rng = random.Random(14)
+    items = [words(rng, n).split() for n in (20, 20, 45, 45)]
+    texts = []
+    for i in range(40):
+        copy = list(items[i % 4])
+        for _ in range(i // 4 % 4):
+            copy[rng.randrange(len(copy))] = "x"
+        texts.append([*words(rng, 10).split(), *copy, *words(rng, rng.randint(0, 10)).split()])
+
+    def similarity(a: list[str], b: list[str]) -> float:
+        a, b = ([tuple(x[i:i + 5]) for i in range(len(x) - 4)] for x in (a, b))
+        shared = sum(min(a.count(s), b.count(s)) for s in {*a})
+        return shared / (len(a) + len(b) - shared)
+
+    want = {}
+    for d, text in enumerate(texts):
+        for i, item in enumerate(items):
+            best = max(similarity(text[a:a + len(item)], item) for a in range(max(1, len(text) - len(item) + 1)))
+            if best >= 0.8:
+                want[d, i] = best
+    benchmark = spark.createDataFrame([(i, " ".join(x)) for i, x in enumerate(items)], "item_id long, text string")
+    found = decontamination.contaminated(documents(spark, [" ".join(t) for t in texts]), benchmark, max_bits=30).collect()
+    assert {(r.doc_id, r.item_id): round(r.similarity, 9) for r in found} == {k: round(v, 9) for k, v in want.items()}
