@@ -1,8 +1,8 @@
 """Published sales that late rows changed.
 
 Order lines arrive in daily loads, and some belong to an earlier day.  The loads are
-applied in order to a clean table kept by stage and day; a day that a load touches is
-rewritten with the rows it already held.
+applied in order to a clean table kept by stage and day; a day that a load touches keeps
+the rows it already held.
 """
 
 from __future__ import annotations
@@ -17,7 +17,7 @@ from ..sources.ingest import add_rows, read_clean_lines
 from ..tables import read_table
 
 
-def replay_loads(lines: DataFrame, target: str, grain: str = "year") -> DataFrame:
+def replay_loads(lines: DataFrame, target: str, grain: str = "month") -> DataFrame:
     """Apply the loads of ``lines`` to the clean table at ``target`` in the order of their days,
     and return that table.
 
@@ -26,7 +26,7 @@ def replay_loads(lines: DataFrame, target: str, grain: str = "year") -> DataFram
     """
     loaded = F.to_date("loaded_at")
     starts = lines.select(loaded.alias("load")).select(period_start_col("load", grain).alias("start")).distinct()
-    for row in starts.orderBy("start").collect():  # one row per year of the table's life
+    for row in starts.orderBy("start").collect():  # one row per month of the table's life
         add_rows(lines.filter(loaded.between(row.start, period_end(row.start, grain))), target)
     return read_clean_lines(lines.sparkSession, target, lines.schema)
 

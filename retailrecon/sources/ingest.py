@@ -6,10 +6,11 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from .sinks import write_partitions
+from ..tables import row_digests
 
 STAGES = ["created", "paid", "shipped", "cancelled"]
 
+
 def rules():
     """Validity rules in the order they are checked; a row's reason is the first
     rule it breaks."""
@@ -32,45 +33,46 @@ def invalid_reason():
     return expr
 
 
-def existing_rows(raw: DataFrame, target: str) -> DataFrame | None:
+def existing_rows(like: DataFrame, target: str) -> DataFrame | None:
     """The rows that ``target`` already holds; None before the first load."""
     try:
-        return raw.sparkSession.read.schema(raw.schema).parquet(target).select(*raw.columns)
+        return like.sparkSession.read.schema(like.schema).parquet(target).select(*like.columns)
     except AnalysisException as missing:
         if missing.getCondition() != "PATH_NOT_FOUND":
             raise
         return None
 
 
-def add_rows(rows: DataFrame, target: str) -> None:
-    """Add ``rows`` to the stage and day partitions of ``target`` that they belong to.
+def add_rows(rows: DataFrame, target: str, partition_cols: tuple[str, ...] = ("stage", "day")) -> None:
+    """Add to ``target`` those of ``rows`` that it does not hold yet, each once.
 
-    Each of those is rewritten as a whole with the rows it already holds, exact duplicates
-    once; others are untouched.  Adding the same rows again changes nothing.
+    Only new files are written, to the partitions that the rows belong to; nothing that is there is
+    moved or deleted.  A load that was stopped half-way has lost nothing, and running
+    it again adds what is missing.
     """
-    columns = rows.columns
+    by = list(partition_cols)
+    rows = rows.dropDuplicates()
     if (known := existing_rows(rows, target)) is not None:
-        touched = rows.select("stage", "day").distinct()
-        rows = rows.unionByName(known.join(F.broadcast(touched), ["stage", "day"], "left_semi"))
-    write_partitions(rows.dropDuplicates().select(*columns), target, ["stage", "day"])
+        touched = F.broadcast(rows.select(*by).distinct())  # the partitions of one load
+        known = known.join(touched, by, "left_semi").select(*by, *row_digests(rows.columns))
+        rows = (rows.select("*", *row_digests(rows.columns)).join(known, [*by, "_digest0", "_digest1"], "left_anti")
+                .drop("_digest0", "_digest1"))
+    (rows.hint("rebalance", *by).write.mode("append").partitionBy(*by).parquet(target))
 
 
 def ingest_order_lines(raw: DataFrame, target: str, quarantine: str) -> DataFrame:
-    """Write valid, deduplicated lines to ``target`` (partitioned by stage and day) and
-    invalid ones, with their reason, to ``quarantine`` (partitioned by day); return the
-    partitions written.
-
-    Late-loaded rows join the rows that the partition of their own ``day`` already
-    holds.  Only the (stage, day) partitions present in the input are rewritten,
-    each as a whole, so rerunning on the same input, or after a stop, gives the
-    same table.
+    """Add valid lines to ``target`` (partitioned by stage and day) and invalid ones, with
+    their reason, to ``quarantine`` (partitioned by day), each row once; return the
+    partitions that the load belongs to.
+
+    Late-loaded rows join the rows of their own ``day``.  Loading the same input again, or after a
+    stop, gives the same tables.
     """
     tagged = raw.withColumn("_reason", invalid_reason())
     valid = tagged.filter(F.col("_reason").isNull()).drop("_reason")
     bad = tagged.filter(F.col("_reason").isNotNull()).withColumnRenamed("_reason", "reason")
     add_rows(valid, target)
-    write_partitions(bad.withColumn("day", F.coalesce("day", F.lit("1970-01-01").cast("date"))),
-                     quarantine, ["day"])
+    add_rows(bad.withColumn("day", F.coalesce("day", F.lit("1970-01-01").cast("date"))), quarantine, ("day",))
     written = existing_rows(raw, target)
     if written is None:
         return valid

@@ -7,7 +7,7 @@ Parquet scan (pushed filters, pruned read schema).
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
@@ -31,6 +31,13 @@ def is_deduplicated(df: DataFrame) -> bool:
     return any(f.metadata.get(DEDUPLICATED) for f in df.schema.fields)
 
 
+def row_digests(columns: list[str]) -> list[Column]:
+    """Two 64-bit hashes, ``_digest0`` and ``_digest1``, that stand for a whole row."""
+    # A hash skips nulls, so where they are is hashed too.
+    cells = [*columns, *[F.isnull(c) for c in columns]]
+    return [F.xxhash64(F.lit(i), *cells).alias(f"_digest{i}") for i in range(2)]
+
+
 def distinct_rows(df: DataFrame, columns: list[str] | None = None) -> DataFrame:
     """Drop exact duplicate rows (replayed loads) so that sums count each row once.
 
@@ -46,10 +53,7 @@ def distinct_rows(df: DataFrame, columns: list[str] | None = None) -> DataFrame:
         return df if columns is None else df.select(*columns)
     if columns is None:
         return df.dropDuplicates()
-    # A hash skips nulls, so where they are is hashed too.
-    cells = [*df.columns, *[F.isnull(c) for c in df.columns]]
-    digests = [F.xxhash64(F.lit(i), *cells).alias(f"_digest{i}") for i in range(2)]
-    return df.select(*columns, *digests).dropDuplicates().select(*columns)
+    return df.select(*columns, *row_digests(df.columns)).dropDuplicates().select(*columns)
 
 
 # Fixed schemas of tables read as file streams (no inference on arriving files).

@@ -42,6 +42,28 @@ def test_ingest_order_lines(spark, data_dir, scratch):
     assert spark.read.parquet(f"{scratch}/t").count() == before
 
 
+def test_a_stopped_load_loses_nothing(spark, scratch):
+    """A first load, then one that stopped after some of its files, then the whole second load again."""
+    lines = read_table(spark, STREAM_DIR, "order_lines").filter("day between '2025-03-01' and '2025-03-04'")
+    first, second = lines.filter("crc32(line_id) % 3 = 0"), lines.filter("crc32(line_id) % 3 > 0 or quantity = 0")
+    ingest_order_lines(first, f"{scratch}/t", f"{scratch}/q")
+    held = {tuple(r) for r in spark.read.parquet(f"{scratch}/t").collect()}
+    ingest_order_lines(second.filter("stage = 'created' and crc32(line_id) % 2 = 0"), f"{scratch}/t", f"{scratch}/q")
+    assert held <= {tuple(r) for r in spark.read.parquet(f"{scratch}/t").collect()}
+    ingest_order_lines(second, f"{scratch}/t", f"{scratch}/q")
+    ingest_order_lines(second, f"{scratch}/t", f"{scratch}/q")
+    found = spark.read.schema(lines.schema).parquet(f"{scratch}/t").select(*lines.columns).collect()
+    assert len(found) == len({*found}) and {tuple(r) for r in found} == {tuple(r) for r in lines.collect() if _valid_py(r)}
+
+
+def test_later_loads_keep_quarantined_rows(spark, scratch):
+    lines = read_table(spark, STREAM_DIR, "order_lines").filter("day = '2025-03-01' and not is_return").limit(3)
+    for quantity in (0, -1, -1):
+        ingest_order_lines(lines.withColumn("quantity", F.lit(quantity).cast("long")), f"{scratch}/t", f"{scratch}/q")
+    reasons = [r.reason for r in spark.read.parquet(f"{scratch}/q").collect()]
+    assert sorted(reasons) == ["sign_mismatch"] * len({*lines.collect()}) + ["zero_quantity"] * len({*lines.collect()})
+
+
 def test_upsert_products_is_idempotent(spark, data_dir, scratch):
     products = read_table(spark, data_dir, "products")
     first = upsert_products(products, f"{scratch}/p")
