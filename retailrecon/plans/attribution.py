@@ -213,7 +213,7 @@ PARSE_TRACKING_IDS_SQL = (
     f"THEN TRY_CAST(json_extract(launch_json, '$.scene') AS INTEGER) END AS scene "
     f"FROM (SELECT *, {TRACKING_ID_SQL} AS tid FROM mini_visits)")
 
-_VISITS_CTE = (
+VISIT_CHANNELS_SQL = (
     f"r AS (SELECT lower(match_key) AS key, priority, {_CH} FROM channels), "
     f"v AS (SELECT visit_id, day, ts, visitor_id, url, {TRACKING_ID_SQL} AS tid FROM mini_visits), "
     f"cand AS (SELECT v.visit_id, 1 AS cls, 0 AS neg_len, r.priority, {', '.join('r.' + c for c in CHANNELS)} "
@@ -232,7 +232,7 @@ _VISITS_CTE = (
     f"av AS (SELECT v.visit_id, v.day, v.visitor_id, v.tid AS tracking_id, {', '.join('b.' + c for c in CHANNELS)}, "
     f"v.visit_id IN (SELECT visit_id FROM firsts) AS is_first FROM v JOIN best b USING (visit_id))")
 
-ATTRIBUTE_VISITS_SQL = (f"WITH {_VISITS_CTE} SELECT visit_id, day, tracking_id, {_CH}, is_first FROM av")
+ATTRIBUTE_VISITS_SQL = (f"WITH {VISIT_CHANNELS_SQL} SELECT visit_id, day, tracking_id, {_CH}, is_first FROM av")
 
 
 def _touch_sql(facts: str, key: str, window: str, cols: str) -> str:
@@ -272,7 +272,7 @@ ATTRIBUTE_SHIPPED_ORDERS_SQL = _touch_sql(
     "f.parcel_id, f.is_return, f.division_id, f.day, f.net_sales, f.quantity")
 
 CHANNEL_FUNNEL_SQL = (
-    f"WITH {_VISITS_CTE}, ap AS ({ATTRIBUTE_PAID_ORDERS_SQL}), "
+    f"WITH {VISIT_CHANNELS_SQL}, ap AS ({ATTRIBUTE_PAID_ORDERS_SQL}), "
     f"tr AS (SELECT day, channel1, count(DISTINCT visitor_id) FILTER (WHERE trim(visitor_id) <> '') AS uv, "
     f"count(DISTINCT visitor_id) FILTER (WHERE is_first AND trim(visitor_id) <> '') AS first_uv FROM av "
     f"GROUP BY 1, 2), "

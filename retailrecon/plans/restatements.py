@@ -7,6 +7,8 @@ the rows it already held.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -17,6 +19,14 @@ from ..sources.ingest import add_rows, read_clean_lines
 from ..tables import read_table
 
 
+def loads_in_order(lines: DataFrame, grain: str) -> Iterator[DataFrame]:
+    """The rows of ``lines`` loaded in each ``grain`` (day, week, month, quarter or year), in order."""
+    loaded = F.to_date("loaded_at")
+    starts = lines.select(loaded.alias("load")).select(period_start_col("load", grain).alias("start")).distinct()
+    for row in starts.filter("start is not null").orderBy("start").collect():  # one row per period of the table's life
+        yield lines.filter(loaded.between(row.start, period_end(row.start, grain)))
+
+
 def replay_loads(lines: DataFrame, target: str, grain: str = "month") -> DataFrame:
     """Apply the loads of ``lines`` to the clean table at ``target`` in the order of their days,
     and return that table.
@@ -24,10 +34,8 @@ def replay_loads(lines: DataFrame, target: str, grain: str = "month") -> DataFra
     All loads of a ``grain`` (day, week, month, quarter or year) are applied at once.  Rows keep
     the time they were loaded at, so the table is the same for every grain.
     """
-    loaded = F.to_date("loaded_at")
-    starts = lines.select(loaded.alias("load")).select(period_start_col("load", grain).alias("start")).distinct()
-    for row in starts.orderBy("start").collect():  # one row per month of the table's life
-        add_rows(lines.filter(loaded.between(row.start, period_end(row.start, grain))), target)
+    for load in loads_in_order(lines, grain):
+        add_rows(load, target)
     return read_clean_lines(lines.sparkSession, target, lines.schema)
 
 

@@ -14,11 +14,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..functions.codes import division_bucket
-from ..functions.dates import as_date, comparison_days, day_in, same_day_last_year
+from ..functions.dates import as_date, comparison_days, comparison_periods, day_in, same_day_last_year
 from ..functions.numbers import pct_change, ratio_decimal, safe_ratio
 from ..operators.compare import compare_days
+from ..operators.filters import (EXCLUDED_DIVISION, filter_division, filter_exclusions, filter_platform,
+                                 filter_shop_type)
 from ..tables import distinct_rows, read_table
 from .common import not_return, stage_is
+from .first_days import first_days_of
+from .periods import tag_periods
 
 DEFAULT_DAY = "2025-06-30"
 BUYER_STAGES = ("created", "paid", "shipped")
@@ -37,18 +41,18 @@ def _visitor_counts(visits: DataFrame, days, hour_max: int | None) -> DataFrame:
                  F.countDistinct(F.when(F.col("is_new"), F.col("device_id"))).alias("new_uv")))
 
 
-def _buyer_counts(lines: DataFrame, days, hour_max: int | None, with_orders: bool) -> DataFrame:
+def _buyer_counts(lines: DataFrame, days, hour_max: int | None, with_orders: bool,
+                  first_days: DataFrame | None) -> DataFrame:
     """Buyers, new buyers (first ever row of the stage on that day) and orders per day."""
-    last = max(days)
     sale = F.col("stage").isin(*BUYER_STAGES) & not_return()
     cond = sale & day_in("day", days)
     if hour_max is not None:
         cond = cond & (F.col("hour") <= hour_max)
     rows = lines.filter(cond).select("stage", "day", "customer_id", "order_id")
-    # First day per stage and customer over all history up to the last day asked
+    # Without a table of first days they come from all history up to the last day asked
     # for; partial aggregation keeps the shuffle at one row per customer.
-    first = (lines.filter(sale & (F.col("day") <= F.lit(last)))
-             .groupBy("stage", "customer_id").agg(F.min("day").alias("first_day")))
+    first = (first_days_of(lines.filter(sale & (F.col("day") <= F.lit(max(days))))) if first_days is None
+             else first_days.select("stage", "customer_id", "first_day").filter(day_in("first_day", days)))
     tagged = rows.join(first, ["stage", "customer_id"], "left") \
         .withColumn("is_new", F.col("first_day") == F.col("day"))
     aggs = []
@@ -61,13 +65,14 @@ def _buyer_counts(lines: DataFrame, days, hour_max: int | None, with_orders: boo
     return tagged.groupBy("day").agg(*aggs)
 
 
-def _user_report(visits: DataFrame, lines: DataFrame, day, hour_max: int | None) -> DataFrame:
+def _user_report(visits: DataFrame, lines: DataFrame, day, hour_max: int | None,
+                 first_days: DataFrame | None) -> DataFrame:
     days = comparison_days(day)
     spark = lines.sparkSession
     with_orders = hour_max is None
     per_day = (_day_frame(spark, days.values())
                .join(_visitor_counts(visits, days.values(), hour_max), "day", "left")
-               .join(_buyer_counts(lines, days.values(), hour_max, with_orders), "day", "left"))
+               .join(_buyer_counts(lines, days.values(), hour_max, with_orders, first_days), "day", "left"))
     counts = [c for c in per_day.columns if c != "day"]
     per_day = per_day.fillna(0, subset=counts)
     per_day = per_day.withColumn("new_share", ratio_decimal("new_uv", "uv", 2, scale=100))
@@ -81,16 +86,20 @@ def _user_report(visits: DataFrame, lines: DataFrame, day, hour_max: int | None)
     return compare_days(per_day, [], metrics, days)
 
 
-def user_overview(visits: DataFrame, lines: DataFrame, day=DEFAULT_DAY) -> DataFrame:
+def user_overview(visits: DataFrame, lines: DataFrame, day=DEFAULT_DAY, first_days: DataFrame | None = None) -> DataFrame:
     """Visitors, new visitors and share, buyers and new buyers per stage and orders
-    per buyer on a day, with prior-day, week and year changes."""
-    return _user_report(visits, lines, day, None)
+    per buyer on a day, with prior-day, week and year changes.
 
+    With ``first_days``, the table that :mod:`.first_days` keeps, only the four days are
+    read from ``lines``; otherwise new buyers take a scan of all history."""
+    return _user_report(visits, lines, day, None, first_days)
 
-def user_overview_intraday(visits: DataFrame, lines: DataFrame, day=DEFAULT_DAY, hour: int = 14) -> DataFrame:
+
+def user_overview_intraday(visits: DataFrame, lines: DataFrame, day=DEFAULT_DAY, hour: int = 14,
+                           first_days: DataFrame | None = None) -> DataFrame:
     """The nine visitor and buyer metrics up to ``hour`` (inclusive) on the day and
-    on each base day."""
-    return _user_report(visits, lines, day, hour)
+    on each base day; ``first_days`` as in :func:`user_overview`."""
+    return _user_report(visits, lines, day, hour, first_days)
 
 
 def new_visitor_share(visits: DataFrame, day=DEFAULT_DAY) -> DataFrame:
@@ -165,8 +174,61 @@ def intraday_division_report(lines: DataFrame, visits: DataFrame, day=DEFAULT_DA
                                    division_bucket("division_id"), division_bucket("division_id"))
 
 
+# Traffic platform codes of the own site's client families.
+TRAFFIC_FAMILIES = {"pc": [0], "app": [2, 3, 7], "mini": [6, 8, 9, 21, 23, 26], "mobile_web": [12, 20]}
+
+
+def filtered_user_report(visits: DataFrame, lines: DataFrame, day="2025-06-20", source=1, family: str = "app", division: str = "books",
+                         shop_type=1, exclusions=("all",), first_days: DataFrame | None = None) -> DataFrame:
+    """Month-to-date visitors and buyers under a dashboard request's filters, with changes against as
+    many days of the prior month and of the month a year before.
+
+    Filters are those of the filtered sales report, and division 6 never counts.  Visits have no order
+    exclusions, and within a chosen division only product pages count.  New buyers had their first day in the
+    stage, under no filter, in the period; ``first_days`` spares a scan of all history for them.
+    """
+    periods = comparison_periods(day, "month")
+    common = (filter_division(division) & filter_shop_type(shop_type)
+              & F.coalesce(F.col("division_id") != EXCLUDED_DIVISION, F.lit(True)))
+    seen = filter_platform(source) & common
+    if source != "all" and family != "all":
+        seen = seen & F.col("traffic_platform").isin(TRAFFIC_FAMILIES[family])
+    if division != "all":
+        seen = seen & (F.col("page_type") == "product")
+    visitors = (tag_periods(visits.filter(seen), periods).groupBy("role", "device_id")
+                .agg(F.max(F.coalesce("is_new", F.lit(False))).alias("is_new")).filter("device_id is not null").groupBy("role")
+                .agg(F.count("*").alias("visitors"), F.count_if("is_new").alias("new_visitors")))
+
+    bought = (filter_platform(source, family) & common & filter_exclusions(exclusions, unknown=False)
+              & F.col("stage").isin(*BUYER_STAGES) & not_return())
+    rows = tag_periods(lines.filter(bought), periods).groupBy("role", "stage", "customer_id", "order_id").agg(F.lit(1).alias("_"))
+    firsts = first_days_of(lines) if first_days is None else first_days.select("stage", "customer_id", "first_day")
+    starts = tag_periods(firsts, periods, "first_day").select("role", "stage", "customer_id", F.lit(True).alias("is_new"))
+    customers = (rows.groupBy("role", "stage", "customer_id").agg(F.lit(1).alias("_")).join(starts, ["role", "stage", "customer_id"], "left"))
+    buyers = customers.groupBy("role").agg(*[F.count_if(stage_is(s)).alias(f"buyers_{s}") for s in BUYER_STAGES],
+                                           *[F.count_if(stage_is(s) & F.col("is_new")).alias(f"new_buyers_{s}") for s in BUYER_STAGES])
+    orders = (rows.select("role", "stage", "order_id").distinct().groupBy("role")
+              .agg(*[F.count_if(stage_is(s)).alias(f"_orders_{s}") for s in ("created", "paid")]))
+
+    # A period stands for its first day; one without rows keeps its zeros.
+    days = {role: start for role, (start, _) in periods.items()}
+    per = lines.sparkSession.createDataFrame(list(days.items()), "role string, day date")
+    for part in (visitors, buyers, orders):
+        per = per.join(part, "role", "left")
+    per = per.fillna(0).withColumn("new_share", ratio_decimal("new_visitors", "visitors", 2, scale=100))
+    for s in ("created", "paid"):
+        per = per.withColumn(f"orders_per_buyer_{s}", ratio_decimal(f"_orders_{s}", f"buyers_{s}", 2))
+    metrics = ["visitors", "new_visitors", "new_share", *[f"{k}_{s}" for k in ("buyers", "new_buyers") for s in BUYER_STAGES],
+               "orders_per_buyer_created", "orders_per_buyer_paid"]
+    return compare_days(per, [], metrics, days, bases=("prev", "year"))
+
+
 # ------------------------------------------------------------------------------- jobs
 
+def filtered_user_report_job(spark, data_dir):
+    return filtered_user_report(read_table(spark, data_dir, "visits"), read_table(spark, data_dir, "order_lines"))
+
+
 def user_overview_job(spark, data_dir, day=DEFAULT_DAY):
     return user_overview(read_table(spark, data_dir, "visits"), read_table(spark, data_dir, "order_lines"), day)
 
@@ -360,3 +422,26 @@ def user_drill(visits: DataFrame, lines: DataFrame, day=DEFAULT_DAY, view: str =
 
 def user_drill_job(spark, data_dir, day=DEFAULT_DAY, view="platform"):
     return user_drill(read_table(spark, data_dir, "visits"), read_table(spark, data_dir, "order_lines"), day, view)
+
+
+FILTERED_USER_REPORT_SQL = sql_compare_days(f"""
+WITH p(day, a, b) AS (VALUES (DATE '2025-06-01', DATE '2025-06-01', DATE '2025-06-20'), (DATE '2025-05-01', DATE '2025-05-01', DATE '2025-05-20'),
+                             (DATE '2024-06-01', DATE '2024-06-01', DATE '2024-06-20')),
+     v AS (SELECT p.day, count(DISTINCT device_id) AS visitors, count(DISTINCT device_id) FILTER (WHERE is_new) AS new_visitors
+           FROM visits JOIN p ON visits.day BETWEEN a AND b WHERE source = 1 AND traffic_platform IN (2, 3, 7) AND division_id IN (5, 12)
+           AND shop_type = 1 AND page_type = 'product' GROUP BY 1),
+     f AS (SELECT stage, customer_id, min(day) AS first_day FROM order_lines WHERE NOT is_return GROUP BY 1, 2),
+     o AS (SELECT p.day, stage, count(DISTINCT customer_id) AS buyers, count(DISTINCT order_id) AS orders,
+                  count(DISTINCT customer_id) FILTER (WHERE first_day BETWEEN a AND b) AS new_buyers
+           FROM order_lines JOIN p ON order_lines.day BETWEEN a AND b JOIN f USING (stage, customer_id)
+           WHERE NOT is_return AND source = 1 AND platform IN (1, 2) AND division_id IN (5, 12) AND shop_type = 1
+           AND NOT is_construction AND NOT is_bulk AND NOT is_risky AND coalesce(order_type NOT IN (28, 29, 30), true) GROUP BY 1, 2),
+     c AS (SELECT p.day, coalesce(visitors, 0) AS visitors, coalesce(new_visitors, 0) AS new_visitors,
+                  {", ".join(f"(SELECT coalesce(sum({k}), 0) FROM o WHERE o.day = p.day AND stage = '{s}') AS {k}_{s}"
+                             for s in BUYER_STAGES for k in ("buyers", "new_buyers", "orders"))}
+           FROM p LEFT JOIN v ON v.day = p.day)
+SELECT *, {sql_ratio("new_visitors", "visitors", 2, 100)} AS new_share,
+       {", ".join(f"{sql_ratio(f'orders_{s}', f'buyers_{s}', 2)} AS orders_per_buyer_{s}" for s in ("created", "paid"))} FROM c""",
+    [], ["visitors", "new_visitors", "new_share", *[f"{k}_{s}" for k in ("buyers", "new_buyers") for s in BUYER_STAGES],
+         "orders_per_buyer_created", "orders_per_buyer_paid"],
+    {"cur": "2025-06-01", "prev": "2025-05-01", "year": "2024-06-01"}, bases=("prev", "year"))

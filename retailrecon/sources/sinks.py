@@ -50,6 +50,14 @@ def read_current(spark: SparkSession, table: str, schema) -> DataFrame:
     return spark.read.schema(schema).parquet(os.path.join(table, f"version={versions[-1]}"))
 
 
+def write_version(df: DataFrame, table: str) -> DataFrame:
+    """Write ``df`` as the next version of ``table``, current only once complete, and return it."""
+    versions = _versions(df.sparkSession, table)
+    target = os.path.join(table, f"version={versions[-1] + 1 if versions else 1}")
+    df.write.mode("overwrite").parquet(target)
+    return df.sparkSession.read.schema(df.schema).parquet(target)
+
+
 def merge_by_key(spark: SparkSession, batch: DataFrame, table: str, key: str,
                  order: str | None = None) -> DataFrame:
     """Upsert ``batch`` into the versioned table at ``table`` by ``key``.
@@ -67,12 +75,7 @@ def merge_by_key(spark: SparkSession, batch: DataFrame, table: str, key: str,
         batch = batch.withColumn("_r", F.row_number().over(w)).filter("_r = 1").drop("_r")
     else:
         batch = batch.dropDuplicates([key])
-    merged = batch.unionByName(current.join(batch.select(key), key, "left_anti"))
-    versions = _versions(spark, table)
-    nxt = (versions[-1] + 1) if versions else 1
-    target = os.path.join(table, f"version={nxt}")
-    merged.write.mode("overwrite").parquet(target)
-    return spark.read.schema(schema).parquet(target)
+    return write_version(batch.unionByName(current.join(batch.select(key), key, "left_anti")), table)
 
 
 def upsert_products(batch: DataFrame, table: str) -> DataFrame:
