@@ -154,9 +154,10 @@ def ranked_lists(rows: DataFrame, group: str, item: str, score: str, n: int) ->
 
 def diff_ranked_lists(expected: DataFrame, actual: DataFrame, group: str, item: str) -> DataFrame:
     """Compare ranked lists ``(group, position, item)``: a list missing on one side, then a
-    length difference, else every position whose item differs."""
+    length difference, else every position whose item differs.  A row without position stands for
+    an empty list."""
     def sizes(df, side):
-        return df.groupBy(group).agg(F.count("*").alias(f"_{side}_n"))
+        return df.groupBy(group).agg(F.count("position").alias(f"_{side}_n"))
 
     s = sizes(expected, "e").join(sizes(actual, "a"), group, "full")
     head = (s.select(group,

@@ -8,11 +8,14 @@ category costs only n rows per task in the exchange.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions.codes import category_ancestor, division_bucket
 from ..functions.dates import as_date, day_between, month_bounds
+from ..operators.diff import diff_ranked_lists
 from ..operators.hierarchy import transitive_closure
 from ..operators.sampling import with_group_positions
 from ..tables import distinct_rows, read_table
@@ -103,6 +106,27 @@ def merge_pinned_lists(base: DataFrame, pins: DataFrame, n: int = 500) -> DataFr
             .filter(F.col("position") <= n).select("category", "position", "product_id"))
 
 
+def pinned_arrival_lists(products: DataFrame, day="2025-12-31", days: int = 30, n: int = 500) -> DataFrame:
+    """``(category, position, product_id)`` of each level-2 category's new arrivals: sellable products of the
+    last ``days`` days first, latest first, then the other new arrivals, cut to ``n``."""
+    d = as_date(day)
+    recent = products.filter(F.col("sellable") & F.col("category_path").isNotNull()
+                             & F.col("first_stock_date").between(F.lit(d - dt.timedelta(days=days - 1)), F.lit(d)))
+    order = Window.partitionBy("category").orderBy(F.desc("first_stock_date"), "product_id")
+    pins = (recent.withColumn("category", category_ancestor("category_path", 2))
+            .withColumn("position", F.row_number().over(order)).filter(F.col("position") <= n))
+    base = new_arrivals(products, day, n).withColumnRenamed("rank", "position")
+    return merge_pinned_lists(base, pins, n)
+
+
+def check_arrival_lists(products: DataFrame, published: DataFrame, day="2025-12-31") -> DataFrame:
+    """Differences between the new-arrival lists and ``published`` ones (``category``, ``ids`` in order)."""
+    actual = published.select("category", F.posexplode_outer("ids").alias("position", "product_id"))
+    expected = pinned_arrival_lists(products, day)
+    found = diff_ranked_lists(expected, actual.withColumn("position", F.col("position") + 1), "category", "product_id")
+    return found.select("category", "position", "status", "expected", "actual")
+
+
 # ------------------------------------------------------------------------------- jobs
 
 def category_bestsellers_job(spark, data_dir, month="2025-06"):

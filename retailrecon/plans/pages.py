@@ -28,12 +28,23 @@ _SPACES = re.compile(r"\s+")
 _VOID = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "meta", "param", "source", "track", "wbr"}
 
 
+# Blocks: their start tag ends an open paragraph, and their end tag closes all inside them.
+_BLOCKS = {"address", "article", "aside", "blockquote", "center", "details", "dialog", "dir", "div", "dl", "fieldset", "figcaption",
+           "figure", "footer", "form", "h1", "h2", "h3", "h4", "h5", "h6", "header", "hgroup", "main", "menu", "nav", "ol", "p", "pre",
+           "search", "section", "summary", "table", "ul"}
+# Elements that end tags outside them cannot close.
+_CLOSED_OFF = {"button", "caption", "html", "marquee", "object", "table", "td", "template", "th"}
+_LIST_ITEMS = {"dd", "dt", "li"}
+# Text styles: closed on their own when a block inside them is still open.
+_STYLES = {"a", "b", "big", "code", "em", "font", "i", "nobr", "s", "small", "strike", "strong", "tt", "u"}
+
+
 class _PageScanner(HTMLParser):
     """Collects the text of the first ``article`` and the links of the first ``nav``.
 
-    Open elements are kept on a stack, as a browser does: an end tag closes all
-    elements inside its own, an end tag without an open element is ignored, and
-    what is never closed extends to the end of the document.
+    Open elements are kept on a stack, as a browser does: the end tag of a block closes all
+    elements inside it, that of any other element leaves open blocks alone, one
+    without an open element is ignored, and what is never closed extends to the end of the document.
     """
 
     def __init__(self):
@@ -47,6 +58,8 @@ class _PageScanner(HTMLParser):
         return self.first.get(tag) is not None
 
     def handle_starttag(self, tag, attrs):
+        if tag in _BLOCKS or tag in _LIST_ITEMS or tag == "hr":
+            self._close("p")
         if tag == "a" and self._inside("nav"):
             self.links.append(dict(attrs).get("href"))
         if tag in _VOID:
@@ -58,14 +71,28 @@ class _PageScanner(HTMLParser):
     def handle_startendtag(self, tag, attrs):
         self.handle_starttag(tag, attrs)
 
-    def handle_endtag(self, tag):
-        if tag not in self.open:
+    def _close(self, tag):
+        """Close the innermost open ``tag``, if an end tag here can reach it."""
+        block = tag in _BLOCKS or tag in _CLOSED_OFF or tag in _LIST_ITEMS
+        for at in range(len(self.open) - 1, -1, -1):
+            inner = self.open[at]
+            if inner == tag:
+                break
+            if inner in _CLOSED_OFF and tag not in ("html", "table"):
+                return
+            if not block and tag not in _STYLES and (inner in _BLOCKS or inner in _LIST_ITEMS):
+                return
+        else:
             return
-        while self.open.pop() != tag:
-            pass
-        for name, place in self.first.items():
-            if place is not None and place >= len(self.open):
-                self.first[name] = None
+        if tag in _STYLES and any(x in _BLOCKS or x in _LIST_ITEMS for x in self.open[at:]):
+            del self.open[at]
+            self.first = {k: v - 1 if v is not None and v > at else v for k, v in self.first.items()}
+        else:
+            del self.open[at:]
+            self.first = {k: None if v is not None and v >= at else v for k, v in self.first.items()}
+
+    def handle_endtag(self, tag):
+        self._close(tag)
 
     def handle_data(self, data):
         if self._inside("article"):

@@ -57,26 +57,28 @@ def scan_console_dump(spark: SparkSession, path: str, schema: StructType) -> Dat
                          for i, f in enumerate(schema.fields)])
 
 
-def scan_stanza_dump(spark: SparkSession, path: str) -> DataFrame:
-    """Pair every ``doc_info`` line with the ``ic_key`` line before it.
+def scan_stanza_lists(spark: SparkSession, path: str) -> DataFrame:
+    """Every ``doc_info`` line as ``(file, at, category_path, ids)``, with the ``ic_key`` line before it.
 
-    Each file is read whole (one row per file), split into numbered lines and
-    each id line takes the last category line above it in the same file; files
-    are processed in parallel.  Output ``(category_path, position, product_id)``
-    with ids (3 digits or more) in line order.
+    Stanzas, not lines, are the records of the reader, so a large file is divided among many tasks
+    and none of them loses the category line above its first ids.  ``at`` orders the
+    lines of a file; ``ids`` are its numbers of 3 digits or more.
     """
-    files = spark.read.text(path, wholetext=True).withColumn("file", F.input_file_name())
-    lines = files.select("file", F.posexplode(F.split("value", r"\r?\n")).alias("n", "line"))
-    key = F.regexp_extract("line", r"^\s*ic_key\s*[:=\t ]\s*(\S+)", 1)
-    tagged = lines.withColumn("category_path", F.when(key != "", key))
-    w = Window.partitionBy("file").orderBy("n").rowsBetween(Window.unboundedPreceding, 0)
-    tagged = tagged.withColumn("category_path", F.last("category_path", ignorenulls=True).over(w))
-    docs = tagged.filter(F.col("line").rlike(r"^\s*doc_info"))
-    ids = docs.select("file", "n", "category_path",
-                      F.posexplode(F.regexp_extract_all("line", F.lit(r"\b(\d{3,})\b"), 1)).alias("k", "id"))
-    w2 = Window.partitionBy("file", "category_path").orderBy("n", "k")
-    return ids.select("category_path", F.row_number().over(w2).cast("int").alias("position"),
-                      F.col("id").cast("bigint").alias("product_id"))
+    place = F.struct(F.col("_metadata.file_block_start").alias("block"), F.monotonically_increasing_id().alias("row"))
+    stanzas = spark.read.option("lineSep", "ic_key").text(path).select(F.col("_metadata.file_path").alias("file"), place.alias("at"), "value")
+    # Text before the first category line of a file has none.
+    key = F.regexp_extract("value", r"^\s*[:=\t ]\s*(?!doc_info)(\S+)", 1)
+    lines = stanzas.select("file", "at", F.when(key != "", key).alias("category_path"), F.posexplode(F.split("value", r"\r?\n")).alias("n", "line"))
+    ids = F.transform(F.regexp_extract_all("line", F.lit(r"\b(\d{3,})\b"), 1), lambda x: x.cast("bigint"))
+    return (lines.filter(F.col("line").rlike(r"^\s*doc_info"))
+            .select("file", F.struct("at.*", "n").alias("at"), "category_path", ids.alias("ids")))
+
+
+def scan_stanza_dump(spark: SparkSession, path: str) -> DataFrame:
+    """``(category_path, position, product_id)`` of the ids under each category of a file, in their order."""
+    ids = scan_stanza_lists(spark, path).select("file", "at", "category_path", F.posexplode("ids").alias("k", "product_id"))
+    order = Window.partitionBy("file", "category_path").orderBy("at", "k")
+    return ids.select("category_path", F.row_number().over(order).cast("int").alias("position"), "product_id")
 
 
 # Stored dashboard responses: an overview payload holds data.list[].sub[] with a

@@ -13,7 +13,7 @@ from retailrecon.operators.hierarchy import transitive_closure
 from retailrecon.operators.relational import resolve_identity
 from retailrecon.plans import attribution, customers, merchandising, pages, sales, search
 from retailrecon.sources.ingest import ingest_order_lines
-from retailrecon.sources.scans import scan_stanza_dump
+from retailrecon.sources.scans import scan_stanza_dump, scan_stanza_lists
 from retailrecon.tables import read_table
 
 from .helpers import assert_matches_sql
@@ -136,3 +136,22 @@ def test_next_words_against_brute_force(spark, data_dir):
                 want.setdefault((day, app, a, b), []).append(device)
     got = {tuple(r)[:4]: (r.times, r.devices) for r in search.search_next_words(events).collect()}
     assert got == {k: (len(v), len(set(v))) for k, v in want.items()}
+
+
+def test_one_large_stanza_file_is_read_by_many_tasks(spark, scratch):
+    """Splits of 200 bytes fall anywhere, also between a category line and its ids."""
+    want = [(f"0{i % 7}.00", i * 1000 + k) for i in range(1, 300) for k in range(i % 5)]
+    text = "".join(f"ic_key\t0{i % 7}.00\r\ndoc_info\t{' '.join(str(i * 1000 + k) for k in range(i % 5))}\n" for i in range(1, 300))
+    with open(f"{scratch}/dump.txt", "w", encoding="utf-8") as f:
+        f.write("doc_info 777\n" + text)
+    usual = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "200")
+    try:
+        lists = scan_stanza_lists(spark, scratch)
+        assert lists.rdd.getNumPartitions() > 20 and lists.filter("size(ids) = 0").count() == 59
+        found = scan_stanza_dump(spark, scratch).orderBy("category_path", "position").collect()
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", usual)
+    assert tuple(found[0]) == (None, 1, 777)
+    places = {key: [p for c, p in want if c == key] for key, _ in want}
+    assert [tuple(r) for r in found[1:]] == [(key, i, p) for key in sorted(places) for i, p in enumerate(places[key], 1)]

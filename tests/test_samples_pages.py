@@ -68,3 +68,18 @@ def test_extract_page_content_runs_on_pages(spark, data_dir):
     assert len(rows) == read_table(spark, data_dir, "pages").count()
     assert all(r.body_text is None or "\xa0" not in r.body_text for r in rows)
     assert sum(r.next_link is not None for r in rows) > 0
+
+
+@pytest.mark.parametrize("html, body, link", [
+    ("<span><article>one</span> two</article> three", "one two", None),
+    ("<b><article>one</b> two</article> three", "one two", None),
+    ("<p><article>one</p> two</article> three", "one two", None),
+    ("<article><p>one<div>two</p> three</div></article> four", "onetwo three", None),
+    ("<article><table><tr><td>one</article> two</table></article> three", "one two", None),
+    ("<i><nav><a href='x'>1</a></i><a href='y'>2</a></nav><a href='z'>3</a>", None, "http://a/b/y"),
+    ("<nav><ul><li><a href='x'>1</a></span></b><li><a href='y'>2</ul></nav><a href='z'>3</a>", None, "http://a/b/y"),
+    ("<article>one</section> two</div></article> three", "one two", None),
+])
+def test_stray_end_tags_leave_blocks_open(html, body, link):
+    # Made-up broken markup and what a browser shows.
+    assert pages.parse_page("http://a/b/c.html", html) == (body, link)
