@@ -2,8 +2,13 @@
 
 from __future__ import annotations
 
+import ctypes
+import gc
 import uuid
+from collections.abc import Callable
+from typing import Any
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,6 +21,31 @@ def run_folder(spark: SparkSession, name: str) -> str:
     return f"{base.rstrip('/')}/{name}-{uuid.uuid4().hex[:12]}"
 
 
+_kept: dict[tuple, Any] = {}
+
+
+def kept_by_worker(make: Callable, *args: Any) -> Any:
+    """``make(*args)``, shared by the tasks that a Python worker runs one after another.
+
+    A worker keeps one such object at a time.  Workers outlive the jobs of a session, so the tables of
+    each earlier job would otherwise stay in memory.
+    """
+    if (make, args) not in _kept:
+        free_worker_memory()
+        _kept[make, args] = make(*args)
+    return _kept[make, args]
+
+
+def free_worker_memory(everything: bool = True) -> None:
+    """Return unused memory to the system; with ``everything``, also the object that the worker keeps."""
+    if everything:
+        _kept.clear()
+    gc.collect()
+    pa.default_memory_pool().release_unused()
+    if trim := getattr(ctypes.CDLL(None), "malloc_trim", None):  # only in some C libraries
+        trim(0)
+
+
 def saved(df: DataFrame, name: str) -> DataFrame:
     """``df`` written once as a table in the shared folder and read back.
 

@@ -16,7 +16,6 @@ from __future__ import annotations
 import math
 from collections import Counter
 from collections.abc import Iterator
-from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -24,7 +23,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..tables import read_table
-from .common import spread_sample, unused_name
+from .common import free_worker_memory, kept_by_worker, spread_sample, unused_name
 
 UNKNOWN = "und"
 LETTERS, DIGITS = 64, 16  # letters with a symbol of their own, and symbols that write the others
@@ -132,12 +131,6 @@ class PhraseParser:
         return total / np.maximum(ends - starts, 1), has_letter
 
 
-@lru_cache(maxsize=1)
-def load_parser(references: tuple[tuple[str, str], ...]) -> PhraseParser:
-    """The parser of the reference texts, built once per process."""
-    return PhraseParser(references)
-
-
 def reference_texts(labelled: DataFrame, documents: int = 64, max_chars: int = 3000,
                     chars: int = 50_000) -> tuple[tuple[str, str], ...]:
     """Reference text of every non-null ``lang`` of ``labelled``: up to ``chars`` characters
@@ -167,7 +160,7 @@ def predict_language(docs: DataFrame, references: tuple[tuple[str, str], ...],
     docs = docs.drop(*names)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        parser = load_parser(references) if references else None
+        parser = kept_by_worker(PhraseParser, references) if references else None
         for batch in batches:
             texts = batch.column(batch.schema.get_field_index("text"))
             lang, score, at = [], [], 0
@@ -189,6 +182,7 @@ def predict_language(docs: DataFrame, references: tuple[tuple[str, str], ...],
                 score += np.where(has_letter, np.clip(margin, 0, 1), 0.0).tolist()
             yield (batch.append_column(names[0], pa.array(lang, pa.string()))
                    .append_column(names[1], pa.array(score, pa.float64())))
+        free_worker_memory(everything=False)
 
     return docs.mapInArrow(run, docs.withColumns({names[0]: F.lit(""), names[1]: F.lit(0.0)}).schema)
 

@@ -26,7 +26,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..tables import read_table
-from .common import connected_components, saved, unused_name
+from .common import connected_components, free_worker_memory, saved, unused_name
 
 PIVOTS = np.random.default_rng(7).integers(0, 2**64, size=24, dtype=np.uint64)
 BROADCAST_ROWS = 1_000_000
@@ -56,9 +56,11 @@ def text_fingerprint(text: str | None, shingle_words: int) -> int:
 def fingerprints(docs: DataFrame, shingle_words: int = 4) -> DataFrame:
     """``docs`` with ``fingerprint`` in place of ``text``, its last column; words are split at ASCII white space."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        free_worker_memory()
         for batch in batches:
             prints = [text_fingerprint(t.as_py(), shingle_words) for t in batch.column("text")]
             yield batch.drop_columns(["text"]).append_column("fingerprint", pa.array(prints, pa.int64()))
+        free_worker_memory()
 
     return docs.mapInArrow(run, docs.drop("text").withColumn("fingerprint", F.lit(0).cast("long")).schema)
 

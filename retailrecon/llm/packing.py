@@ -21,8 +21,8 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ..tables import read_table
-from .common import saved
-from .token_automaton import load_automaton
+from .common import free_worker_memory, kept_by_worker, saved
+from .token_automaton import TokenAutomaton
 
 END_ID = 1
 BROADCAST_ROWS = 1_000_000
@@ -38,7 +38,7 @@ def tokenize_pieces(docs: DataFrame, tokenizer_file: str, capacity: int = 4096,
     give their pieces.
     """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        automaton, end = load_automaton(tokenizer_file), np.array([end_id], "<u4").tobytes()
+        automaton, end = kept_by_worker(TokenAutomaton, tokenizer_file), np.array([end_id], "<u4").tobytes()
         for batch in batches:
             for at in range(0, len(batch), 256):  # bounded output batches
                 rows, pieces, starts, tokens = [], [], [], []
@@ -54,6 +54,7 @@ def tokenize_pieces(docs: DataFrame, tokenizer_file: str, capacity: int = 4096,
                     [batch.column(0).take(pa.array(rows)), pa.array(pieces, pa.int32()), pa.array(starts, pa.int64()),
                      pa.array([len(x) // 4 for x in tokens], pa.int64()), pa.array(tokens, pa.binary())],
                     ["doc_id", "piece", "start", "length", "tokens"])
+        free_worker_memory(everything=False)
 
     schema = docs.select("doc_id", F.lit(0).alias("piece"), F.lit(0).cast("long").alias("start"),
                          F.lit(0).cast("long").alias("length"), F.lit(b"").alias("tokens")).schema

@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..tables import read_table
-from .common import spread_sample, unused_name
+from .common import free_worker_memory, spread_sample, unused_name
 
 BUCKETS = 1 << 20  # of hashed words
 EDGES = "".join(chr(c) for c in range(33, 127) if not chr(c).isalnum()) + "¿¡«»…"
@@ -228,6 +228,7 @@ def score_quality(docs: DataFrame, model: QualityModel | None, name: str = "qual
     docs = docs.drop(name)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        free_worker_memory()
         views = Views({*model.text.words.tolist()} if model else set())
         for batch in batches:
             text, lang, source = (batch.column(batch.schema.get_field_index(c)) for c in ("text", "lang", "source"))
@@ -237,6 +238,8 @@ def score_quality(docs: DataFrame, model: QualityModel | None, name: str = "qual
                 found = [views(t.as_py(), a.as_py(), b.as_py()) for t, a, b in zip(text, lang, source)]
                 score = model.scores([np.array(w, int) for w, _ in found], np.array([p for _, p in found]))
             yield batch.append_column(name, pa.array(np.where(blank, 0.0, score)))
+        del views
+        free_worker_memory()
 
     return docs.mapInArrow(run, docs.withColumn(name, F.lit(0.0)).schema)
 

@@ -21,7 +21,6 @@ import json
 import os
 import re
 import unicodedata
-from functools import lru_cache
 
 import numpy as np
 
@@ -280,9 +279,3 @@ class TokenAutomaton:
                 found[i] = np.array(self._encode(texts[a + i]), "<u4")
             out += found
         return out
-
-
-@lru_cache(maxsize=1)
-def load_automaton(tokenizer_file: str) -> TokenAutomaton:
-    """The automaton of a tokenizer file, compiled once per process."""
-    return TokenAutomaton(tokenizer_file)

@@ -10,7 +10,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..tables import read_table
-from .token_automaton import load_automaton
+from .common import free_worker_memory, kept_by_worker
+from .token_automaton import TokenAutomaton
 
 
 def token_counts(docs: DataFrame, tokenizer_file: str, limit: int = 2048) -> DataFrame:
@@ -24,12 +25,13 @@ def token_counts(docs: DataFrame, tokenizer_file: str, limit: int = 2048) -> Dat
     every machine.
     """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        automaton = load_automaton(tokenizer_file)
+        automaton = kept_by_worker(TokenAutomaton, tokenizer_file)
         for batch in batches:
             for at in range(0, max(len(batch), 1), 1024):
                 part = batch.slice(at, 1024)
                 counts = automaton.counts([t or "" for t in part.column(2).to_pylist()])
                 yield pa.record_batch([part.column(0), part.column(1), pa.array(counts)], ["doc_id", "n_bytes", "n_tokens"])
+        free_worker_memory(everything=False)
 
     size = F.coalesce(F.octet_length("text"), F.lit(0)).cast("long").alias("n_bytes")
     rows = docs.select("doc_id", size, "text")

@@ -7,7 +7,7 @@ import random
 
 import numpy as np
 
-from retailrecon.llm import packing, token_automaton, token_counts
+from retailrecon.llm import common, packing, token_automaton, token_counts
 
 from .rows import documents, with_clashes, words
 
@@ -19,7 +19,7 @@ def test_automaton_equals_tokenizer():
     rng = random.Random(1)
     texts = ["", "  ", "it's we'll they'RE o'clock ''s !'s 's's", "a<|endoftext|>b", "ΟΔΟΣ İstanbul", "x" * 1000, "longword" * 99]
     texts += ["".join(rng.choices(LETTERS, k=rng.randint(0, 300))) for _ in range(800)]
-    automaton = token_automaton.load_automaton(FILE)
+    automaton = common.kept_by_worker(token_automaton.TokenAutomaton, FILE)
     want = [x.ids for x in automaton.tokenizer.encode_batch(texts, add_special_tokens=False)]
     assert automaton.counts(texts).tolist() == [len(x) for x in want]
     assert [x.tolist() for x in automaton.ids(texts)] == want
@@ -41,7 +41,7 @@ def test_texts_that_need_more_transitions_than_fit(monkeypatch):
 def test_counts_per_document(spark):
     texts = [None, "", "héllo wörld", words(random.Random(3), 4000)]
     rows = token_counts.token_counts(with_clashes(documents(spark, texts)), FILE).orderBy("doc_id").collect()
-    sizes = [len(token_automaton.load_automaton(FILE)._encode(t or "")) for t in texts]
+    sizes = [len(common.kept_by_worker(token_automaton.TokenAutomaton, FILE)._encode(t or "")) for t in texts]
     assert [tuple(r) for r in rows] == [(i, len((t or "").encode()), n, n > 2048) for i, (t, n) in enumerate(zip(texts, sizes))]
     assert token_counts.token_counts(documents(spark, []), FILE).count() == 0
 
@@ -54,7 +54,7 @@ def test_packing_keeps_every_token(spark):
     packed = packing.pack_pieces(pieces, 512).toPandas()
     assert len(packed) == pieces.count()
     ids = packed.sort_values(["doc_id", "piece"]).groupby("doc_id").tokens.apply(list)
-    automaton = token_automaton.load_automaton(FILE)
+    automaton = common.kept_by_worker(token_automaton.TokenAutomaton, FILE)
     for i, text in enumerate(texts):
         whole = np.array([*automaton._encode(text or ""), 1], "<u4").tobytes()
         assert b"".join(ids[i]) == whole * (2 if i < 3 else 1) or i == 3
@@ -66,7 +66,7 @@ def test_packing_keeps_every_token(spark):
 
 def test_packed_corpus_holds_the_tokens(spark):
     texts = ["some words", None, words(random.Random(5), 4000)]
-    automaton = token_automaton.load_automaton(FILE)
+    automaton = common.kept_by_worker(token_automaton.TokenAutomaton, FILE)
     found = {}
     for r in packing.pack_corpus(documents(spark, texts)).orderBy("doc_id", "piece").collect():
         assert len(r.tokens) == 4 * r.length
