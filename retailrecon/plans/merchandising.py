@@ -151,7 +151,6 @@ def category_descendants_job(spark, data_dir):
 
 # --------------------------------------------------------------------- cross-check SQL
 
-import datetime as _dt
 
 from ..functions.sqltext import sql_date
 
