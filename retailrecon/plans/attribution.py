@@ -8,7 +8,7 @@ absorbs hot keys), so each line meets at most one touch per day of its window.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions.codes import is_mini_app
@@ -29,10 +29,6 @@ def parse_tracking_ids(visits: DataFrame) -> DataFrame:
                          launch_scene("launch_json").alias("scene"))
 
 
-def _organic_channels():
-    return [F.lit(ORGANIC).alias("channel1")] + [F.lit(None).cast("string").alias(c) for c in CHANNELS[1:]]
-
-
 def _token_prefixes(tid: str = "tracking_id"):
     """Prefixes of a dash-separated id with at least two tokens and fewer than all."""
     tokens = F.split(F.col(tid), "-")
@@ -41,33 +37,48 @@ def _token_prefixes(tid: str = "tracking_id"):
                                      lambda k: F.array_join(F.slice(tokens, 1, k), "-")))
 
 
+def numbered_rules(channels: DataFrame) -> DataFrame:
+    """One rule per lower-cased key, that of lowest priority, numbered from the longest key down."""
+    best = (channels.filter(F.length("match_key") > 0).groupBy(F.lower("match_key").alias("key"))
+            .agg(F.min(F.struct("priority", *CHANNELS)).alias("rule")))
+    # The rule table has a fixed size, so one task can number it.
+    number = F.row_number().over(Window.orderBy(F.desc(F.length("key")), "key")).cast("long")
+    return best.select("key", number.alias("rule_number"), *[F.col(f"rule.{c}").alias(c) for c in CHANNELS])
+
+
+def rule_of_visit(visits: DataFrame, rules: DataFrame) -> DataFrame:
+    """``(visit_id, rule_number)`` of the visits that a rule matches.
+
+    A visit looks up its tracking id, the id's first tokens and the beginnings of its URL as whole keys,
+    in as many lengths as rules have, so its work doesn't grow with their number.
+    """
+    shapes = rules.select(F.length("key").alias("chars"), (F.length("key") - F.length(F.replace("key", F.lit("-"))) + 1).alias("tokens"))
+    # Distinct lengths of keys: a few dozen numbers.
+    sizes = shapes.distinct().collect()
+    found = [(1, F.col("tracking_id"))]
+    found += [(2, F.substring_index("tracking_id", "-", n)) for n in sorted({r.tokens for r in sizes}) if n > 1]
+    found += [(3, F.substring(F.lower("url"), 1, n)) for n in sorted({r.chars for r in sizes})]
+    keys = F.array(*[F.struct(F.lit(kind).cast("long").alias("kind"), key.alias("key")) for kind, key in found])
+    # The least number is that of the best kind of match and, within it, of the longest key.
+    ranked = F.col("kind") * F.lit(1 << 32) + F.col("rule_number")
+    return (visits.select("visit_id", F.inline(keys)).join(F.broadcast(rules.select("key", "rule_number")), "key")
+            .groupBy("visit_id").agg(F.min(ranked).alias("best"))
+            .select("visit_id", F.col("best").bitwiseAND(F.lit((1 << 32) - 1)).alias("rule_number")))
+
+
 def attribute_visits_detail(visits: DataFrame, channels: DataFrame) -> DataFrame:
     """``attribute_visits`` plus the visitor id, for reports that count visitors."""
-    rules = channels.select(F.lower("match_key").alias("key"), "priority", *CHANNELS)
-    # The rule table has a fixed size, so broadcasting it is bounded.
-    rules_b = F.broadcast(rules)
     base = visits.select("visit_id", "day", "ts", "visitor_id", "url", tracking_id("url").alias("tracking_id"))
-
-    def cand(df, cls, length):
-        return df.select("visit_id", F.struct(F.lit(cls).alias("cls"), (-length).alias("neg_len"),
-                                              "priority", *CHANNELS).alias("c"))
-
-    exact = base.filter(F.col("tracking_id").isNotNull()).join(rules_b, F.col("tracking_id") == F.col("key"))
-    prefixed = (base.select("visit_id", F.explode(_token_prefixes()).alias("prefix"))
-                .join(rules_b, F.col("prefix") == F.col("key")))
-    by_url = base.filter(F.col("url").isNotNull()).join(
-        rules_b, F.lower(F.col("url")).startswith(F.col("key")) & (F.length("key") > 0))
-    organic = base.select("visit_id", F.struct(F.lit(9).alias("cls"), F.lit(0).alias("neg_len"),
-                                               F.lit(0).alias("priority"), *_organic_channels()).alias("c"))
-    candidates = (cand(exact, 1, F.lit(0)).unionByName(cand(prefixed, 2, F.length("key")))
-                  .unionByName(cand(by_url, 3, F.length("key"))).unionByName(organic))
-    best = candidates.groupBy("visit_id").agg(F.min("c").alias("c"))
+    rules = numbered_rules(channels)
     known = F.col("visitor_id").isNotNull() & (F.trim("visitor_id") != "")
     firsts = (base.filter(known).groupBy("visitor_id", "day")
               .agg(F.min(F.struct("ts", "visit_id")).alias("f"))
               .select(F.col("f.visit_id").alias("visit_id"), F.lit(True).alias("is_first")))
-    return (base.join(best, "visit_id").join(firsts, "visit_id", "left")
-            .select("visit_id", "day", "visitor_id", "tracking_id", *[F.col(f"c.{c}").alias(c) for c in CHANNELS],
+    organic = F.col("rule_number").isNull()
+    return (base.join(rule_of_visit(base, rules), "visit_id", "left").join(firsts, "visit_id", "left")
+            .join(F.broadcast(rules), "rule_number", "left")
+            .select("visit_id", "day", "visitor_id", "tracking_id",
+                    F.when(organic, F.lit(ORGANIC)).otherwise(F.col("channel1")).alias("channel1"), *CHANNELS[1:],
                     F.coalesce("is_first", F.lit(False)).alias("is_first")))
 
 

@@ -54,6 +54,32 @@ def test_worked_cases(spark):
     assert got == {1: ("organic", False), 2: ("c", True), 3: ("a", False), 4: ("organic", False), 5: ("d", False)}
 
 
+def test_longest_matching_key_wins(spark):
+    """Nested keys, ties and ids without a rule against a search of every rule."""
+    # Made-up URLs and rules.
+    urls = [u for a in ("/a", "/A/b", "/a/b-c/d", "/b", "") for u in (a, f"{a}?ch=X-1", f"{a}?ch=x-1-2-3|s=1", f"{a}?unionid=x-1-2&k=1", f"{a}?ch=x--1-")] + [None]
+    keys = ["/a", "/a/b", "/A/B", "/a/b-c", "/a/b-c/d?", "x", "x-1", "x-1-2", "X-1-2", "x-", "x--1", "", None, "/a?ch=x-1-2-3|s=1"]
+    day = dt.date(2025, 1, 1)
+    visits = spark.createDataFrame([(i, day, dt.datetime(2025, 1, 1), None, u) for i, u in enumerate(urls)],
+                                   "visit_id long, day date, ts timestamp_ntz, visitor_id string, url string")
+    rules = [(k, -i, f"c{i}", *[None] * 4) for i, k in enumerate(keys)]
+    channels = spark.createDataFrame(rules, f"match_key string, priority int, {', '.join(f'{c} string' for c in a.CHANNELS)}")
+
+    def best(url, tid):
+        tokens = (tid or "").split("-")
+        shorter = ["-".join(tokens[:n]) for n in range(2, len(tokens))]
+        low = [(k.lower(), p, c) for k, p, c, *_ in rules if k]
+        found = ([(1, 0, p, c) for k, p, c in low if k == tid] + [(2, -len(k), p, c) for k, p, c in low if k in shorter]
+                 + [(3, -len(k), p, c) for k, p, c in low if (url or "").lower().startswith(k)])
+        return min(found)[3] if found else "organic"
+
+    got = a.attribute_visits(visits, channels).collect()
+    assert len(got) == len(urls)
+    assert {r.visit_id: r.channel1 for r in got} == {r.visit_id: best(urls[r.visit_id], r.tracking_id) for r in got}
+    assert len({r.channel1 for r in got}) > 6
+    assert {r.channel1 for r in a.attribute_visits(visits, channels.limit(0)).collect()} == {"organic"}
+
+
 def test_touch_outside_window_is_organic(spark):
     # Made-up order line and touches: one touch too old, one in the window.
     lines = spark.createDataFrame(
