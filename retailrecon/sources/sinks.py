@@ -28,6 +28,14 @@ def append_rows(df: DataFrame, target: str) -> None:
     df.write.mode("append").parquet(target)
 
 
+def read_or_empty(spark: SparkSession, table: str, schema) -> DataFrame:
+    """The Parquet table at ``table``, without rows before its first write."""
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(table)
+    if not path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(path):
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(table)
+
+
 def _versions(spark: SparkSession, table: str) -> list[int]:
     jvm = spark.sparkContext._jvm
     path = jvm.org.apache.hadoop.fs.Path(table)
