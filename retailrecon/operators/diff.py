@@ -13,7 +13,7 @@ from functools import reduce
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import NumericType
+from pyspark.sql.types import ArrayType, DataType, MapType, NumericType, StructType, VariantType
 
 
 def _c(name: str):
@@ -99,7 +99,6 @@ def flatten_columns(df: DataFrame, prefix: str = "") -> DataFrame:
     cols = []
 
     def walk(dtype, path, expr):
-        from pyspark.sql.types import StructType
         if isinstance(dtype, StructType):
             for f in dtype.fields:
                 walk(f.dataType, f"{path}.{f.name}" if path else f.name, expr[f.name])
@@ -144,6 +143,66 @@ def diff_nested(expected: DataFrame, actual: DataFrame, keys: list[str], toleran
     return leaf_rows.unionByName(one_sided)
 
 
+def _depth(dtype: DataType, variant_depth: int) -> int:
+    """Levels of fields, entries and items below a value of type ``dtype``."""
+    if isinstance(dtype, VariantType):
+        return variant_depth
+    if isinstance(dtype, StructType):
+        inner = [f.dataType for f in dtype.fields]
+    else:
+        inner = [dtype.valueType] if isinstance(dtype, MapType) else [dtype.elementType] if isinstance(dtype, ArrayType) else None
+    return 0 if inner is None else 1 + max((_depth(t, variant_depth) for t in inner), default=0)
+
+
+def document_leaves(documents: DataFrame, depth: int) -> DataFrame:
+    """One row per leaf of the Variant column ``document``, with its ``path``, such as ``lines[2].price``.
+
+    Nulls and empty lists and maps are leaves, and so is whatever lies below ``depth`` levels.
+    """
+    spark = documents.sparkSession
+    others = [c for c in documents.columns if c != "document"]
+    rows = documents.withColumn("path", F.lit(""))
+    for _ in range(depth):
+        parts = spark.tvf.variant_explode_outer(F.col("document").outer()).toDF("_pos", "_key", "_part")
+        name = F.when(F.col("_key").isNull(), F.format_string("[%d]", "_pos")).when(F.col("path") == "", F.col("_key")).otherwise(F.concat(F.lit("."), "_key"))
+        # A leaf has no parts and stays as it is.
+        leaf = F.col("_pos").isNull()
+        rows = rows.lateralJoin(parts).select(*others, F.when(leaf, F.col("document")).otherwise(F.col("_part")).alias("document"),
+                                              F.when(leaf, F.col("path")).otherwise(F.concat("path", name)).alias("path"))
+    return rows
+
+
+def diff_documents(expected: DataFrame, actual: DataFrame, keys: list[str], tolerance: float = 0.5, variant_depth: int = 8) -> DataFrame:
+    """Compare rows of any nesting, with lists, maps and Variant columns, and report the path of each difference.
+
+    The two sides may differ in their types.  Numbers of any type differ beyond ``tolerance``; a leaf that is a
+    number on one side and text or null on the other is a ``type_mismatch``.  A key on one side only gives one
+    row without a path.  Items of a list are compared by position, parts of a Variant column beyond
+    ``variant_depth`` levels as a whole.  Keys must be unique on each side; keys of maps must be text.
+    """
+    def documents(df):
+        return df.select(*keys, F.to_variant_object(F.struct(*[_c(c) for c in df.columns if c not in keys])).alias("document"))
+
+    depth = max(_depth(df.drop(*keys).schema, variant_depth) for df in (expected, actual))
+    j = _keyed_join(documents(expected), documents(actual), keys, "full")
+    both = F.col("_e_present").isNotNull() & F.col("_a_present").isNotNull()
+    # Equal documents, the usual case, aren't taken apart.
+    changed = j.filter(both & (F.to_json("_e_document") != F.to_json("_a_document")))
+    sides = changed.select(*keys, F.inline(F.array(*[F.struct(F.lit(s).alias("side"), F.col(f"_{s}_document").alias("document")) for s in "ea"])))
+    kind = F.regexp_replace(F.schema_of_variant("document"), r"^(BIGINT|DOUBLE|FLOAT|DECIMAL.*)$", "number")
+    leaf = F.struct(kind.alias("kind"), F.col("document").cast("string").alias("text"), F.try_variant_get("document", "$", "double").alias("number"))
+    e, a = F.col("e"), F.col("a")
+    status = (F.when(a.isNull(), "missing_in_actual").when(e.isNull(), "missing_in_expected").when(e["kind"] != a["kind"], "type_mismatch")
+              .when(F.when(e["kind"] == "number", _apart(e["number"], a["number"], tolerance)).otherwise(~e["text"].eqNullSafe(a["text"])), "mismatch"))
+    leaves = (document_leaves(sides, depth).select(*keys, "path", "side", leaf.alias("leaf")).groupBy(*keys, "path")
+              .agg(*[F.max(F.when(F.col("side") == s, F.col("leaf"))).alias(s) for s in "ea"])
+              .select(*keys, "path", status.alias("status"), e["text"].alias("expected"), a["text"].alias("actual")).filter("status is not null"))
+    none = F.lit(None).cast("string")
+    one_sided = j.filter(~both).select(*keys, none.alias("path"), F.when(F.col("_a_present").isNull(), "missing_in_actual").otherwise("missing_in_expected").alias("status"),
+                                       none.alias("expected"), none.alias("actual"))
+    return leaves.unionByName(one_sided)
+
+
 def ranked_lists(rows: DataFrame, group: str, item: str, score: str, n: int) -> DataFrame:
     """``(group, position, item)`` of the ``n`` items with the highest score per group,
     ties by item ascending."""

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from ..functions.dates import day_between
 from ..functions.numbers import money
-from ..operators.diff import diff_exact, diff_ranked_lists, diff_tolerant, ranked_lists
+from ..operators.diff import diff_documents, diff_exact, diff_ranked_lists, diff_tolerant, ranked_lists
 from ..session import work_path
 from ..tables import distinct_rows, read_table
 from .common import not_return, sales_of, stage_is
@@ -294,6 +294,43 @@ def diff_nested_job(spark, data_dir):
     return created_vs_paid_summaries(read_table(spark, data_dir, "order_lines"))
 
 
+def order_documents(lines: DataFrame, stage: str) -> DataFrame:
+    """One document per order: a map from each line's id to its product, units and amount in a stage."""
+    rows = distinct_rows(lines.filter(sales_of(stage) & F.col("order_id").isNotNull() & F.col("line_id").isNotNull()),
+                         ["order_id", "line_id", "product_id", "quantity", "sale_amount"])
+    facts = (rows.groupBy("order_id", "line_id")
+             .agg(F.min("product_id").alias("product_id"), F.sum("quantity").alias("units"), money(F.sum("sale_amount")).alias("amount")))
+    entry = F.struct("line_id", F.struct("product_id", "units", "amount"))
+    return facts.groupBy("order_id").agg(F.map_from_entries(F.collect_list(entry)).alias("lines"))
+
+
+def order_changes(lines: DataFrame, tolerance: float = 0.5) -> DataFrame:
+    """What became of each order between its creation and its payment: lines that were added or dropped and
+    fields that changed, each with its path; an order never paid has one row without a path."""
+    return diff_documents(order_documents(lines, "created"), order_documents(lines, "paid"), ["order_id"], tolerance)
+
+
+def order_changes_job(spark, data_dir):
+    return order_changes(read_table(spark, data_dir, "order_lines"))
+
+
+# Without the two texts, which the statement can't format in the same way.
+ORDER_CHANGES_SQL = """
+WITH f AS (SELECT stage, order_id, line_id, min(product_id) AS product_id, sum(quantity) AS units, sum(sale_amount) AS amount
+           FROM (SELECT DISTINCT * FROM order_lines WHERE NOT coalesce(is_return, false) AND order_id IS NOT NULL AND line_id IS NOT NULL) GROUP BY ALL),
+     v AS (SELECT stage, order_id, 'lines.' || line_id || '.' || p.name AS path, p.v AS v
+           FROM (SELECT *, unnest([{'name': 'product_id', 'v': CAST(product_id AS DOUBLE)}, {'name': 'units', 'v': CAST(units AS DOUBLE)},
+                                   {'name': 'amount', 'v': CAST(amount AS DOUBLE)}]) AS p FROM f)),
+     o AS (SELECT order_id, bool_or(stage = 'created') AS e, bool_or(stage = 'paid') AS a FROM f WHERE stage IN ('created', 'paid') GROUP BY 1),
+     j AS (SELECT order_id, path, bool_or(stage = 'created') AS e, bool_or(stage = 'paid') AS a, max(v) FILTER (stage = 'created') AS ev,
+                  max(v) FILTER (stage = 'paid') AS av FROM v JOIN (SELECT order_id FROM o WHERE e AND a) USING (order_id)
+           WHERE stage IN ('created', 'paid') GROUP BY ALL)
+SELECT order_id, path, CASE WHEN NOT a THEN 'missing_in_actual' WHEN NOT e THEN 'missing_in_expected'
+                            WHEN (ev IS NULL) <> (av IS NULL) THEN 'type_mismatch' ELSE 'mismatch' END AS status
+FROM j WHERE NOT (a AND e) OR (ev IS NULL) <> (av IS NULL) OR abs(ev - av) > 0.5
+UNION ALL SELECT order_id, NULL, CASE WHEN e THEN 'missing_in_actual' ELSE 'missing_in_expected' END FROM o WHERE NOT (e AND a)"""
+
+
 # ------------------------------------------------------------ published report checks
 
 def reconcile_report(recomputed: DataFrame, published: DataFrame, keys: list[str], value: str = "value",
