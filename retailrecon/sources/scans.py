@@ -2,25 +2,10 @@
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from ..functions.dates import day_between
-
-
-def scan_partitioned(spark: SparkSession, path: str, start, end, day_col: str = "day") -> DataFrame:
-    """A date range of a day-partitioned Parquet table; the literal range prunes partitions."""
-    return spark.read.parquet(path).filter(day_between(day_col, start, end))
-
-
-def scan_shards(spark: SparkSession, paths: list[str]) -> DataFrame:
-    """Several shard tables of one schema read as one table (columns matched by name)."""
-    frames = [spark.read.parquet(p) for p in paths]
-    return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), frames)
-
 
 def scan_jdbc(spark: SparkSession, url: str, table: str, column: str, lower: int, upper: int,
               partitions: int, properties: dict | None = None) -> DataFrame:
