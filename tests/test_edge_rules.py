@@ -105,8 +105,23 @@ def test_deep_trees_and_circles(spark):
     links = chain.selectExpr("cast(child as long) customer_id", "cast(parent as long) main_customer_id")
     odd = spark.createDataFrame([(70, 70), (99, None)], links.schema)
     assert {r[0] for r in resolve_identity(people, links.union(odd)).collect()} == {70}
-    with pytest.raises(ValueError):
-        resolve_identity(people, spark.createDataFrame([(1, 2), (2, 3), (3, 1)], links.schema))
+    circle = spark.createDataFrame([(1, 2), (2, 3), (3, 1)], links.schema)
+    assert sorted(r[0] for r in resolve_identity(people, circle).collect()) == [1, 1, 9, 70]
+
+
+def test_main_accounts_of_links_with_circles(spark):
+    to = {5: 6, 6: 4, 4: 5} | {i: i + 1 for i in range(20, 60)} | {60: 40} | {i: i + 1 for i in range(100, 109)} | {7: 8, 8: 7, 200: 7}
+    links = spark.createDataFrame(list(to.items()), "customer_id long, main_customer_id long")
+    people = spark.range(210).selectExpr("id", "id AS customer_id")
+
+    def main(i):
+        seen = []
+        while i in to and i not in seen:
+            seen.append(i)
+            i = to[i]
+        return min(seen[seen.index(i):]) if i in seen else i
+
+    assert {r.id: r.customer_id for r in resolve_identity(people, links).collect()} == {i: main(i) for i in range(210)}
 
 
 def test_book_totals_of_main_accounts(spark):
