@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..functions.codes import division_bucket
+from ..functions.codes import DIVISION_MEMBERS, division_bucket
 from ..functions.sqltext import DIVISION_BUCKET_SQL
 from ..operators.numbering import number_ids
 from ..session import work_path
@@ -51,8 +51,10 @@ def rolling_visitors(spark: SparkSession, state: str, start, end, spans: tuple[i
     """
     first, last = F.lit(start).cast("date"), F.lit(end).cast("date")
     days = spark.read.parquet(f"{state}/days").filter(F.col("day").between(F.date_sub(first, max(spans) - 1), last))
-    # All later steps keep a bucket's chunk where this puts it.
-    sets = (days.select("day", F.explode(F.array("member", F.lit("all"))).alias("member"), "chunk", "bits").repartition(*SET)
+    # All later steps keep a bucket's chunk where this puts it.  Bitmaps are far larger in memory than on
+    # disk, so there is a partition for about each of them: more devices make more tasks, not larger ones.
+    groups = (days.agg(F.max("chunk")).first()[0] or 1) * (len(DIVISION_MEMBERS) + 1)
+    sets = (days.select("day", F.explode(F.array("member", F.lit("all"))).alias("member"), "chunk", "bits").repartition(groups, *SET)
             .groupBy(*SET, "day").agg(F.bitmap_or_agg("bits").alias("bits")))
     counts, width = None, 1
     for span in sorted(spans):

@@ -31,3 +31,11 @@ def test_numbers_stay(spark, scratch):
     more = number_ids(spark.createDataFrame([["c"], ["a"], ["0"]], "id string"), f"{scratch}/d", "id").collect()
     assert {*first} < {*more} and sorted(r.number for r in more) == [0, 1, 2, 3, 4]
     assert {*number_ids(spark.createDataFrame([], "id string"), f"{scratch}/d", "id").collect()} == {*more}
+
+
+def test_partitions_follow_the_number_of_devices(spark, scratch):
+    visits = spark.range(70_000).selectExpr("date'2025-01-01' AS day", "5 AS division_id", "concat('d', id) AS device_id")
+    v.add_visitors(visits, scratch)
+    found = v.rolling_visitors(spark, scratch, "2025-01-01", "2025-01-02")
+    assert {tuple(r)[1:] for r in found.collect()} == {(m, n, 70_000, 70_000) for m in ("books", "all") for n in (70_000, 0)}
+    assert ", 21), REPARTITION_BY_NUM" in found._jdf.queryExecution().toString()
