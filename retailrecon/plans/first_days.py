@@ -34,7 +34,8 @@ def add_first_days(current: DataFrame, load: DataFrame) -> DataFrame:
     ``corrections`` counts the loads that moved a first day back.  Adding a load again
     changes nothing.
     """
-    known = current.select(*KEYS, F.col("first_day").alias("_first"))
+    # Merged, as a table of all customers that still fits a broadcast would go through the driver with every load.
+    known = current.select(*KEYS, F.col("first_day").alias("_first")).hint("merge")
     days = (load.filter(not_return()).groupBy(*KEYS, F.to_date("loaded_at").alias("load")).agg(F.min("day").alias("day"))
             .join(known, KEYS, "left"))
     # One row per load that holds the customer, so the largest account is no larger than the calendar.

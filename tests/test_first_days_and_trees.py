@@ -82,3 +82,14 @@ def test_orders_spread_over_cells_count_once(spark):
     cube = metric_cube.metric_cube(lines, day, day).filter("stage = 'created' and platform = 'all' and shop_type = 'all'")
     found = {(r.division, r.construction): r.cancel_rate and float(r.cancel_rate) for r in cube.collect()}
     assert found == {("all", "keep"): 50, ("all", "drop"): 100, ("books", "keep"): 0, ("books", "drop"): 0, ("apparel", "keep"): 100, ("apparel", "drop"): 100}
+
+
+def test_known_first_days_are_not_broadcast(spark):
+    day = "date'2025-01-05' AS "
+    current = spark.range(2).selectExpr("'paid' AS stage", "id AS customer_id", *[day + c for c in ("first_day", "first_known", "first_load")],
+                                        "0L AS corrections")
+    load = spark.range(3).selectExpr("'paid' AS stage", "id AS customer_id", "false AS is_return", "date'2025-01-02' AS day",
+                                     "timestamp'2025-01-09' AS loaded_at")
+    found = first_days.add_first_days(current, load)
+    assert sorted((r.customer_id, r.corrections) for r in found.collect()) == [(0, 1), (1, 1), (2, 0)]
+    assert "BroadcastHashJoin" not in found._jdf.queryExecution().executedPlan().toString()
