@@ -7,11 +7,11 @@ up like a sum, and only the few spread over several cells are followed through t
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ..functions.codes import DIVISION_MEMBERS, PLATFORM_MEMBERS, division_bucket, platform_bucket
-from ..functions.dates import date_spine, day_between
+from ..functions.dates import as_date, date_spine, day_between
 from ..functions.numbers import ratio_decimal
 from ..tables import distinct_rows, read_table
 from .common import not_return, stage_is
@@ -19,6 +19,26 @@ from .common import not_return, stage_is
 CELL = ["platform", "division", "shop_type", "construction"]
 MONEY = ["sale_amount", "cash_paid", "gross_profit", "net_sales"]
 COUNTS = ["created", "paid", "cancelled", "both"]
+VALUES = {"platform": PLATFORM_MEMBERS, "division": DIVISION_MEMBERS, "shop_type": ["1", "2"], "construction": ["drop"]}
+
+
+def cell_number() -> Column:
+    """One whole number for the values of all filters, so that rows per order stay small."""
+    number = F.lit(0).cast("long")
+    for name in CELL:
+        place = F.array_position(F.array(*map(F.lit, VALUES[name])), F.col(name))
+        number = number * (len(VALUES[name]) + 1) + F.coalesce(place, F.lit(0))
+    return number
+
+
+def cell_values(number: Column) -> dict[str, Column]:
+    """The values of all filters that ``cell_number`` stands for."""
+    found = {}
+    for name in reversed(CELL):
+        n = len(VALUES[name]) + 1
+        found[name] = F.get(F.array(*map(F.lit, VALUES[name])), (number % n).cast("int") - 1)
+        number = ((number - number % n) / n).cast("long")
+    return found
 
 
 def with_cells_above(cells: DataFrame) -> DataFrame:
@@ -42,13 +62,27 @@ def metric_cube(lines: DataFrame, start, end) -> DataFrame:
             .groupBy("day", "stage", *CELL).agg(*[F.sum(c).alias(c) for c in MONEY]))
     sums = with_cells_above(sums).groupBy("day", "stage", *CELL).agg(*[F.sum(c).alias(c) for c in MONEY])
 
-    flags = {s: F.max(stage_is(s)) for s in COUNTS[:3]}
-    orders = (rows.withColumns(finest).groupBy("day", "order_id", *CELL).agg(*[c.alias(k) for k, c in flags.items()])
-              .groupBy("day", "order_id").agg(F.collect_list(F.struct(*CELL, *flags)).alias("cells")))
-    counted = [F.count_if(c).alias(k) for k, c in zip(COUNTS, [*map(F.col, flags), F.col("paid") & F.col("cancelled")])]
-    single = with_cells_above(orders.filter("size(cells) = 1").select("day", F.inline("cells")).groupBy("day", *CELL).agg(*counted))
-    spread = (with_cells_above(orders.filter("size(cells) > 1").select("day", "order_id", F.inline("cells")))
-              .groupBy("day", "order_id", *CELL).agg(*[F.max(k).alias(k) for k in flags]).groupBy("day", *CELL).agg(*counted))
+    flags = COUNTS[:3]
+    # An order's stages in a cell are the lowest three bits, the cell lies above them.
+    stages = sum((F.max(F.when(stage_is(k), 1 << i).otherwise(0)) for i, k in enumerate(flags)), F.lit(0))
+    # As many partitions as days: an order meets all cells above its own in one task, which takes far more memory than its rows.
+    days = (as_date(end) - as_date(start)).days + 1
+    orders = (rows.withColumns(finest).select("day", "order_id", "stage", cell_number().alias("cell"))
+              .repartition(max(days, 1), "day", "order_id")
+              .groupBy("day", "order_id", "cell").agg(stages.alias("stages"))
+              .select("day", "order_id", (F.col("cell") * 8 + F.col("stages")).alias("cell"),
+                      F.count("*").over(Window.partitionBy("day", "order_id")).alias("cells")))
+
+    def read(rows: DataFrame) -> DataFrame:
+        held = {k: F.col("cell").bitwiseAND(1 << i) != 0 for i, k in enumerate(flags)}
+        return with_cells_above(rows.withColumns(held | cell_values(F.shiftright("cell", 3))).drop("cell"))
+
+    counted = dict(zip(COUNTS, [*map(F.col, flags), F.col("paid") & F.col("cancelled")]))
+    single = (read(orders.filter("cells = 1").groupBy("day", "cell").agg(F.count("*").alias("n")))
+              .groupBy("day", *CELL).agg(*[F.sum(F.when(c, F.col("n")).otherwise(0)).alias(k) for k, c in counted.items()]))
+    spread = (read(orders.filter("cells > 1").drop("cells"))
+              .groupBy("day", "order_id", *CELL).agg(*[F.max(k).alias(k) for k in flags])
+              .groupBy("day", *CELL).agg(*[F.count_if(c).alias(k) for k, c in counted.items()]))
     counts = single.unionByName(spread).groupBy("day", *CELL).agg(*[F.sum(c).alias(c) for c in COUNTS])
 
     stage, own = F.col("stage"), (F.col("stage") == "shipped") & (F.col("shop_type") != "2")

@@ -93,3 +93,8 @@ def test_known_first_days_are_not_broadcast(spark):
     found = first_days.add_first_days(current, load)
     assert sorted((r.customer_id, r.corrections) for r in found.collect()) == [(0, 1), (1, 1), (2, 0)]
     assert "BroadcastHashJoin" not in found._jdf.queryExecution().executedPlan().toString()
+
+
+def test_filter_cube_has_a_partition_per_day(spark, data_dir):
+    cube = metric_cube.metric_cube(read_table(spark, data_dir, "order_lines"), "2025-01-01", "2025-01-31")
+    assert ", 31), REPARTITION_BY_NUM" in cube._jdf.queryExecution().toString()
