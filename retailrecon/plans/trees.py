@@ -6,7 +6,7 @@ reduced to one row per member and leaf before they are copied to the nodes above
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ..functions.numbers import money, safe_ratio
@@ -101,28 +101,32 @@ def channel_tree_report(visits: DataFrame, channels: DataFrame, lines: DataFrame
         return F.col(day) if grain == "day" else F.trunc(day, grain)
 
     periods = F.array(*[F.struct(F.lit(g).alias("grain"), start(g, "day").alias("period_start"),
+                                 ((F.col("place") == 1) | ~start(g, "day").eqNullSafe(start(g, "day_before"))).alias("is_first"),
                                  F.coalesce(start(g, "day") == start(g, "first_day"), F.lit(False)).alias("is_new")) for g in GRAINS])
     nodes = F.array(*[F.struct(*[(F.col(c) if i < depth else F.lit("all")).alias(c) for i, c in enumerate(LEVELS)])
                       for depth in range(len(LEVELS) + 1)])
 
-    def per_node(rows: DataFrame, member: str, amount: Column) -> DataFrame:
-        """Rows reduced to one per member and node of each period."""
+    def per_node(rows: DataFrame, member: str, amount: Column, members: str) -> DataFrame:
+        """Members, new ones and cash paid per node and period.
+
+        A member's days at a node are read in order, and the first of each period counts.
+        """
         leaves = rows.groupBy("day", "first_day", member, *LEVELS).agg(amount.alias("cash_paid"))
-        leaves = leaves.select(member, "cash_paid", *LEVELS, F.inline(periods))
-        leaves = leaves.groupBy("grain", "period_start", "is_new", member, *LEVELS).agg(F.sum("cash_paid").alias("cash_paid"))
-        return (leaves.select("grain", "period_start", "is_new", member, "cash_paid", F.inline(nodes))
-                .groupBy(*node, member).agg(F.max("is_new").alias("is_new"), F.sum("cash_paid").alias("cash_paid")))
+        # Tasks are sized by the bytes they read, so rows are copied to the nodes before they are spread over tasks.
+        copies = leaves.select(member, "day", "first_day", "cash_paid", F.inline(nodes)).repartition(member, *LEVELS)
+        in_order = Window.partitionBy(member, *LEVELS).orderBy("day")
+        copies = copies.withColumns({"place": F.row_number().over(in_order), "day_before": F.lag("day").over(in_order)})
+        counts = F.col(member).isNotNull() & F.col("is_first")
+        return (copies.select(member, "cash_paid", *LEVELS, F.inline(periods)).groupBy(*node)
+                .agg(F.count_if(counts).alias(members), F.count_if(counts & F.col("is_new")).alias(f"new_{members}"),
+                     F.sum("cash_paid").alias("cash_paid")))
 
     seen = attribute_visits_detail(visits, channels)
     seen = seen.withColumn("visitor_id", F.when(F.trim("visitor_id") != "", F.col("visitor_id")))
-    known = F.col("visitor_id").isNotNull()
-    first_seen = visits.filter(known & (F.trim("visitor_id") != "")).groupBy("visitor_id").agg(F.min("day").alias("first_day"))
-    traffic = (per_node(seen.join(first_seen, "visitor_id", "left"), "visitor_id", F.lit(0)).groupBy(*node)
-               .agg(F.count("visitor_id").alias("visitors"), F.count_if(known & F.col("is_new")).alias("new_visitors")))
+    first_seen = visits.filter(F.trim("visitor_id") != "").groupBy("visitor_id").agg(F.min("day").alias("first_day"))
+    traffic = per_node(seen.join(first_seen, "visitor_id", "left"), "visitor_id", F.lit(0), "visitors").drop("cash_paid")
     firsts = first_days_of(lines.filter(sales_of("paid"))).select("customer_id", "first_day")
-    paid = (per_node(attribute_paid_orders(lines, touches).join(firsts, "customer_id", "left"), "customer_id", F.sum("cash_paid"))
-            .groupBy(*node).agg(F.count("customer_id").alias("buyers"), F.count_if("is_new").alias("new_buyers"),
-                                F.sum("cash_paid").alias("cash_paid")))
+    paid = per_node(attribute_paid_orders(lines, touches).join(firsts, "customer_id", "left"), "customer_id", F.sum("cash_paid"), "buyers")
     # Stacked rather than joined, as absent levels are null.
     counts = ["visitors", "new_visitors", "buyers", "new_buyers"]
     both = traffic.unionByName(paid, allowMissingColumns=True).groupBy(*node).agg(

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from retailrecon.plans import first_days, metric_cube, trees, users
 from retailrecon.plans.restatements import loads_in_order
 from retailrecon.tables import read_table
+from tests.conftest import data_dirs
 from tests.helpers import assert_matches_sql, assert_same_rows
 
 
@@ -98,3 +99,28 @@ def test_known_first_days_are_not_broadcast(spark):
 def test_filter_cube_has_a_partition_per_day(spark, data_dir):
     cube = metric_cube.metric_cube(read_table(spark, data_dir, "order_lines"), "2025-01-01", "2025-01-31")
     assert ", 31), REPARTITION_BY_NUM" in cube._jdf.queryExecution().toString()
+
+
+def test_channel_tree_keeps_no_table_of_members_and_periods(spark, data_dir):
+    """A hash table of each member's periods at all nodes takes far more memory than the rows that a task reads."""
+    plan = trees.channel_tree_report_job(spark, data_dir)._jdf.queryExecution().optimizedPlan().toString()
+    grouped = [line.split("Aggregate [")[1].split("]")[0] for line in plan.splitlines() if "Aggregate [" in line]
+    assert any("period_start" in keys for keys in grouped)
+    assert not [keys for keys in grouped if "period_start" in keys and ("visitor_id" in keys or "customer_id" in keys)]
+    for member in ("visitor_id", "customer_id"):
+        copied_and_spread = plan.split(f"RepartitionByExpression [{member}")[1].splitlines()[1:3]
+        assert any("Generate inline" in line for line in copied_and_spread)
+
+
+def test_channel_tree_counts_members_once_per_period(spark):
+    """Made-up visits: one visitor on two channels across the end of a month within a week, then without a day."""
+    rules = spark.createDataFrame([("p-1-1", 1, "ads", "a"), ("p-2-2", 1, "ads", "b")], "match_key string, priority int, channel1 string, channel2 string")
+    rules = rules.selectExpr("*", *[f"CAST(NULL AS string) AS channel{i}" for i in (3, 4, 5)])
+    seen = [(1, "2025-01-31", "p-1-1"), (2, "2025-01-31", "p-2-2"), (3, "2025-02-01", "p-1-1"), (4, None, "p-1-1"), (5, None, "p-2-2")]
+    visits = spark.createDataFrame([(i, day, f"/pages/x?ch={rule}") for i, day, rule in seen], "visit_id long, day string, url string")
+    visits = visits.selectExpr("visit_id", "CAST(day AS date) AS day", "timestamp_ntz'2025-01-31 10:00:00' AS ts", "'v' AS visitor_id", "url")
+    lines, touches = (read_table(spark, data_dirs()[0], t).limit(0) for t in ("order_lines", "order_touches"))
+    found = trees.channel_tree_report(visits, rules, lines, touches).filter("channel1 = 'ads' AND channel2 = 'all'")
+    periods = {(r.grain, r.period_start and r.period_start.isoformat()): (r.visitors, r.new_visitors) for r in found.collect()}
+    assert periods == {("day", "2025-01-31"): (1, 1), ("day", "2025-02-01"): (1, 0), ("week", "2025-01-27"): (1, 1), ("month", "2025-01-01"): (1, 1),
+                       ("month", "2025-02-01"): (1, 0), ("quarter", "2025-01-01"): (1, 1), **{(g, None): (1, 0) for g in trees.GRAINS}}
